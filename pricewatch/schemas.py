@@ -103,3 +103,35 @@ OUTBOX = T.StructType(
         T.StructField("parse_mode", T.StringType(), True),
     ]
 )
+
+# Outcome reported for each watch request.
+REQUEST_OUTCOME = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("link", T.StringType(), True),
+        T.StructField("vendor_code", T.LongType(), True),
+        T.StructField("goods_name", T.StringType(), True),
+        T.StructField("discount_percent", T.IntegerType(), True),
+    ]
+)
+
+# Chart answer for each chart request.
+CHART_SERIES = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("link", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("vendor_code", T.LongType(), True),
+        T.StructField("goods_name", T.StringType(), True),
+        T.StructField(
+            "points",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("datetime", T.StringType(), True), T.StructField("price", T.LongType(), True)]
+                )
+            ),
+            True,
+        ),
+    ]
+)
