@@ -13,7 +13,7 @@ the join; the result is distinct ``(user_id, goods_name, link)`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.text import markdown_link, markdown_text
@@ -166,16 +166,11 @@ def crawl_steps(history: DataFrame) -> DataFrame:
     so no task holds a product's whole history.
     """
     points = hist.one_price_per_time(history).withColumn("rows", F.lit(1))
-    stepped = hist.previous_distinct_price(points)
-    windows = stepped.withColumn("crawl_start", crawl_start(F.col("datetime")))
-    newest = windows.groupBy(KEY, "crawl_start").agg(
-        F.max(F.struct("datetime", "price", "prev_distinct")).alias("last")
-    )
+    stepped = hist.previous_distinct_price(points).withColumn("crawl_start", crawl_start(F.col("datetime")))
+    newest_first = Window.partitionBy(KEY, "crawl_start").orderBy(F.col("datetime").desc())
+    newest = stepped.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") == 1)
     return newest.select(
-        KEY,
-        "crawl_start",
-        F.col("last.price").alias("price"),
-        F.col("last.prev_distinct").alias("prev_price"),
+        KEY, "crawl_start", "price", F.col("prev_distinct").alias("prev_price")
     ).where(F.col("crawl_start").isNotNull())
 
 

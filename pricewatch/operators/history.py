@@ -19,6 +19,8 @@ Timestamps are ``yyyy-MM-dd HH:mm:ss`` text; text order is time order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,22 +123,52 @@ def latest_observations(history: DataFrame) -> DataFrame:
     return rows.select(KEY, "price", "datetime")
 
 
+_WIDE = "decimal(38,0)"
+
+
+def _wide(value: int) -> Column:
+    return F.lit(Decimal(value)).cast(_WIDE)
+
+
+def _seconds_of_day(datetime: Column) -> Column:
+    """Seconds since midnight read from the ``HH:mm:ss`` part of the timestamp text."""
+    hours, minutes, seconds = (F.substring(datetime, start, 2).try_cast("int") for start in (12, 15, 18))
+    return hours * 3600 + minutes * 60 + seconds
+
+
+def _pack_time_price(datetime: Column, price: Column) -> Column:
+    """(time of day, price) as one DECIMAL(38,0) whose order is (time, price) order.
+
+    A maximum over a decimal runs as a hash aggregation; over a struct or a
+    string it would need a sort.
+    """
+    offset = price.cast(_WIDE) - _wide(-(2**63))
+    return (_seconds_of_day(datetime).cast(_WIDE) * _wide(2**64) + offset).cast(_WIDE)
+
+
+def _unpack_price(packed: Column) -> Column:
+    return (F.pmod(packed, _wide(2**64)) + _wide(-(2**63))).cast("bigint")
+
+
 def previous_distinct_price(counts: DataFrame) -> DataFrame:
     """Attach ``prev_distinct``: the price of the distinct row just before, per product.
 
     Distinct rows are ordered by ``(datetime, price)``. The predecessor is found
     inside the product-day; a day's first row takes the last price of the
-    product's previous day with data, from a one-row-per-day summary.
+    product's previous day with data, from a one-row-per-day summary that is a
+    hash aggregation (combined map-side) followed by a window over days.
     """
     rows = counts.withColumn("day", day_of(F.col("datetime")))
     in_day = Window.partitionBy(KEY, "day").orderBy("datetime", "price")
     rows = rows.withColumn("prev_in_day", F.lag("price").over(in_day)).withColumn(
         "first_in_day", F.row_number().over(in_day) == 1
     )
-    last_of_day = rows.groupBy(KEY, "day").agg(F.max(F.struct("datetime", "price")).alias("last"))
+    last_of_day = counts.groupBy(KEY, day_of(F.col("datetime")).alias("day")).agg(
+        F.max(_pack_time_price(F.col("datetime"), F.col("price"))).alias("last")
+    )
     by_day = Window.partitionBy(KEY).orderBy("day")
     carried = last_of_day.select(
-        KEY, "day", F.lag(F.col("last.price")).over(by_day).alias("prev_day_price")
+        KEY, "day", F.lag(_unpack_price(F.col("last"))).over(by_day).alias("prev_day_price")
     )
     return rows.join(carried, [KEY, "day"], "inner").withColumn(
         "prev_distinct",
