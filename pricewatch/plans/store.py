@@ -34,7 +34,8 @@ TABLE_SCHEMAS = {
     "rejects": schemas.REJECT,
     "outbox": T.StructType([f for f in schemas.OUTBOX.fields if f.name != RUN]),
     "request_outcomes": schemas.REQUEST_OUTCOME,
-    "chart_series": schemas.CHART_SERIES,
+    "chart_answers": schemas.CHART_ANSWER,
+    "chart_points": schemas.CHART_POINT,
 }
 
 # Sort order inside written files, so scans can skip row groups by product.
@@ -46,7 +47,8 @@ SORT_KEYS = {
     "rejects": ["link", "fetched_at"],
     "outbox": ["chat_id"],
     "request_outcomes": ["request_id"],
-    "chart_series": ["request_id"],
+    "chart_answers": ["request_id"],
+    "chart_points": ["vendor_code", "datetime"],
 }
 
 
@@ -91,12 +93,17 @@ def write_run(df: DataFrame, root: str, name: str, run_id: str) -> None:
 def create_tables(
     spark: SparkSession,
     root: str,
-    history: DataFrame,
-    products: DataFrame,
-    subscriptions: DataFrame,
+    history: DataFrame | None,
+    products: DataFrame | None,
+    subscriptions: DataFrame | None,
 ) -> None:
-    """Create or reset the three stored tables under ``root`` from the given rows."""
+    """Create or reset the stored tables under ``root`` from the given rows.
+
+    A table given as ``None`` is left as it is (or absent).
+    """
     for name, df in (("price_history", history), ("products", products), ("subscriptions", subscriptions)):
+        if df is None:
+            continue
         schema = TABLE_SCHEMAS[name]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(
             RUN, F.lit(INITIAL_RUN)

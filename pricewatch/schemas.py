@@ -116,22 +116,22 @@ REQUEST_OUTCOME = T.StructType(
     ]
 )
 
-# Chart answer for each chart request.
-CHART_SERIES = T.StructType(
+# Chart answer for each chart request, without its points.
+CHART_ANSWER = T.StructType(
     [
         T.StructField("request_id", T.LongType(), True),
         T.StructField("link", T.StringType(), True),
         T.StructField("status", T.StringType(), True),
         T.StructField("vendor_code", T.LongType(), True),
         T.StructField("goods_name", T.StringType(), True),
-        T.StructField(
-            "points",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("datetime", T.StringType(), True), T.StructField("price", T.LongType(), True)]
-                )
-            ),
-            True,
-        ),
+    ]
+)
+
+# One chart point of a requested product: stored once per product and run.
+CHART_POINT = T.StructType(
+    [
+        T.StructField("vendor_code", T.LongType(), True),
+        T.StructField("datetime", T.StringType(), True),
+        T.StructField("price", T.LongType(), True),
     ]
 )
