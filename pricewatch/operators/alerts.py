@@ -2,9 +2,9 @@
 
 Two rules exist. The documented rule (``drop``) alerts when the newest price is
 below the previous one by at least the threshold, in exact integer arithmetic.
-The rule as the original service coded it (``as_coded``) compares the percent
-change, whose base is the new price, with the negated threshold; it fires on
-price rises and is kept for comparison.
+The legacy rule (``as_coded``), which earlier versions of the service applied,
+compares the percent change, whose base is the new price, with the negated
+threshold; it fires on price rises and is kept for comparison.
 
 Matches are de-duplicated per ``(user, product)`` and products per
 ``(vendor_code, name, link)`` before they meet, so repeated rows never multiply
@@ -44,7 +44,7 @@ def drop_rule(prev: Column, price: Column, threshold: Column) -> Column:
 
 
 def coded_rule(price_diff_percent: Column, threshold: Column) -> Column:
-    """The rule as originally coded: ``price_diff_percent <= -threshold``, unrounded."""
+    """The legacy rule: ``price_diff_percent <= -threshold``, unrounded."""
     return price_diff_percent <= -threshold.cast("double")
 
 
@@ -88,7 +88,7 @@ def coded_matches(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def alerts_as_coded(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
-    """User alerts under the rule as originally coded (fires on rises)."""
+    """User alerts under the legacy rule (fires on rises)."""
     return alerts_for_matches(coded_matches(hist.latest_price_change(history), subscriptions), products)
 
 

@@ -125,7 +125,7 @@ def refresh_cycle(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN, hea
 def refresh_cycle_as_coded(
     spark: SparkSession, root: str, run_id: str = DEFAULT_RUN, header: str = AL.DEFAULT_HEADER
 ) -> DataFrame:
-    """Messages one cycle sends under the rule as originally coded, old changes included."""
+    """Messages one cycle sends under the legacy rule, old changes included."""
     t = {n: read_table(spark, root, n) for n in ("price_history", "products", "subscriptions", "page_snapshots")}
     return cycle_frames(
         t["price_history"], t["products"], t["subscriptions"], t["page_snapshots"], run_id, header, AS_CODED
