@@ -9,21 +9,24 @@ Each field is located with one regular expression over the page and then
 cleaned with further built-in expressions (tag removal, character-reference
 decoding, Unicode whitespace stripping). Everything stays in the JVM and inside
 whole-stage code generation; no Python runs per page.
+
+The expressions are written as Spark SQL text and turned into one Column each,
+so building them costs one call into the JVM rather than hundreds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from pricewatch.functions.text import strip_unicode
+from pricewatch.functions.text import DIGITS_PATTERN, STRIP_PATTERN
 
+# Java-regex pieces; quotes are written as \x22 (") and \x27 (') so the
+# patterns can sit inside SQL raw string literals.
 _TAG_NAME = r"[A-Za-z][A-Za-z0-9]*(?=[\s>/])"
 _OPEN_DIV = r"<div(?=[\s>/])[^>]*>"
 
 
 def _div_with(attribute: str, value: str) -> str:
-    return rf"<div\s(?:[^>]*?\s)?{attribute}\s*=\s*(?:\"{value}\"|'{value}'|{value}(?=[\s>/]))[^>]*>"
+    quoted = rf"(?:\x22{value}\x22|\x27{value}\x27|{value}(?=[\s>/]))"
+    return rf"<div\s(?:[^>]*?\s)?{attribute}\s*=\s*{quoted}[^>]*>"
 
 
 # First offers div, then (optionally) the text that opens its first child element.
@@ -43,55 +46,63 @@ DESCRIPTION_PATTERN = (
 NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
 
 
-def _code_point_text(code: Column) -> Column:
-    """The one-character string for a Unicode code point; U+FFFD when invalid."""
-    valid = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
-    safe = F.when(valid, code).otherwise(F.lit(0xFFFD))
-    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+def raw(text: str) -> str:
+    """A Spark SQL raw string literal holding ``text``."""
+    if "'" in text:
+        raise ValueError("pattern must not contain a single quote")
+    return f"r'{text}'"
+
+
+def _char(value: str) -> str:
+    """A one-character SQL string by code point, so no quoting is needed."""
+    return f"decode(unhex('{ord(value):08X}'), 'UTF-32')"
+
+
+def _code_point_sql(code: str) -> str:
+    """SQL for the character of a code point; U+FFFD when the code point is invalid."""
+    valid = f"({code} > 0 AND {code} <= 1114111 AND NOT ({code} >= 55296 AND {code} <= 57343))"
+    return f"decode(unhex(lpad(hex(CASE WHEN {valid} THEN {code} ELSE 65533 END), 8, '0')), 'UTF-32')"
 
 
-def _decode_piece(piece: Column) -> Column:
-    """Decode a text piece that followed an ``&``; put the ``&`` back if it is no reference."""
-    dec = F.regexp_extract(piece, r"^#([0-9]{1,7});", 1)
-    hexa = F.regexp_extract(piece, r"^#[xX]([0-9a-fA-F]{1,6});", 1)
-    name = F.regexp_extract(piece, r"^([a-z]+);", 1)
-    tail = F.substring(piece, F.instr(piece, ";") + 1, 1 << 30)
-    decoded = F.when(dec != "", F.concat(_code_point_text(dec.cast("int")), tail)).when(
-        hexa != "", F.concat(_code_point_text(F.conv(hexa, 16, 10).cast("int")), tail)
-    )
-    for ref, char in NAMED_REFERENCES.items():
-        decoded = decoded.when(name == ref, F.concat(F.lit(char), tail))
-    return decoded.otherwise(F.concat(F.lit("&"), piece))
+def decode_references_sql(text: str) -> str:
+    """SQL decoding numeric (``&#39;``, ``&#x27;``) and common named references in ``text``."""
+    dec = f"regexp_extract(p, {raw('^#([0-9]{1,7});')}, 1)"
+    hexa = f"regexp_extract(p, {raw('^#[xX]([0-9a-fA-F]{1,6});')}, 1)"
+    name = f"regexp_extract(p, {raw('^([a-z]+);')}, 1)"
+    tail = "substring(p, instr(p, ';') + 1)"
+    branches = [
+        f"WHEN {dec} != '' THEN concat({_code_point_sql(f'CAST({dec} AS INT)')}, {tail})",
+        f"WHEN {hexa} != '' THEN concat({_code_point_sql(f'CAST(conv({hexa}, 16, 10) AS INT)')}, {tail})",
+    ]
+    branches += [f"WHEN {name} = '{ref}' THEN concat({_char(ch)}, {tail})" for ref, ch in NAMED_REFERENCES.items()]
+    piece = f"CASE {' '.join(branches)} ELSE concat('&', p) END"
+    parts = f"split({text}, '&', -1)"
+    decoded = f"concat({parts}[0], array_join(transform(slice({parts}, 2, greatest(size({parts}) - 1, 0)), p -> {piece}), ''))"
+    return f"CASE WHEN instr({text}, '&') > 0 THEN {decoded} ELSE {text} END"
 
 
-def decode_references(text: Column) -> Column:
-    """Decode numeric (``&#39;``, ``&#x27;``) and common named (``&amp;``) references."""
-    parts = F.split(text, "&", -1)
-    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    decoded = F.concat(parts.getItem(0), F.array_join(F.transform(rest, _decode_piece), ""))
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
+def strip_sql(text: str) -> str:
+    return f"regexp_replace({text}, {raw(STRIP_PATTERN)}, '')"
 
 
-def element_text(inner_html: Column) -> Column:
-    """Text of an element from its inner HTML: tags dropped, references decoded, stripped."""
-    return strip_unicode(decode_references(F.regexp_replace(inner_html, r"(?s)<[^>]*>", "")))
+def element_text_sql(inner_html: str) -> str:
+    """SQL for an element's text from its inner HTML: tags dropped, references decoded, stripped."""
+    return strip_sql(decode_references_sql(f"regexp_replace({inner_html}, {raw('(?s)<[^>]*>')}, '')"))
 
 
-def price_text(html: Column) -> Column:
-    """Raw price text: the first text node of the offers div's first child element."""
-    return F.regexp_extract(html, PRICE_PATTERN, 1)
+def price_text_sql(html: str) -> str:
+    return f"regexp_extract({html}, {raw(PRICE_PATTERN)}, 1)"
 
 
-def parse_price(raw: Column) -> Column:
-    """Price as BIGINT: stripped, ASCII spaces removed, ASCII digits that fit; else NULL."""
-    compact = F.replace(strip_unicode(decode_references(raw)), F.lit(" "), F.lit(""))
-    return F.when(compact.rlike(r"\A[0-9]+\z"), compact.try_cast("bigint"))
+def parse_price_sql(raw_text: str) -> str:
+    """SQL for the price: stripped, ASCII spaces removed, ASCII digits that fit BIGINT; else NULL."""
+    compact = f"replace({strip_sql(decode_references_sql(raw_text))}, ' ', '')"
+    return f"CASE WHEN {compact} RLIKE {raw(DIGITS_PATTERN)} THEN try_cast({compact} AS BIGINT) END"
 
 
-def description_block(html: Column) -> Column:
-    """The matched description markup: small, so the field regexes rerun on it cheaply."""
-    return F.regexp_extract(html, DESCRIPTION_PATTERN, 0)
+def description_block_sql(html: str) -> str:
+    return f"regexp_extract({html}, {raw(DESCRIPTION_PATTERN)}, 0)"
 
 
-def description_field(block: Column, group: int) -> Column:
-    return F.regexp_extract(block, DESCRIPTION_PATTERN, group)
+def description_field_sql(block: str, group: int) -> str:
+    return f"regexp_extract({block}, {raw(DESCRIPTION_PATTERN)}, {group})"

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 # Whitespace as Python's str.strip() sees it: Unicode White_Space plus the
 # ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = rf"(?U)\A{_WS}+|{_WS}+\z"
+STRIP_PATTERN = rf"(?U)\A{_WS}+|{_WS}+\z"
+
+# One or more ASCII digits and nothing else.
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 # An http(s) URL runs until the first Unicode whitespace character.
 URL_PATTERN = r"(?U)https?://\S+"
@@ -21,11 +24,6 @@ MARKDOWN_TEXT_SPECIALS = r"_*[]()~`>#+-=|{}.!\\"
 MARKDOWN_LINK_SPECIALS = r")\\"
 
 
-def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (no-break spaces too)."""
-    return F.regexp_replace(col, _STRIP, "")
-
-
 def first_url(text: Column) -> Column:
     """The first ``http://`` or ``https://`` URL in ``text``, as typed; NULL if none."""
     url = F.regexp_extract(text, URL_PATTERN, 0)
@@ -44,24 +42,4 @@ def host_in_domain(host: Column, domain: str) -> Column:
 
 def ascii_digits(text: Column) -> Column:
     """True when ``text`` is one or more ASCII digits and nothing else."""
-    return text.rlike(r"\A[0-9]+\z")
-
-
-def digits_to_long(text: Column) -> Column:
-    """``text`` as BIGINT when it is ASCII digits that fit; otherwise NULL."""
-    return F.when(ascii_digits(text), text.try_cast("bigint"))
-
-
-def _escape_chars(col: Column, specials: str) -> Column:
-    escaped = "".join("\\" + ch for ch in specials)
-    return F.regexp_replace(col, f"([{escaped}])", r"\\$1")
-
-
-def markdown_text(col: Column) -> Column:
-    """Escape ``col`` for MarkdownV2 text: every special gets a backslash."""
-    return _escape_chars(col, MARKDOWN_TEXT_SPECIALS)
-
-
-def markdown_link(col: Column) -> Column:
-    """Escape ``col`` for a MarkdownV2 link target: ``)`` and backslash."""
-    return _escape_chars(col, MARKDOWN_LINK_SPECIALS)
+    return text.rlike(DIGITS_PATTERN)

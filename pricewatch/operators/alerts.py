@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.functions.text import markdown_link, markdown_text
+from pricewatch.functions.html import raw
+from pricewatch.functions.text import MARKDOWN_LINK_SPECIALS, MARKDOWN_TEXT_SPECIALS
 from pricewatch.operators import history as hist
 
 KEY = "vendor_code"
@@ -112,23 +113,30 @@ def user_item_lists(alerts: DataFrame) -> DataFrame:
     )
 
 
-def digest_text(items: Column, header: str = DEFAULT_HEADER, escape: bool = True) -> Column:
-    """The message: ``header`` then, per item, a newline, a bullet and ``[name](link)``."""
+def _escape_sql(column: str, specials: str) -> str:
+    """SQL that puts a backslash before each character of ``specials`` in ``column``."""
+    escaped = "".join("\\" + ch for ch in specials)
+    return f"regexp_replace({column}, {raw('([' + escaped + '])')}, {raw(chr(92) + chr(92) + '$1')})"
 
-    def line(item: Column) -> Column:
-        name, link = item["goods_name"], item["link"]
-        if escape:
-            name, link = markdown_text(name), markdown_link(link)
-        return F.concat(F.lit(BULLET + "["), name, F.lit("]("), link, F.lit(")"))
 
-    return F.concat(F.lit(header), F.array_join(F.transform(items, line), ""))
+def digest_text(items: str = "items", header: str = DEFAULT_HEADER, escape: bool = True) -> Column:
+    """The message: ``header`` then, per item, a newline, a bullet and ``[name](link)``.
+
+    ``items`` names an array of ``(goods_name, link)`` structs. Names are
+    escaped for MarkdownV2 text and links for MarkdownV2 link targets.
+    """
+    name, link = "i.goods_name", "i.link"
+    if escape:
+        name, link = _escape_sql(name, MARKDOWN_TEXT_SPECIALS), _escape_sql(link, MARKDOWN_LINK_SPECIALS)
+    lines = F.expr(f"array_join(transform({items}, i -> concat('\\n\u2022[', {name}, '](', {link}, ')')), '')")
+    return F.concat(F.lit(header), lines)
 
 
 def outbox_rows(item_lists: DataFrame, header: str = DEFAULT_HEADER, escape: bool = True) -> DataFrame:
     """One message per user: ``chat_id``, ``text`` and ``parse_mode``."""
     return item_lists.select(
         F.col("user_id").alias("chat_id"),
-        digest_text(F.col("items"), header, escape).alias("text"),
+        digest_text("items", header, escape).alias("text"),
         F.lit(PARSE_MODE).alias("parse_mode"),
     )
 

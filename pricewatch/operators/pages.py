@@ -6,10 +6,11 @@ with the Parquet scan. The page text is dropped as soon as the fields are out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
+from pricewatch.functions.text import DIGITS_PATTERN
 
 # Reject reasons, in the order the checks run; the first failing check wins.
 NO_PAGE = "no_page"
@@ -26,7 +27,7 @@ def observation_time(fetched_at: Column, shift: str = CLOCK_SHIFT) -> Column:
     return F.date_format(fetched_at + F.expr(shift), DATETIME_FORMAT)
 
 
-def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
+def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every page into article number, name, price and observation time.
 
     One output row per input row. Failed pages carry ``reject_reason`` and NULL
@@ -34,36 +35,34 @@ def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
     regular expressions (price, description block); the name and code are then
     read from the small description block, and the page text is dropped.
     """
-    html = F.col("html")
     located = pages.select(
         "link",
         "fetched_at",
-        (html.isNull() | (html == "")).alias("missing"),
-        H.parse_price(H.price_text(html)).alias("price"),
-        H.description_block(html).alias("block"),
+        *keep,
+        F.expr("html IS NULL OR html = ''").alias("missing"),
+        F.expr(H.parse_price_sql(H.price_text_sql("html"))).alias("price"),
+        F.expr(H.description_block_sql("html")).alias("block"),
     )
-    block = F.col("block")
     fields = located.select(
         "link",
         "fetched_at",
+        *keep,
         "missing",
         "price",
-        (H.description_field(block, 1) != "").alias("name_found"),
-        H.element_text(H.description_field(block, 2)).alias("name"),
-        (H.description_field(block, 3) != "").alias("code_found"),
-        H.element_text(H.description_field(block, 4)).alias("code_text"),
+        F.expr(f"{H.description_field_sql('block', 1)} != ''").alias("name_found"),
+        F.expr(H.element_text_sql(H.description_field_sql("block", 2))).alias("name"),
+        F.expr(f"{H.description_field_sql('block', 3)} != ''").alias("code_found"),
+        F.expr(H.element_text_sql(H.description_field_sql("block", 4))).alias("code_text"),
     )
-    code = F.when(
-        F.col("code_found") & F.col("code_text").rlike(r"\A[0-9]+\z"), F.col("code_text").try_cast("bigint")
-    )
-    reason = (
-        F.when(F.col("missing"), F.lit(NO_PAGE))
-        .when(F.col("price").isNull(), F.lit(BAD_PRICE))
-        .when(~F.col("name_found") | (F.col("name") == ""), F.lit(BAD_NAME))
-        .when(code.isNull(), F.lit(BAD_CODE))
+    code = F.expr(f"CASE WHEN code_found AND code_text RLIKE {H.raw(DIGITS_PATTERN)} THEN try_cast(code_text AS BIGINT) END")
+    reason = F.expr(
+        f"CASE WHEN missing THEN '{NO_PAGE}' WHEN price IS NULL THEN '{BAD_PRICE}' "
+        f"WHEN NOT name_found OR name = '' THEN '{BAD_NAME}' "
+        f"WHEN (CASE WHEN code_found AND code_text RLIKE {H.raw(DIGITS_PATTERN)} "
+        f"THEN try_cast(code_text AS BIGINT) END) IS NULL THEN '{BAD_CODE}' END"
     )
     judged = fields.select(
-        "link", "fetched_at", "price", "name", code.alias("vendor_code"), reason.alias("reject_reason")
+        "link", "fetched_at", *keep, "price", "name", code.alias("vendor_code"), reason.alias("reject_reason")
     )
     good = F.col("reject_reason").isNull()
     return judged.select(
@@ -74,9 +73,44 @@ def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
         F.when(good, F.col("price")).alias("price"),
         observation_time(F.col("fetched_at"), shift).alias("datetime"),
         "reject_reason",
+        *keep,
     )
 
 
+OUTCOME = ["link", "fetched_at", "vendor_code", "goods_name", "price", "datetime", "reject_reason"]
+
+# Contested fetches whose keys may be broadcast to re-read their pages.
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
+def fetch_outcomes(pages: DataFrame, shift: str = CLOCK_SHIFT, broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """One extraction outcome per ``(link, fetched_at)``, without shuffling page text.
+
+    Pages are parsed where they are read, and only the small outcome rows travel
+    to the de-duplication. Copies of a fetch that give the same outcome collapse
+    to one row, whichever copy is kept. A fetch whose copies give different
+    outcomes is contested: only those pages are read again, in full, to keep the
+    missing-then-lowest text as :func:`one_page_per_fetch` does. The outcomes are
+    checkpointed to the shared folder before the contested fetches are counted;
+    their keys are broadcast when there are at most ``broadcast_limit`` of them,
+    and joined by a shuffle otherwise.
+    """
+    from pricewatch.session import shared_dir
+
+    outcomes = extract_products(pages, shift).repartition("link", "fetched_at").distinct()
+    variants = F.count(F.lit(1)).over(Window.partitionBy("link", "fetched_at"))
+    shared_dir(pages.sparkSession)
+    judged = outcomes.withColumn("variants", variants).checkpoint()
+    settled = judged.where(F.col("variants") == 1).select(*OUTCOME)
+    contested = judged.where(F.col("variants") > 1).select("link", "fetched_at").distinct()
+    count = contested.count()
+    if count == 0:
+        return settled
+    keys = F.broadcast(contested) if count <= broadcast_limit else contested
+    again = pages.select("link", "fetched_at", "html").join(keys, ["link", "fetched_at"], "left_semi")
+    return settled.unionByName(extract_products(one_page_per_fetch(again), shift).select(*OUTCOME))
+
+
 def one_page_per_fetch(pages: DataFrame) -> DataFrame:
     """Keep one page per ``(link, fetched_at)``: a missing page if any, else the lowest text.
 
@@ -111,7 +145,7 @@ def tracked_link_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
 def tracked_fetches(products: DataFrame, pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
     """One extracted page per ``(link, fetched_at)`` of a tracked link."""
     landed = pages.select("link", "fetched_at", "html").join(tracked_links(products), "link", "left_semi")
-    return extract_products(one_page_per_fetch(landed), shift)
+    return fetch_outcomes(landed, shift)
 
 
 def refresh_history(products: DataFrame, pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
