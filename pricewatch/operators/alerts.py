@@ -80,6 +80,19 @@ def price_drop_alerts(history: DataFrame, subscriptions: DataFrame, products: Da
     return alerts_for_matches(drop_matches(hist.latest_steps(history), subscriptions), products)
 
 
+def alert_fanout(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product whose latest drop alerts someone: matched users, catalogue items and
+    the alert rows they make (users times items), to watch link multiplication."""
+    matches = drop_matches(hist.latest_steps(history), subscriptions)
+    users = matches.select(KEY, "prev_price", "price", "user_id").distinct().groupBy(KEY, "prev_price", "price").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    items = _catalogue(products).groupBy(KEY).agg(F.count(F.lit(1)).alias("items"))
+    return users.join(items, KEY).select(
+        KEY, "prev_price", "price", "users", "items", (F.col("users") * F.col("items")).alias("alert_rows")
+    )
+
+
 def coded_matches(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Subscriptions whose product has a latest row meeting the coded rule."""
     moved = changes.where(F.col("price_diff_percent").isNotNull()).select(KEY, "price_diff_percent")
@@ -216,6 +229,29 @@ WHERE s.discount_percent IS NOT NULL AND c.prev IS NOT NULL AND c.price > 0 AND
   AND CAST(c.prev - c.price AS HUGEINT) * 100 >= CAST(s.discount_percent AS HUGEINT) * c.prev
 """
 
+ALERT_FANOUT_SQL = """
+WITH points AS (
+  SELECT vendor_code, datetime, max(price) AS price FROM price_history GROUP BY vendor_code, datetime
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vendor_code ORDER BY datetime DESC) AS step FROM points
+), steps AS (
+  SELECT vendor_code, max(CASE WHEN step = 1 THEN price END) AS price,
+         max(CASE WHEN step = 2 THEN price END) AS prev
+  FROM ranked WHERE step <= 2 GROUP BY vendor_code
+), users AS (
+  SELECT c.vendor_code, c.prev AS prev_price, c.price, count(DISTINCT s.user_id) AS users
+  FROM steps c JOIN subscriptions s ON s.vendor_code = c.vendor_code
+  WHERE s.discount_percent IS NOT NULL AND c.prev IS NOT NULL AND c.price > 0 AND c.price < c.prev
+    AND CAST(c.prev - c.price AS HUGEINT) * 100 >= CAST(s.discount_percent AS HUGEINT) * c.prev
+  GROUP BY c.vendor_code, c.prev, c.price
+), items AS (
+  SELECT vendor_code, count(*) AS items FROM (SELECT DISTINCT vendor_code, goods_name, link FROM products)
+  GROUP BY vendor_code
+)
+SELECT u.vendor_code, u.prev_price, u.price, u.users, i.items, u.users * i.items AS alert_rows
+FROM users u JOIN items i ON i.vendor_code = u.vendor_code
+"""
+
 ALERTS_AS_CODED_SQL = """
 WITH steps AS (
   SELECT vendor_code, datetime, price,

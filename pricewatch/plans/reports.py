@@ -3,7 +3,9 @@
 ``root`` is a folder holding the tables (``price_history``, ``products``,
 ``subscriptions``, ``page_snapshots``, ``watch_requests``, ``chart_requests``),
 each either ``<name>.parquet`` or a folder written by
-:mod:`pricewatch.plans.store`. Every job returns a lazy DataFrame.
+:mod:`pricewatch.plans.store`. Every job returns a DataFrame. Jobs over
+landed pages of tracked links parse the pages once and checkpoint the outcomes
+to the shared folder when called; the others are lazy.
 """
 
 from __future__ import annotations
@@ -76,6 +78,10 @@ def alerts_as_coded(spark: SparkSession, root: str) -> DataFrame:
     return AL.alerts_as_coded(*_alert_inputs(spark, root))
 
 
+def alert_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return AL.alert_fanout(*_alert_inputs(spark, root))
+
+
 def alert_rule_diff(spark: SparkSession, root: str) -> DataFrame:
     return AL.alert_rule_diff(*_alert_inputs(spark, root))
 
