@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
@@ -31,6 +32,16 @@ class CycleFrames:
     outbox: DataFrame
 
 
+def merge_latest(state: DataFrame, observations: DataFrame) -> DataFrame:
+    """Two newest timestamps per product of the state's rows plus new observations."""
+    known = state.select("vendor_code", "price", "datetime").unionByName(
+        state.where(F.col("prev_datetime").isNotNull()).select(
+            "vendor_code", F.col("prev_price").alias("price"), F.col("prev_datetime").alias("datetime")
+        )
+    )
+    return HI.latest_steps(known.unionByName(observations.select("vendor_code", "price", "datetime")))
+
+
 def fresh_steps(history: DataFrame, observations: DataFrame) -> DataFrame:
     """Latest steps of products whose newest timestamp comes from ``observations``.
 
@@ -87,6 +98,19 @@ def cycle_frames(
     return CycleFrames(observations, _rejects(fetches, products, pages), outbox)
 
 
+def previous_state(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Latest steps before ``run_id``: the stored state of the last earlier run, or,
+    when there is none, computed once from the history without this run.
+
+    Run ids must sort in run order (for example ``2024-08-01T01:00``).
+    """
+    earlier = [r for r in ST.runs_of(spark, root, "latest_state") if r < run_id]
+    if not earlier:
+        return HI.latest_steps(ST.read_stored(spark, root, "price_history", exclude_run=run_id))
+    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == earlier[-1])
+    return state.select(*schemas.LATEST_STATE.fieldNames())
+
+
 def run_refresh_cycle(
     spark: SparkSession,
     root: str,
@@ -94,6 +118,7 @@ def run_refresh_cycle(
     run_id: str,
     header: str = AL.DEFAULT_HEADER,
     rule: str = DROP,
+    incremental: bool = False,
 ) -> None:
     """Run one cycle on the stored tables under ``root`` and write its partitions.
 
@@ -101,13 +126,29 @@ def run_refresh_cycle(
     so the observation, reject and alert steps do not parse pages again. The
     history is read without this run's own partition, so a rerun sees exactly
     one copy of the run's observations and rewrites the same partitions.
+
+    With ``incremental`` (drop rule only), the cycle does not read the history:
+    it merges its observations into the previous run's stored latest-step state
+    (the two newest timestamps of old and new rows are the two newest overall),
+    alerts from that, and stores the merged state as this run's partition.
     """
     shared_dir(spark)
-    history = ST.read_stored(spark, root, "price_history", exclude_run=run_id)
     products = ST.read_stored(spark, root, "products")
     subscriptions = ST.read_stored(spark, root, "subscriptions")
     fetches = PG.tracked_fetches(products, pages).checkpoint()
-    frames = cycle_frames(history, products, subscriptions, pages, run_id, header, rule, fetches)
+    if incremental and rule == DROP:
+        observations = PG.observations_of(fetches)
+        merged = merge_latest(previous_state(spark, root, run_id), observations)
+        ST.write_run(merged, root, "latest_state", run_id)
+        state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
+        carried = observations.select("vendor_code", "datetime").distinct()
+        fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
+        alerts = AL.alerts_for_matches(AL.drop_matches(fresh, subscriptions), products)
+        outbox = AL.outbox_rows(AL.user_item_lists(alerts), header)
+        frames = CycleFrames(observations, _rejects(fetches, products, pages), outbox)
+    else:
+        history = ST.read_stored(spark, root, "price_history", exclude_run=run_id)
+        frames = cycle_frames(history, products, subscriptions, pages, run_id, header, rule, fetches)
     ST.write_run(frames.observations, root, "observations", run_id)
     ST.write_run(frames.observations, root, "price_history", run_id)
     ST.write_run(frames.rejects, root, "rejects", run_id)

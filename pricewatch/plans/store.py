@@ -18,6 +18,7 @@ drop the run column.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ TABLE_SCHEMAS = {
     "outbox": T.StructType([f for f in schemas.OUTBOX.fields if f.name != RUN]),
     "request_outcomes": schemas.REQUEST_OUTCOME,
     "chart_answers": schemas.CHART_ANSWER,
+    "latest_state": schemas.LATEST_STATE,
     "chart_points": schemas.CHART_POINT,
 }
 
@@ -48,6 +50,7 @@ SORT_KEYS = {
     "outbox": ["chat_id"],
     "request_outcomes": ["request_id"],
     "chart_answers": ["request_id"],
+    "latest_state": ["vendor_code"],
     "chart_points": ["vendor_code", "datetime"],
 }
 
@@ -146,6 +149,21 @@ def column_profile(spark: SparkSession, given: dict[str, DataFrame]) -> DataFram
     return out
 
 
+def runs_of(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Run ids of a stored table, from its partition folder names (no data is read).
+
+    Spark escapes characters such as ``:`` in folder names; they are unescaped here.
+    """
+    path = path_of(root, name)
+    if not exists(spark, path):
+        return []
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(unquote(n[len(RUN) + 1:]) for n in names if n.startswith(RUN + "="))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

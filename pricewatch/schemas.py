@@ -135,3 +135,14 @@ CHART_POINT = T.StructType(
         T.StructField("price", T.LongType(), True),
     ]
 )
+
+# Each product's newest and previous distinct timestamp with the highest price at each.
+LATEST_STATE = T.StructType(
+    [
+        T.StructField("vendor_code", T.LongType(), True),
+        T.StructField("datetime", T.StringType(), True),
+        T.StructField("price", T.LongType(), True),
+        T.StructField("prev_datetime", T.StringType(), True),
+        T.StructField("prev_price", T.LongType(), True),
+    ]
+)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.plans import cycle as CY
@@ -170,3 +171,26 @@ def test_registration_stream_adds_each_triple_once(spark, scratch, parts):
     assert rows(ST.read_runs(spark, scratch, "products").where(added).drop("run_id")) == Counter({(new_link, 3, "Gamma"): 1})
     assert rows(ST.read_runs(spark, scratch, "subscriptions").where(added).drop("run_id")) == Counter(
         {(20, 3, 15): 1, (21, 3, None): 1})
+
+
+def test_incremental_cycle_matches_full_cycle(spark, scratch):
+    later = [
+        (LINK_A, page("700", "Alpha", 1), dt.datetime(2024, 7, 30, 13, 0)),
+        (LINK_B, page("495", "Beta", 2), dt.datetime(2024, 7, 30, 13, 0)),
+        (LINK_B, page("480", "Beta", 2), dt.datetime(2024, 7, 30, 13, 0)),
+    ]
+    runs = [("2024-07-30T01:00", PAGES), ("2024-07-30T13:00", later), ("2024-07-30T13:00", later)]
+    sent = {}
+    for incremental in (False, True):
+        root = f"{scratch}/{'state' if incremental else 'full'}"
+        tables(spark, root)
+        for run_id, landed in runs:
+            pages = spark.createDataFrame(landed, schemas.PAGE_SNAPSHOTS)
+            CY.run_refresh_cycle(spark, root, pages, run_id, header="H", incremental=incremental)
+        sent[incremental] = rows(ST.read_runs(spark, root, "outbox"))
+        if incremental:
+            history = ST.read_stored(spark, root, "price_history")
+            state = ST.read_runs(spark, root, "latest_state").where(F.col("run_id") == runs[-1][0]).drop("run_id")
+            assert rows(state) == rows(HI.latest_steps(history))
+    assert sent[True] == sent[False]
+    assert sum(sent[True].values()) == 4
