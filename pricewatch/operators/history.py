@@ -193,9 +193,15 @@ def price_steps(history: DataFrame) -> DataFrame:
 
 
 def history_ties(history: DataFrame) -> DataFrame:
-    """Points where one product shows several different prices at the same time."""
-    points = history.groupBy(KEY, "datetime").agg(F.sort_array(F.collect_set("price")).alias("prices"))
-    return points.where(F.size("prices") >= 2)
+    """Points where one product shows several different prices at the same time.
+
+    Tied points are found with a numeric min/max aggregation; prices are
+    collected into arrays only for those few points, not for every point.
+    """
+    spread = history.groupBy(KEY, "datetime").agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+    tied = spread.where(F.col("lo") < F.col("hi")).select(KEY, "datetime")
+    rows = history.select(KEY, "datetime", "price").join(tied, [KEY, "datetime"], "left_semi")
+    return rows.groupBy(KEY, "datetime").agg(F.sort_array(F.collect_set("price")).alias("prices"))
 
 
 def history_map(history: DataFrame) -> DataFrame:
