@@ -82,30 +82,46 @@ def next_fetch(asks: DataFrame, fetches: DataFrame) -> DataFrame:
     """As-of join: for each ask ``(request_id, link, received_at)`` the first fetch of
     exactly that link at or after ``received_at``.
 
-    Asks and fetches are unioned per link and ordered by time, fetches before
-    asks at equal times; each ask then takes the nearest fetch that follows it.
-    The scan runs newest-first with a running frame, so each link is one linear
-    pass and no ask is paired with every fetch of its link.
+    Within one link and day, asks and fetches are unioned and ordered by time,
+    fetches before asks at equal times, and each ask takes the nearest fetch that
+    follows it (a newest-first running ``last``, one linear pass). An ask with no
+    later fetch that day takes the first fetch of the next day that has one, from
+    a one-row-per-link-and-day summary. No window spans a link's whole timeline,
+    and no ask is paired with every fetch of its link.
     """
+    page = F.struct("fetched_at", "vendor_code", "goods_name", "price", "reject_reason")
     fetch_rows = fetches.select(
         "link",
         F.col("fetched_at").alias("at"),
+        F.to_date("fetched_at").alias("day"),
         F.lit(1).alias("kind"),
         F.lit(None).cast("bigint").alias("request_id"),
-        F.struct("fetched_at", "vendor_code", "goods_name", "price", "reject_reason").alias("page"),
+        page.alias("page"),
     )
     ask_rows = asks.select(
         "link",
         F.col("received_at").alias("at"),
+        F.to_date("received_at").alias("day"),
         F.lit(0).alias("kind"),
         "request_id",
         F.lit(None).cast(fetch_rows.schema["page"].dataType).alias("page"),
     )
-    timeline = Window.partitionBy("link").orderBy(F.col("at").desc(), F.col("kind").desc()).rowsBetween(
+    in_day = Window.partitionBy("link", "day").orderBy(F.col("at").desc(), F.col("kind").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    scanned = fetch_rows.unionByName(ask_rows).withColumn("found", F.last("page", ignorenulls=True).over(timeline))
-    return scanned.where(F.col("kind") == 0).select("request_id", "found")
+    scanned = fetch_rows.unionByName(ask_rows).withColumn("same_day", F.last("page", ignorenulls=True).over(in_day))
+    answered = scanned.where(F.col("kind") == 0).select("request_id", "link", "day", "same_day")
+    days = (
+        fetch_rows.select("link", "day", "page")
+        .unionByName(answered.select("link", "day", F.lit(None).cast(fetch_rows.schema["page"].dataType).alias("page")))
+        .groupBy("link", "day")
+        .agg(F.min("page").alias("first"))
+    )
+    later_days = Window.partitionBy("link").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("link", "day", F.last("first", ignorenulls=True).over(later_days).alias("next_day"))
+    return answered.join(carried, ["link", "day"], "left").select(
+        "request_id", F.coalesce("same_day", "next_day").alias("found")
+    )
 
 
 def resolve_requests(

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from pricewatch import schemas
+from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.plans import reports as R
 from pricewatch.sources.tables import read_table
@@ -114,3 +115,24 @@ def test_page_lookup_takes_first_fetch_at_or_after_the_request(spark):
     )
     resolved = {r.request_id: (r.status, r.vendor_code) for r in RQ.resolve_requests(asks, pages).collect()}
     assert resolved == {1: ("ok", 1), 2: ("ok", 1), 3: ("no_page", None)}
+
+
+def test_page_lookup_crosses_days(spark):
+    link = "https://shop.example/1-a"
+    made_up = '<div itemprop="offers"><div>{p}</div></div><div value="Description_0"><div><div><div><div><div>N</div> <div>1</div></div></div></div></div></div>'
+    pages = spark.createDataFrame(
+        [(link, made_up.format(p=100), dt.datetime(2024, 7, 30, 1)),
+         (link, made_up.format(p=200), dt.datetime(2024, 8, 2, 7)),
+         (link, made_up.format(p=300), dt.datetime(2024, 8, 2, 3))],
+        schemas.PAGE_SNAPSHOTS,
+    )
+    asks = spark.createDataFrame(
+        [(1, 7, link, "5", dt.datetime(2024, 7, 30, 2)), (2, 7, link, "5", dt.datetime(2024, 8, 2, 4)),
+         (3, 7, link, "5", dt.datetime(2024, 8, 3, 0))],
+        schemas.WATCH_REQUESTS,
+    )
+    found = {r.request_id: r.found for r in RQ.next_fetch(
+        RQ.parse_watch_requests(asks).where("link_status = 'ok'").select("request_id", "link", "received_at"),
+        PG.extract_products(pages),
+    ).collect()}
+    assert found[1].price == 300 and found[2].price == 200 and found[3] is None
