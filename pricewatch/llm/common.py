@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,20 @@ def per_text(function: Callable[[Iterable], list], kind: str, text: Column | str
         return pd.DataFrame(function(texts), columns=names, index=texts.index)
 
     return (apply_struct if names else apply).asNondeterministic()(text)
+
+
+def arrays(batches: Iterable[pa.RecordBatch], rows: int = 200_000) -> Iterator[dict[str, np.ndarray]]:
+    """Arrow batches of numbers gathered into numpy columns of about ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if len(held) * held[0].num_rows >= rows:
+            yield _columns(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield _columns(held)
+
+
+def _columns(held: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    whole = pa.Table.from_batches(held)
+    return {name: whole[name].to_numpy() for name in whole.column_names}

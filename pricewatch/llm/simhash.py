@@ -15,12 +15,12 @@ of each other. An empty table gives an empty result.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import per_text, small_batches, table
+from pricewatch.llm.common import arrays, per_text, small_batches, table
 from pricewatch.llm.components import components
 from pricewatch.session import shared_dir
 
@@ -88,27 +88,24 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
                        for t, m in enumerate(signed)))
 
     def link(batches):
-        rest = None
-        for pdf in batches:
-            rest = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
-            change = np.flatnonzero((rest["t"].diff() != 0) | (rest["key"].diff() != 0))
-            if len(change) > 1:
-                yield found(rest.iloc[:change[-1]])
-                rest = rest.iloc[change[-1]:].reset_index(drop=True)
-        if rest is not None:
-            yield found(rest)
-
-    def found(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, values = rows["key"].to_numpy(), rows["f"].to_numpy().view("uint64")
-        edges = np.flatnonzero((np.diff(keys) != 0) | (np.diff(rows["t"].to_numpy()) != 0)) + 1
-        starts, ends = np.r_[0, edges], np.r_[edges, len(rows)]
-        links = [x for i, j in zip(starts, ends) if j - i > 1 for x in forest(values[i:j], radius)]
-        return pd.DataFrame(np.array(links, "uint64").reshape(-1, 2).view("int64"), columns=["a", "b"])
+        rest = {c: np.zeros(0, "int64") for c in ("t", "key", "f")}
+        for part in arrays(batches):
+            rest = {c: np.concatenate([rest[c], part[c]]) for c in rest}
+            change = np.flatnonzero((np.diff(rest["t"]) != 0) | (np.diff(rest["key"]) != 0)) + 1
+            if len(change):
+                yield found(np.split(rest["f"][:change[-1]], change[:-1]))
+                rest = {c: v[change[-1]:] for c, v in rest.items()}
+        yield found([rest["f"]])
+
+    def found(buckets: list[np.ndarray]) -> pa.RecordBatch:
+        links = [x for b in buckets if len(b) > 1 for x in forest(b.view("uint64"), radius)]
+        ends = np.array(links, "uint64").reshape(-1, 2).view("int64")
+        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return (
         prints.select("f").distinct().select("f", F.explode(places).alias("x")).select("x.*", "f")
         .repartition("t", "key").sortWithinPartitions("t", "key", "f")
-        .mapInPandas(link, "a long, b long").distinct()
+        .mapInArrow(link, "a long, b long").distinct()
     )
 
 
