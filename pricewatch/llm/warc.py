@@ -141,7 +141,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read the archives back and report how each page is stored."""
     folder = fresh_dir(spark, "archives")
     write_archives(table(spark, root, "pages", "page_id", "url", "html"), folder)
-    rows = captures(read_archives(spark, folder))
+    records = read_archives(spark, folder)
+    # The report needs no page bodies, so they are left out before captures are joined.
+    facts = F.when(F.col("type") == "metadata", F.col("payload"))
+    rows = captures(records.withColumn("payload", facts))
     return rows.select(
         F.regexp_extract("metadata.payload", r"pageId: (-?\d+)", 1).cast("long").alias("page_id"),
         "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
