@@ -6,7 +6,7 @@ The legacy rule (``as_coded``), which earlier versions of the service applied,
 compares the percent change, whose base is the new price, with the negated
 threshold; it fires on price rises and is kept for comparison.
 
-Matches are de-duplicated per ``(user, product)`` and products per
+Thresholds are reduced to one per ``(user, product)`` and products to distinct
 ``(vendor_code, name, link)`` before they meet, so repeated rows never multiply
 the join; the result is distinct ``(user_id, goods_name, link)`` rows.
 """
@@ -24,8 +24,12 @@ KEY = "vendor_code"
 ALERT_COLUMNS = ["user_id", "goods_name", "link"]
 
 # Greeting that opens every alert message, two lines, already MarkdownV2-escaped:
-# "Time to go shopping!" / "Prices dropped on products you follow:".
-DEFAULT_HEADER = "Пора за покупками\\!\nПроизошло снижение цен на интересующие вас товары:"
+# "Good news from your watch list." / "These products are cheaper now:".
+DEFAULT_HEADER = "Хорошие новости по вашему списку\\.\nЭти товары подешевели:"
+
+# Each product's subscribers meet its catalogue rows in so many groups, so that the
+# alerts of a product followed by very many users are made by as many tasks.
+GROUPS = 16
 BULLET = "\n•"
 PARSE_MODE = "MarkdownV2"
 
@@ -54,15 +58,20 @@ def _catalogue(products: DataFrame) -> DataFrame:
 
 
 def _thresholds(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.select("user_id", KEY, "discount_percent").where(
-        F.col("discount_percent").isNotNull()
-    )
+    """The lowest threshold of each user and product: both rules hold for it if for any."""
+    set_ = subscriptions.where(F.col("discount_percent").isNotNull())
+    return set_.groupBy("user_id", KEY).agg(F.min("discount_percent").alias("discount_percent"))
+
 
+def alerts_for_matches(matches: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+    """Pair each matched ``(user_id, vendor_code)`` with every catalogue row of the product.
 
-def alerts_for_matches(matches: DataFrame, products: DataFrame) -> DataFrame:
-    """Pair distinct ``(user_id, vendor_code)`` matches with every catalogue row of the product."""
-    pairs = matches.select("user_id", KEY).dropDuplicates()
-    return pairs.join(_catalogue(products), KEY).select(*ALERT_COLUMNS).dropDuplicates()
+    Columns of ``matches`` named in ``more`` come first in the result.
+    """
+    group = F.coalesce(F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)), F.lit(0)).cast("int")
+    pairs = matches.select(*more, "user_id", KEY, group.alias("group"))
+    items = _catalogue(products).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    return pairs.join(items, [KEY, "group"]).select(*more, *ALERT_COLUMNS).dropDuplicates()
 
 
 def drop_matches(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -95,7 +104,8 @@ def alert_fanout(history: DataFrame, subscriptions: DataFrame, products: DataFra
 
 def coded_matches(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Subscriptions whose product has a latest row meeting the coded rule."""
-    moved = changes.where(F.col("price_diff_percent").isNotNull()).select(KEY, "price_diff_percent")
+    moved = changes.where(F.col("price_diff_percent").isNotNull())
+    moved = moved.groupBy(KEY).agg(F.min("price_diff_percent").alias("price_diff_percent"))
     return moved.join(_thresholds(subscriptions), KEY).where(
         coded_rule(F.col("price_diff_percent"), F.col("discount_percent"))
     )
@@ -203,12 +213,7 @@ def crawl_replay_alerts(history: DataFrame, subscriptions: DataFrame, products:
     matches = steps.join(_thresholds(subscriptions), KEY).where(
         drop_rule(F.col("prev_price"), F.col("price"), F.col("discount_percent"))
     )
-    pairs = matches.select("crawl_start", "user_id", KEY).dropDuplicates()
-    return (
-        pairs.join(_catalogue(products), KEY)
-        .select("crawl_start", *ALERT_COLUMNS)
-        .dropDuplicates()
-    )
+    return alerts_for_matches(matches, products, "crawl_start")
 
 
 PRICE_DROP_ALERTS_SQL = """

@@ -7,9 +7,9 @@ whole history in one task:
 * repeated and tied rows are first collapsed by an aggregation on
   ``(vendor_code, datetime, price)`` that combines map-side and spreads one
   product over many partitions;
-* the newest one or two timestamps of each product are found with a
-  rank-limited window, which Spark evaluates partially *before* the shuffle,
-  so each task sends at most two timestamps per product;
+* the newest one or two timestamps of each product are found first, on the raw
+  rows, with a rank-limited window that Spark evaluates partially *before* the
+  only shuffle, so each task sends the rows of at most two timestamps per product;
 * row-by-row predecessors and running counts are computed within one
   product-day (at most one row per second and price) and stitched across days
   through a per-day summary, which is one row per product and day.
@@ -73,7 +73,7 @@ def latest_steps(history: DataFrame) -> DataFrame:
     Prices are the highest among rows at the same time. ``prev_*`` are NULL when
     the product has a single timestamp.
     """
-    top = newest_times(one_price_per_time(history))
+    top = newest_times(history.select(KEY, "datetime", "price"))
     newest = F.col("step") == 1
     older = F.col("step") == 2
     return top.groupBy(KEY).agg(
@@ -103,7 +103,8 @@ def latest_price_change(history: DataFrame) -> DataFrame:
     several rows, each with its own ``prev``. ``price_diff_percent`` follows
     :func:`percent_change`, unrounded.
     """
-    top = newest_times(price_counts(history))
+    top = newest_times(history.select(KEY, "datetime", "price"))
+    top = top.groupBy(KEY, "datetime", "price", "step").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy(KEY).orderBy("datetime", "price")
     latest = top.withColumn("prev_distinct", F.lag("price").over(w)).where(F.col("step") == 1)
     rows = _expand_copies(latest, "prev_distinct")
@@ -118,9 +119,7 @@ def latest_price_change(history: DataFrame) -> DataFrame:
 
 def latest_observations(history: DataFrame) -> DataFrame:
     """Every stored row at its product's newest timestamp, ties and repeats included."""
-    top = newest_times(price_counts(history), depth=1)
-    rows = top.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-    return rows.select(KEY, "price", "datetime")
+    return newest_times(history.select(KEY, "price", "datetime"), depth=1).drop("step")
 
 
 _WIDE = "decimal(38,0)"

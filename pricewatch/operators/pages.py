@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
 from pricewatch.functions.text import DIGITS_PATTERN
+from pricewatch.session import shared_dir
 
 # Reject reasons, in the order the checks run; the first failing check wins.
 NO_PAGE = "no_page"
@@ -79,48 +80,36 @@ def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT, keep: tuple[str
 
 OUTCOME = ["link", "fetched_at", "vendor_code", "goods_name", "price", "datetime", "reject_reason"]
 
-# Contested fetches whose keys may be broadcast to re-read their pages.
-BROADCAST_KEYS_LIMIT = 1_000_000
 
-
-def fetch_outcomes(pages: DataFrame, shift: str = CLOCK_SHIFT, broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """One extraction outcome per ``(link, fetched_at)``, without shuffling page text.
+def fetch_outcomes(pages: DataFrame, shift: str = CLOCK_SHIFT, links: DataFrame | None = None) -> DataFrame:
+    """What each ``(link, fetched_at)`` gave, of ``links`` only if given, without shuffling page text.
 
     Pages are parsed where they are read, and only the small outcome rows travel
-    to the de-duplication. Copies of a fetch that give the same outcome collapse
-    to one row, whichever copy is kept. A fetch whose copies give different
-    outcomes is contested: only those pages are read again, in full, to keep the
-    missing-then-lowest text as :func:`one_page_per_fetch` does. The outcomes are
-    checkpointed to the shared folder before the contested fetches are counted;
-    their keys are broadcast when there are at most ``broadcast_limit`` of them,
-    and joined by a shuffle otherwise.
+    to the join and the de-duplication. Copies of a fetch that give the same
+    outcome are one row. If they differ, the fetch has an observation from the
+    lowest text that passes, and a reject if the lowest text of all (a missing page
+    is lowest) fails. ``lowest`` marks the outcome of the lowest text. Only fetches
+    whose copies differ are read again in full. The outcomes are checkpointed to
+    the shared folder, so no page is parsed twice for the steps that use them.
     """
-    from pricewatch.session import shared_dir
-
-    outcomes = extract_products(pages, shift).repartition("link", "fetched_at").distinct()
+    outcomes = extract_products(pages, shift)
+    if links is not None:
+        outcomes = outcomes.join(links, "link", "left_semi")
     variants = F.count(F.lit(1)).over(Window.partitionBy("link", "fetched_at"))
     shared_dir(pages.sparkSession)
-    judged = outcomes.withColumn("variants", variants).checkpoint()
-    settled = judged.where(F.col("variants") == 1).select(*OUTCOME)
+    judged = outcomes.repartition("link", "fetched_at").distinct().withColumn("variants", variants).checkpoint()
+    settled = judged.where(F.col("variants") == 1).select(*OUTCOME, F.lit(True).alias("lowest"))
     contested = judged.where(F.col("variants") > 1).select("link", "fetched_at").distinct()
-    count = contested.count()
-    if count == 0:
+    if contested.isEmpty():
         return settled
-    keys = F.broadcast(contested) if count <= broadcast_limit else contested
-    again = pages.select("link", "fetched_at", "html").join(keys, ["link", "fetched_at"], "left_semi")
-    return settled.unionByName(extract_products(one_page_per_fetch(again), shift).select(*OUTCOME))
-
-
-def one_page_per_fetch(pages: DataFrame) -> DataFrame:
-    """Keep one page per ``(link, fetched_at)``: a missing page if any, else the lowest text.
-
-    Exact repeats collapse map-side (partial aggregation) before the shuffle.
-    """
-    return pages.groupBy("link", "fetched_at").agg(
-        F.when(F.count(F.lit(1)) > F.count("html"), F.lit(None).cast("string"))
-        .otherwise(F.min("html"))
-        .alias("html")
-    )
+    again = pages.select("link", "fetched_at", "html").join(contested, ["link", "fetched_at"], "left_semi")
+    copy = F.struct(F.col("html").isNotNull(), "html", *OUTCOME[2:])
+    passed = F.col("reject_reason").isNull()
+    chosen = extract_products(again, shift, keep=("html",)).groupBy("link", "fetched_at").agg(
+        F.min(copy).alias("least"), F.min(F.when(passed, copy)).alias("good"))
+    good = chosen.where("good IS NOT NULL").select("link", "fetched_at", "good.*", F.expr("good <=> least").alias("lowest"))
+    bad = chosen.where("least.reject_reason IS NOT NULL").select("link", "fetched_at", "least.*", F.lit(True).alias("lowest"))
+    return settled.unionByName(good.unionByName(bad).select(*OUTCOME, "lowest"))
 
 
 def tracked_links(products: DataFrame) -> DataFrame:
@@ -143,9 +132,8 @@ def tracked_link_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def tracked_fetches(products: DataFrame, pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:
-    """One extracted page per ``(link, fetched_at)`` of a tracked link."""
-    landed = pages.select("link", "fetched_at", "html").join(tracked_links(products), "link", "left_semi")
-    return fetch_outcomes(landed, shift)
+    """What each fetch of a tracked link gave, see :func:`fetch_outcomes`."""
+    return fetch_outcomes(pages, shift, tracked_links(products))
 
 
 def refresh_history(products: DataFrame, pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:

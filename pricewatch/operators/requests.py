@@ -8,7 +8,7 @@ outcome per request. Existence checks are anti-joins over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import text as TX
@@ -26,8 +26,8 @@ BAD_DISCOUNT = "bad_discount"
 OPT_OUT = "-"
 
 
-def parse_watch_links(requests: DataFrame, domain: str = SHOP_DOMAIN) -> DataFrame:
-    """Find and check the shop link in each request: ``(request_id, link, status)``."""
+def _link(domain: str) -> tuple[Column, Column]:
+    """The shop link in ``link_text`` (NULL unless fine) and the status of finding it."""
     text = F.col("link_text")
     url = TX.first_url(text)
     status = (
@@ -36,46 +36,43 @@ def parse_watch_links(requests: DataFrame, domain: str = SHOP_DOMAIN) -> DataFra
         .when(~TX.host_in_domain(TX.url_host(url), domain), F.lit(WRONG_DOMAIN))
         .otherwise(F.lit(OK))
     )
-    parsed = requests.select("request_id", url.alias("url"), status.alias("status"))
-    return parsed.select(
-        "request_id", F.when(F.col("status") == OK, F.col("url")).alias("link"), "status"
-    )
+    return F.when(status == OK, url), status
 
 
-def parse_discount_thresholds(requests: DataFrame) -> DataFrame:
-    """Turn each threshold reply into a percentage, an opt-out (NULL) or a rejection."""
+def _threshold() -> tuple[Column, Column]:
+    """The percentage in ``discount_text`` (NULL for an opt-out or a failure) and its status."""
     raw = F.col("discount_text")
     text = F.replace(raw, F.lit("%"), F.lit(""))
     value = F.when(TX.ascii_digits(text), text.try_cast("int"))
     status = (
         F.when(raw.isNull(), F.lit(NO_REPLY))
-        .when(text == OPT_OUT, F.lit(OK))
-        .when(value.isNotNull(), F.lit(OK))
+        .when((text == OPT_OUT) | value.isNotNull(), F.lit(OK))
         .otherwise(F.lit(BAD_DISCOUNT))
     )
-    return requests.select(
-        "request_id",
-        F.when(status == OK, value).cast("int").alias("discount_percent"),
-        status.alias("status"),
-    )
+    return value, status
+
+
+def parse_watch_links(requests: DataFrame, domain: str = SHOP_DOMAIN) -> DataFrame:
+    """Find and check the shop link in each request: ``(request_id, link, status)``."""
+    link, status = _link(domain)
+    return requests.select("request_id", link.alias("link"), status.alias("status"))
+
+
+def parse_discount_thresholds(requests: DataFrame) -> DataFrame:
+    """Turn each threshold reply into a percentage, an opt-out (NULL) or a rejection."""
+    value, status = _threshold()
+    return requests.select("request_id", value.alias("discount_percent"), status.alias("status"))
 
 
 def parse_watch_requests(requests: DataFrame, domain: str = SHOP_DOMAIN) -> DataFrame:
     """Link and threshold together; the link's failure wins, then the threshold's."""
-    links = parse_watch_links(requests, domain).withColumnRenamed("status", "link_status")
-    limits = parse_discount_thresholds(requests).withColumnRenamed("status", "discount_status")
-    both = requests.select("request_id", "user_id", "received_at").join(links, "request_id").join(limits, "request_id")
-    status = F.when(F.col("link_status") != OK, F.col("link_status")).otherwise(F.col("discount_status"))
-    return both.select(
-        "request_id",
-        "user_id",
-        "received_at",
-        "link",
-        "discount_percent",
-        status.alias("status"),
-        "link_status",
-        "discount_status",
+    (link, link_status), (value, discount_status) = _link(domain), _threshold()
+    parsed = requests.select(
+        "request_id", "user_id", "received_at", link.alias("link"), value.alias("discount_percent"),
+        link_status.alias("link_status"), discount_status.alias("discount_status"),
     )
+    status = F.when(F.col("link_status") != OK, F.col("link_status")).otherwise(F.col("discount_status"))
+    return parsed.withColumn("status", status)
 
 
 def next_fetch(asks: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -129,13 +126,12 @@ def resolve_requests(
 ) -> DataFrame:
     """Each request with its parse results and the page its link resolves to.
 
-    Only pages of links that some request names are extracted, one per fetch.
+    Pages are parsed where they are read; only outcomes of links that some request names go on.
     """
     parsed = parse_watch_requests(requests, domain)
     asks = parsed.where(F.col("link_status") == OK).select("request_id", "link", "received_at")
     wanted = asks.select("link").distinct()
-    landed = pages.select("link", "fetched_at", "html").join(wanted, "link", "left_semi")
-    fetches = PG.extract_products(PG.one_page_per_fetch(landed), shift)
+    fetches = PG.fetch_outcomes(pages, shift, wanted).where("lowest")
     found = next_fetch(asks, fetches)
     resolved = parsed.join(found, "request_id", "left")
     page_status = F.when(F.col("found").isNull(), F.lit(PG.NO_PAGE)).otherwise(F.col("found.reject_reason"))

@@ -85,11 +85,9 @@ def cycle_frames(
     run_id: str,
     header: str = AL.DEFAULT_HEADER,
     rule: str = DROP,
-    fetches: DataFrame | None = None,
 ) -> CycleFrames:
-    """Observations, rejects and outbox rows of one cycle, as lazy DataFrames."""
-    if fetches is None:
-        fetches = PG.tracked_fetches(products, pages)
+    """Observations, rejects and outbox rows of one cycle, without writing them."""
+    fetches = PG.tracked_fetches(products, pages)
     observations = PG.observations_of(fetches)
     alerts = cycle_alerts(history, subscriptions, products, observations, rule)
     outbox = AL.outbox_rows(AL.user_item_lists(alerts), header).select(
@@ -98,9 +96,42 @@ def cycle_frames(
     return CycleFrames(observations, _rejects(fetches, products, pages), outbox)
 
 
+def unseen(spark: SparkSession, root: str, name: str, rows: DataFrame, run_id: str) -> DataFrame:
+    """``rows`` whose fetch no other run has stored in table ``name`` yet."""
+    stored = ST.read_stored(spark, root, name, exclude_run=run_id).select("link", "fetched_at")
+    return rows.join(stored, ["link", "fetched_at"], "left_anti")
+
+
+def ingest_pages(
+    spark: SparkSession, root: str, products: DataFrame, pages: DataFrame, run_id: str, missing: bool = True
+) -> DataFrame:
+    """Store what ``pages`` of tracked links gave as run ``run_id``; returns the new observations.
+
+    Observations go to ``observations`` and ``price_history``, failed pages with their
+    reasons to ``rejects``, with ``missing`` also tracked links that have no page. A
+    fetch that another run has stored is not stored again. The result is read back from
+    what was written, so later steps do not parse pages again.
+    """
+    fetches = PG.tracked_fetches(products, pages)
+    ST.write_run(unseen(spark, root, "observations", PG.observations_of(fetches), run_id), root, "observations", run_id)
+    observations = ST.read_runs(spark, root, "observations").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
+    ST.write_run(observations, root, "price_history", run_id)
+    rejects = _rejects(fetches, products, pages) if missing else PG.rejects_of(fetches)
+    ST.write_run(unseen(spark, root, "rejects", rejects, run_id), root, "rejects", run_id)
+    return observations
+
+
+def publish_digests(
+    spark: SparkSession, root: str, alerts: DataFrame, run_id: str, header: str = AL.DEFAULT_HEADER
+) -> DataFrame:
+    """Write one message per alerted user to the outbox as run ``run_id`` and read them back."""
+    ST.write_run(AL.outbox_rows(AL.user_item_lists(alerts), header), root, "outbox", run_id)
+    return ST.read_runs(spark, root, "outbox").where(F.col(ST.RUN) == run_id).select(*schemas.OUTBOX.fieldNames())
+
+
 def previous_state(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    """Latest steps before ``run_id``: the stored state of the last earlier run, or,
-    when there is none, computed once from the history without this run.
+    """Latest steps before ``run_id``: the last earlier state that a run stored, merged with
+    the history of the runs since; with no state, computed from the history without this run.
 
     Run ids must sort in run order (for example ``2024-08-01T01:00``).
     """
@@ -108,7 +139,9 @@ def previous_state(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     if not earlier:
         return HI.latest_steps(ST.read_stored(spark, root, "price_history", exclude_run=run_id))
     state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == earlier[-1])
-    return state.select(*schemas.LATEST_STATE.fieldNames())
+    run = F.col(ST.RUN)
+    since = ST.read_runs(spark, root, "price_history").where((run > earlier[-1]) & (run < run_id))
+    return merge_latest(state.select(*schemas.LATEST_STATE.fieldNames()), since)
 
 
 def run_refresh_cycle(
@@ -122,37 +155,28 @@ def run_refresh_cycle(
 ) -> None:
     """Run one cycle on the stored tables under ``root`` and write its partitions.
 
-    Pages are extracted once and checkpointed to the shared checkpoint folder,
-    so the observation, reject and alert steps do not parse pages again. The
-    history is read without this run's own partition, so a rerun sees exactly
-    one copy of the run's observations and rewrites the same partitions.
+    The history is read without this run's own rows, so a rerun sees exactly one copy
+    of the run's observations and replaces what it wrote before.
 
-    With ``incremental`` (drop rule only), the cycle does not read the history:
-    it merges its observations into the previous run's stored latest-step state
-    (the two newest timestamps of old and new rows are the two newest overall),
-    alerts from that, and stores the merged state as this run's partition.
+    With ``incremental`` (drop rule only), the cycle reads the history of recent runs
+    at most: it merges its observations into the stored latest-step state (the two
+    newest timestamps of old and new rows are the two newest overall), alerts from
+    that, and stores the merged state as this run's.
     """
     shared_dir(spark)
     products = ST.read_stored(spark, root, "products")
     subscriptions = ST.read_stored(spark, root, "subscriptions")
-    fetches = PG.tracked_fetches(products, pages).checkpoint()
+    observations = ingest_pages(spark, root, products, pages, run_id)
     if incremental and rule == DROP:
-        observations = PG.observations_of(fetches)
-        merged = merge_latest(previous_state(spark, root, run_id), observations)
-        ST.write_run(merged, root, "latest_state", run_id)
+        ST.write_run(merge_latest(previous_state(spark, root, run_id), observations), root, "latest_state", run_id)
         state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
         carried = observations.select("vendor_code", "datetime").distinct()
         fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
         alerts = AL.alerts_for_matches(AL.drop_matches(fresh, subscriptions), products)
-        outbox = AL.outbox_rows(AL.user_item_lists(alerts), header)
-        frames = CycleFrames(observations, _rejects(fetches, products, pages), outbox)
     else:
         history = ST.read_stored(spark, root, "price_history", exclude_run=run_id)
-        frames = cycle_frames(history, products, subscriptions, pages, run_id, header, rule, fetches)
-    ST.write_run(frames.observations, root, "observations", run_id)
-    ST.write_run(frames.observations, root, "price_history", run_id)
-    ST.write_run(frames.rejects, root, "rejects", run_id)
-    ST.write_run(frames.outbox, root, "outbox", run_id)
+        alerts = cycle_alerts(history, subscriptions, products, observations, rule)
+    publish_digests(spark, root, alerts, run_id, header)
 
 
 def refresh_cycle(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN, header: str = AL.DEFAULT_HEADER) -> DataFrame:

@@ -9,25 +9,30 @@ Layout under one root folder::
     <root>/rejects/run_id=<run>/...        pages a run could not use, with reasons
     <root>/outbox/run_id=<run>/...         messages a run produced
 
-Every run writes its own ``run_id`` partition with dynamic partition overwrite,
-so a retried run replaces exactly its own rows and never duplicates them, and
-rows of other runs are never touched. Readers pass the declared schema and
+Every run overwrites its own ``run_id`` folder, so a retried run replaces exactly its
+own rows, even if it now has none, and rows of other runs are never touched. Compaction
+folds many runs into one folder but keeps each row's run; once such a run is retried,
+its own folder counts and its folded rows do not. Readers pass the declared schema and
 drop the run column.
 """
 
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
+from pricewatch.sources.tables import exists
 
 RUN = "run_id"
 INITIAL_RUN = "initial"
+# The folder of folded runs, and the column that keeps the run of each of its rows.
+COMPACTED = "compacted"
+ORIGIN = "origin_run"
 
 TABLE_SCHEMAS = {
     **schemas.STORED,
@@ -59,8 +64,8 @@ def path_of(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _with_runs(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType(), True)])
+def _with_runs(schema: T.StructType, *more: str) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(c, T.StringType(), True) for c in (*more, RUN)])
 
 
 def read_runs(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,7 +74,13 @@ def read_runs(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = path_of(root, name)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(_with_runs(TABLE_SCHEMAS[name], ORIGIN)).parquet(path)
+    runs = runs_of(spark, root, name)
+    if COMPACTED not in runs:
+        return rows.select(*schema.fieldNames())
+    own = rows.where(F.col(RUN) != COMPACTED).select(*schema.fieldNames())
+    folded = rows.where(F.col(RUN) == COMPACTED).drop(RUN).withColumnRenamed(ORIGIN, RUN)
+    return own.unionByName(folded.where(~F.col(RUN).isin(runs)))
 
 
 def read_stored(spark: SparkSession, root: str, name: str, exclude_run: str | None = None) -> DataFrame:
@@ -83,14 +94,9 @@ def read_stored(spark: SparkSession, root: str, name: str, exclude_run: str | No
 def write_run(df: DataFrame, root: str, name: str, run_id: str) -> None:
     """Write ``df`` as run ``run_id`` of table ``name``, replacing that run's earlier rows."""
     schema = TABLE_SCHEMAS[name]
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(RUN, F.lit(run_id))
-    (
-        rows.sortWithinPartitions(*SORT_KEYS[name])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN)
-        .parquet(path_of(root, name))
-    )
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    folder = f"{path_of(root, name)}/{RUN}={quote(run_id, safe='')}"
+    rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("overwrite").parquet(folder)
 
 
 def create_tables(
@@ -164,12 +170,6 @@ def runs_of(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(unquote(n[len(RUN) + 1:]) for n in names if n.startswith(RUN + "="))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     jvm = spark._jvm
     source = jvm.org.apache.hadoop.fs.Path(src)
@@ -179,11 +179,12 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def compact_table(
-    spark: SparkSession, root: str, name: str = "price_history", files: int | None = None,
-    run_id: str = "compacted",
+    spark: SparkSession, root: str, name: str = "price_history", files: int | None = None
 ) -> str:
     """Rewrite a table made of many small appends into ``files`` large sorted files.
 
+    ``files`` follows from the table's size unless given. Every row keeps its run.
+
     The rows are range-partitioned on the sort keys (so one very large product
     still spreads over several files), written beside the table, and counted.
     Only when the rewrite is complete and holds the same number of rows is the
@@ -191,7 +192,7 @@ def compact_table(
     Returns where the old folder was moved.
     """
     path = path_of(root, name)
-    rows = read_stored(spark, root, name)
+    rows = read_runs(spark, root, name).withColumnRenamed(RUN, ORIGIN)
     if files is None:
         files = max(1, int(_size_of(spark, path) // (128 * 1024 * 1024)) + 1)
     staged = f"{path}__compacting_{uuid.uuid4().hex[:12]}"
@@ -199,7 +200,7 @@ def compact_table(
     (
         rows.repartitionByRange(files, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn(RUN, F.lit(run_id))
+        .withColumn(RUN, F.lit(COMPACTED))
         .write.mode("errorifexists")
         .partitionBy(RUN)
         .parquet(staged)

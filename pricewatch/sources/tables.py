@@ -9,8 +9,6 @@ column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,18 +20,21 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def table_path(root: str, name: str) -> str:
-    """Locate ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
-    landed = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return landed
-    local = landed[5:] if landed.startswith("file:") else landed
-    return landed if os.path.exists(local) else f"{root.rstrip('/')}/{name}"
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark itself reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Locate ``name`` under ``root``: the folder ``name`` if present, else ``name.parquet``."""
+    stored = f"{root.rstrip('/')}/{name}"
+    return stored if exists(spark, stored) else f"{stored}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables from ``root`` with its declared schema."""
-    return read_parquet(spark, table_path(root, name), schemas.ALL[name])
+    return read_parquet(spark, table_path(spark, root, name), schemas.ALL[name])
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
