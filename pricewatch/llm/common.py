@@ -19,6 +19,11 @@ def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame
     return df.select(*columns) if columns else df
 
 
+def nested(rows: DataFrame) -> DataFrame:
+    """``rows`` with all columns inside one struct ``doc``, so that added columns clash with none."""
+    return rows.select(F.struct(*(rows[c] for c in rows.columns)).alias("doc"))
+
+
 def small_batches(spark: SparkSession) -> None:
     """Send texts to Python a few hundred at a time, so one batch of long texts fits in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))

@@ -121,7 +121,7 @@ def judge(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id has no contaminated text, unchanged."""
+    """The rows of ``docs`` whose id has no contaminated text, unchanged. Rows without an id stay."""
     bad = judge(docs, benchmark).where("contaminated").select("doc_id").distinct().checkpoint()
     return docs.join(checked_broadcast(bad), "doc_id", "left_anti").select(docs.columns)
 

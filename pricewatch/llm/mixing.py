@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import checked_broadcast, table
+from pricewatch.llm.common import checked_broadcast, nested, table
 from pricewatch.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -122,19 +122,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     ``words_taken`` is the text's word count, or less for the one document per
     source at which the budget ends; its text is left whole. Documents without
     words are in no pass. Only ids, sources and word counts are gathered to find
-    the cuts; the texts stay where they are read.
+    the cuts; the texts stay where they are read. Columns that ``docs`` already has
+    under the two names are replaced.
     """
     shared_dir(docs.sparkSession)
     sizes = _keys(docs.select("doc_id", "source", word_count().alias("size"))).checkpoint()
     place = checked_broadcast(cuts(sizes).select("_source", "_passes", "_cut", "_part").checkpoint())
-    found = _keys(docs).join(place, "_source").withColumn("_size", word_count())
+    rows = nested(docs).select("doc", "doc.doc_id", "doc.source", word_count("doc.text").alias("_size"))
+    found = _keys(rows).join(place, "_source")
     passes = F.col("_passes") + F.when(_taken_last(F.col("_size")) > 0, 1).otherwise(0)
     return (
         found.where(F.col("_size") > 0).withColumn("_n", passes).where("_n > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
         .withColumn("words_taken", F.when(F.col("pass") <= F.col("_passes"), F.col("_size"))
                     .otherwise(_taken_last(F.col("_size"))).cast("long"))
-        .select(*docs.columns, "pass", "words_taken")
+        .select(*(f"doc.`{c}`" for c in docs.columns if c not in ("pass", "words_taken")), "pass", "words_taken")
     )
 
 

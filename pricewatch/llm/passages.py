@@ -218,17 +218,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     spans = repeated_spans(texts.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
-    def cut(batches):
-        for pdf in batches:
-            out = []
-            for doc_id, text, spans in zip(pdf["doc_id"], pdf["text"], pdf["spans"]):
-                data, kept, gone = kept_bytes(text, spans)
-                out.append((doc_id, kept.decode("utf-8", "ignore"), len(data), len(data) - len(kept), len(gone),
-                            hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(out, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    kind = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInPandas(cut, kind)
+    names = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+    @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for data, kept, gone in map(kept_bytes, texts, spans):
+            out.append((kept.decode("utf-8", "ignore"), len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
+        return pd.DataFrame(out, columns=names)
+
+    rows = texts.join(spans, "row", "left")
+    return rows.select("doc_id", cut.asNondeterministic()("text", "spans").alias("s")).select("doc_id", "s.*")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -295,7 +295,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     tagger = learn(docs)
     clean = lambda texts: [_redacted(t, *x) for t, x in zip(texts, find(list(texts), tagger))]
     redacted = docs.withColumn("text", per_text(clean, "string", "text"))
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

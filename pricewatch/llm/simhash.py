@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import arrays, per_text, small_batches, table
+from pricewatch.llm.common import arrays, nested, per_text, small_batches, table
 from pricewatch.llm.components import components
 from pricewatch.session import shared_dir
 
@@ -110,30 +110,31 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``(doc_id, _row, f, component_id)`` for every row of ``docs``.
+    """``(doc_id, row, f, root, component_id)`` for every row of ``docs``.
 
-    ``f`` is the fingerprint as a signed number, ``_row`` tells repeated rows apart
-    and ``component_id`` is the smallest id that links of ``radius`` bits reach.
+    ``f`` is the fingerprint as a signed number, ``row`` tells repeated rows apart,
+    ``root`` is the smallest fingerprint that links of ``radius`` bits reach and
+    ``component_id`` the smallest id there (null only if all ids there are).
     """
     spark = docs.sparkSession
     small_batches(spark)
     shared_dir(spark)
     prints = per_text(lambda texts: [np.uint64(fingerprint(t, shingle)).astype("int64") for t in texts], "bigint", "text")
-    prints = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), prints.alias("f")).checkpoint()
+    prints = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), prints.alias("f")).checkpoint()
     nodes = prints.groupBy("f").agg(F.min("doc_id").alias("least"))
     roots = components(near_links(nodes, radius))
     nodes = nodes.join(roots, F.col("f") == F.col("node"), "left").withColumn("root", F.coalesce("root", "f"))
     nodes = nodes.select("f", "root", "least").checkpoint()
     smallest = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(nodes.join(smallest, "root").select("f", "component_id"), "f")
+    return prints.join(nodes.join(smallest, "root").select("f", "root", "component_id"), "f")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """The row of ``docs`` with the smallest id of each group of near-duplicates, unchanged."""
-    first = groups(docs, shingle, radius).where("doc_id = component_id")
-    first = first.groupBy("component_id").agg(F.min("_row").alias("_row")).select("_row")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups(docs, shingle, radius).groupBy("root").agg(F.min(order).getField("row").alias("row"))
+    numbered = nested(docs).withColumn("row", F.monotonically_increasing_id())
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

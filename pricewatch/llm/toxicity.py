@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import labelled_sample, per_text, small_batches, table
+from pricewatch.llm.common import labelled_sample, nested, per_text, small_batches, table
 
 #: Labelled documents used for learning, and stems the insult transducer holds, at most.
 TRAINING_ROWS = 20_000
@@ -174,7 +174,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text scores under one half, unchanged."""
     small_batches(docs.sparkSession)
     grammar = learn(docs, labels)
-    return docs.withColumn("_score", toxicity(grammar, F.col("text"))).where("_score < 0.5").drop("_score")
+    scored = nested(docs).withColumn("score", toxicity(grammar, F.col("doc.text")))
+    return scored.where("score < 0.5").select("doc.*")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
