@@ -16,34 +16,48 @@ so building them costs one call into the JVM rather than hundreds.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pricewatch.functions.text import DIGITS_PATTERN, STRIP_PATTERN
 
 # Java-regex pieces; quotes are written as \x22 (") and \x27 (') so the
-# patterns can sit inside SQL raw string literals.
-_TAG_NAME = r"[A-Za-z][A-Za-z0-9]*(?=[\s>/])"
-_OPEN_DIV = r"<div(?=[\s>/])[^>]*>"
+# patterns can sit inside SQL raw string literals. Quantifiers are possessive
+# where a part has only one reading, so long pages cost no backtracking.
+_VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+_TAG_NAME = r"[A-Za-z][^\s/>]*+(?=[\s>/])"
+# An element that can have children, and any attributes up to the end of its tag.
+_PARENT_NAME = rf"(?!(?:{_VOID})[\s>/]){_TAG_NAME}"
+_QUOTED = r"(?:\x22[^\x22]*+\x22|\x27[^\x27]*+\x27)"
+_ATTRIBUTES = rf"[^>\x22\x27]*+(?:{_QUOTED}[^>\x22\x27]*+)*+>"
+# Text and comments between one tag and the next.
+_GAP = r"[^<]*+(?:<!--.*?-->[^<]*+)*+"
+_OPEN_DIV = rf"<div(?=[\s>/]){_ATTRIBUTES}"
 
 
 def _div_with(attribute: str, value: str) -> str:
+    """The start tag of a ``div`` whose ``attribute`` is ``value``, wherever it stands in the tag."""
+    other = rf"(?!{attribute}\s*=)[^\s=>/\x22\x27]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>\x22\x27]++))?+"
     quoted = rf"(?:\x22{value}\x22|\x27{value}\x27|{value}(?=[\s>/]))"
-    return rf"<div\s(?:[^>]*?\s)?{attribute}\s*=\s*{quoted}[^>]*>"
+    return rf"<div(?:[\s/]++{other})*+[\s/]++{attribute}\s*+=\s*+{quoted}{_ATTRIBUTES}"
 
 
 # First offers div, then (optionally) the text that opens its first child element.
-PRICE_PATTERN = "(?s)" + _div_with("itemprop", "offers") + rf"(?:[^<]*<{_TAG_NAME}[^>]*>([^<]*))?"
+PRICE_PATTERN = "(?si)" + _div_with("itemprop", "offers") + rf"(?:{_GAP}<{_PARENT_NAME}{_ATTRIBUTES}([^<]*))?"
 
 # First description div, then (optionally) four nested first-child divs, the
 # innermost div's first child element (name) and second child element (code).
 DESCRIPTION_PATTERN = (
-    "(?s)"
+    "(?si)"
     + _div_with("value", "Description_0")
-    + rf"(?:(?:[^<]*{_OPEN_DIV}){{4}}"
-    + rf"[^<]*<({_TAG_NAME})[^>]*>(.*?)</\1\s*>"
-    + rf"(?:[^<]*<({_TAG_NAME})[^>]*>(.*?)</\3\s*>)?)?"
+    + rf"(?:(?:{_GAP}{_OPEN_DIV}){{4}}"
+    + rf"{_GAP}<({_PARENT_NAME}){_ATTRIBUTES}(.*?)</\1\s*>"
+    + rf"(?:{_GAP}<({_PARENT_NAME}){_ATTRIBUTES}(.*?)</\3\s*>)?)?"
 )
 
-# Named character references decoded in page text, besides numeric ones.
-NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+# The standard's named character references, as name=code points in hexadecimal UTF-32.
+NAMED_REFERENCES = "|".join(
+    f"{name[:-1]}={text.encode('utf-32-be').hex()}" for name, text in sorted(html5.items()) if name.endswith(";")
+)
 
 
 def raw(text: str) -> str:
@@ -53,11 +67,6 @@ def raw(text: str) -> str:
     return f"r'{text}'"
 
 
-def _char(value: str) -> str:
-    """A one-character SQL string by code point, so no quoting is needed."""
-    return f"decode(unhex('{ord(value):08X}'), 'UTF-32')"
-
-
 def _code_point_sql(code: str) -> str:
     """SQL for the character of a code point; U+FFFD when the code point is invalid."""
     valid = f"({code} > 0 AND {code} <= 1114111 AND NOT ({code} >= 55296 AND {code} <= 57343))"
@@ -65,16 +74,19 @@ def _code_point_sql(code: str) -> str:
 
 
 def decode_references_sql(text: str) -> str:
-    """SQL decoding numeric (``&#39;``, ``&#x27;``) and common named references in ``text``."""
-    dec = f"regexp_extract(p, {raw('^#([0-9]{1,7});')}, 1)"
-    hexa = f"regexp_extract(p, {raw('^#[xX]([0-9a-fA-F]{1,6});')}, 1)"
-    name = f"regexp_extract(p, {raw('^([a-z]+);')}, 1)"
+    """SQL decoding numeric (``&#39;``, ``&#x27;``) and the standard's named references in ``text``."""
+    dec = f"regexp_extract(p, {raw('^#0*([0-9]+);')}, 1)"
+    hexa = f"regexp_extract(p, {raw('^#[xX]0*([0-9a-fA-F]+);')}, 1)"
+    name = f"regexp_extract(p, {raw('^([A-Za-z][A-Za-z0-9]*);')}, 1)"
+    known = f"try_element_at(str_to_map('{NAMED_REFERENCES}', '[|]', '='), {name})"
     tail = "substring(p, instr(p, ';') + 1)"
+    code = f"coalesce(try_cast({dec} AS INT), 0)"
+    wide = f"CASE WHEN length({hexa}) > 6 THEN 0 ELSE CAST(conv({hexa}, 16, 10) AS INT) END"
     branches = [
-        f"WHEN {dec} != '' THEN concat({_code_point_sql(f'CAST({dec} AS INT)')}, {tail})",
-        f"WHEN {hexa} != '' THEN concat({_code_point_sql(f'CAST(conv({hexa}, 16, 10) AS INT)')}, {tail})",
+        f"WHEN {dec} != '' THEN concat({_code_point_sql(code)}, {tail})",
+        f"WHEN {hexa} != '' THEN concat({_code_point_sql(f'({wide})')}, {tail})",
+        f"WHEN {name} != '' THEN coalesce(concat(decode(unhex({known}), 'UTF-32'), {tail}), concat('&', p))",
     ]
-    branches += [f"WHEN {name} = '{ref}' THEN concat({_char(ch)}, {tail})" for ref, ch in NAMED_REFERENCES.items()]
     piece = f"CASE {' '.join(branches)} ELSE concat('&', p) END"
     parts = f"split({text}, '&', -1)"
     decoded = f"concat({parts}[0], array_join(transform(slice({parts}, 2, greatest(size({parts}) - 1, 0)), p -> {piece}), ''))"
@@ -87,7 +99,7 @@ def strip_sql(text: str) -> str:
 
 def element_text_sql(inner_html: str) -> str:
     """SQL for an element's text from its inner HTML: tags dropped, references decoded, stripped."""
-    return strip_sql(decode_references_sql(f"regexp_replace({inner_html}, {raw('(?s)<[^>]*>')}, '')"))
+    return strip_sql(decode_references_sql(f"regexp_replace({inner_html}, {raw('(?s)<!--.*?-->|<[^>]*>')}, '')"))
 
 
 def price_text_sql(html: str) -> str:

@@ -36,6 +36,13 @@ EDGE_PAGES = [
     ("article-text", page("5", "Name", " арт. 8 "), ("bad_code", None, None, None)),
     ("code-overflow", page("5", "Name", "99999999999999999999"), ("bad_code", None, None, None)),
     ("apostrophe", page("5", "L'Or", "0"), (None, 0, "L`Or", 5)),
+    ("void-element", page("5", "Name", "8").replace("<div>5 ", "<meta content=x> 5"), ("bad_price", None, None, None)),
+    ("comment-before-price", page("5", "Name", "8").replace("<div>5", "<!-- <b>7</b> --><div>5"), (None, 8, "Name", 5)),
+    ("upper-case", page("5", "Name", "8").replace("div", "DIV"), (None, 8, "Name", 5)),
+    ("sign-in-attribute", page("5", "Name", "8").replace("<div>5", "<div title='a > b'>5"), (None, 8, "Name", 5)),
+    ("value-in-other-attribute", "<div title='itemprop=\"offers\"'><b>9</b></div>" + page("5", "Name", "8"), (None, 8, "Name", 5)),
+    ("named-references", page("5", "&laquo;Caf&eacute;&raquo; &mdash; &NotEqualTilde; &unknown;", "8"), (None, 8, "«Café» — ≂̸ &unknown;", 5)),
+    ("long-references", page("5", "&#000000000065;&#x0000000042;", "8"), (None, 8, "AB", 5)),
     ("not-found", "<html><body><h1>404</h1></body></html>", ("bad_price", None, None, None)),
     ("empty", "", ("no_page", None, None, None)),
     ("missing", None, ("no_page", None, None, None)),
@@ -76,7 +83,7 @@ def test_refresh_matches_bruteforce(spark, request, folder):
     assert Counter(tuple(r) for r in R.refresh_rejects(spark, root).collect()) == rejects
 
 
-def test_repeated_fetch_keeps_missing_then_lowest_page(spark):
+def test_differing_copies_of_a_fetch(spark):
     link = "https://shop.example/1-a"
     rows = [(link, page("9", "B", "1"), T0), (link, page("5", "A", "1"), T0), (link, page("5", "A", "1"), T0)]
     got = R.PG.refresh_history(
@@ -88,6 +95,10 @@ def test_repeated_fetch_keeps_missing_then_lowest_page(spark):
         spark.createDataFrame([(link, 1, "A")], schemas.PRODUCTS), spark.createDataFrame(rows, schemas.PAGE_SNAPSHOTS)
     ).collect()
     assert [(r.reject_reason, r.fetched_at) for r in rejected] == [("no_page", T0)]
+    kept = R.PG.refresh_history(
+        spark.createDataFrame([(link, 1, "A")], schemas.PRODUCTS), spark.createDataFrame(rows, schemas.PAGE_SNAPSHOTS)
+    ).collect()
+    assert [r.price for r in kept] == [5]  # the missing copy does not hide the good one
 
 
 def test_tracked_link_pages_keeps_links_without_pages(spark):

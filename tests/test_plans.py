@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pricewatch.plans import reports as R
 
 
@@ -16,13 +18,16 @@ def test_single_product_filter_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(vendor_code,17000000042\)", text)
 
 
-def test_newest_timestamps_are_limited_before_the_shuffle(spark, sf001):
-    text = R.latest_steps(spark, sf001)._jdf.queryExecution().executedPlan().treeString()
-    lines = text.splitlines()
+@pytest.mark.parametrize("job", [R.latest_steps, R.latest_price_change, R.latest_observations])
+def test_newest_timestamps_are_limited_before_any_shuffle(spark, sf001, job):
+    lines = job(spark, sf001)._jdf.queryExecution().executedPlan().treeString().splitlines()
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
-    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(vendor_code" in line and "," in line]
-    assert partial and exchange
-    assert min(partial) > min(exchange)
+    assert partial and not any("Exchange" in line for line in lines[max(partial):])
+
+
+def test_alerts_of_a_popular_product_are_made_in_groups(spark, sf001):
+    text = plan(R.price_drop_alerts(spark, sf001))
+    assert re.search(r"Join \[vendor_code#\d+L?, group#\d+\]", text)
 
 
 def test_extraction_runs_without_python(spark, sf001):

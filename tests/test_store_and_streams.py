@@ -194,3 +194,54 @@ def test_incremental_cycle_matches_full_cycle(spark, scratch):
             assert rows(state) == rows(HI.latest_steps(history))
     assert sent[True] == sent[False]
     assert sum(sent[True].values()) == 4
+
+
+def test_empty_retry_clears_its_run(spark, scratch):
+    tables(spark, scratch)
+    new = spark.createDataFrame([(1, 900, "2024-07-30 04:00:00")], schemas.PRICE_HISTORY)
+    ST.write_run(new, scratch, "price_history", "2024-07-30T01:00")
+    ST.write_run(new.limit(0), scratch, "price_history", "2024-07-30T01:00")
+    assert rows(ST.read_stored(spark, scratch, "price_history")) == Counter(HISTORY)
+
+
+def test_retry_after_compaction_adds_nothing(spark, scratch):
+    pages = tables(spark, scratch)
+    CY.run_refresh_cycle(spark, scratch, pages, "2024-07-30T01:00")
+    before = rows(ST.read_runs(spark, scratch, "price_history"))
+    for _ in range(2):
+        ST.compact_table(spark, scratch, "price_history")
+        assert rows(ST.read_runs(spark, scratch, "price_history")) == before
+        CY.run_refresh_cycle(spark, scratch, pages, "2024-07-30T01:00")
+        assert rows(ST.read_runs(spark, scratch, "price_history")) == before
+
+
+def test_page_seen_by_two_runs_counts_once(spark, scratch):
+    pages = tables(spark, scratch)
+    CY.run_refresh_cycle(spark, scratch, pages, "run-1")
+    history, sent = (rows(ST.read_stored(spark, scratch, n)) for n in ("price_history", "outbox"))
+    CY.run_refresh_cycle(spark, scratch, pages, "run-2")
+    assert rows(ST.read_stored(spark, scratch, "price_history")) == history
+    assert rows(ST.read_stored(spark, scratch, "outbox")) == sent
+
+
+def test_new_checkpoint_keeps_stored_history(spark, scratch):
+    tables(spark, scratch)
+    products = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS)
+    for i, price in enumerate(("900", "800")):
+        landed = spark.createDataFrame([(LINK_A, page(price, "Alpha", 1), at(i + 1))], schemas.PAGE_SNAPSHOTS)
+        landed.write.parquet(f"{scratch}/in{i}")
+        SI.start_ingest(spark, f"{scratch}/in{i}", products, scratch, f"{scratch}/ckpt{i}").awaitTermination()
+    assert {r.price for r in ST.read_stored(spark, scratch, "observations").collect()} == {900, 800}
+
+
+def test_mixed_incremental_and_full_runs_send_what_full_runs_send(spark, scratch):
+    prices = ("800", "700", "700")
+    sent = []
+    for kinds in ((False,) * 3, (True, False, True)):
+        root = f"{scratch}/{kinds[0]}"
+        tables(spark, root)
+        for i, (price, incremental) in enumerate(zip(prices, kinds)):
+            landed = spark.createDataFrame([(LINK_A, page(price, "Alpha", 1), at(6 * i + 1))], schemas.PAGE_SNAPSHOTS)
+            CY.run_refresh_cycle(spark, root, landed, f"2024-07-30T{6 * i + 1:02}:00", incremental=incremental)
+        sent.append(rows(ST.read_runs(spark, root, "outbox")))
+    assert sent[0] == sent[1] and sum(sent[0].values()) == 2
