@@ -16,6 +16,7 @@ from pricewatch.operators import alerts as AL
 from pricewatch.operators import catalogue as CAT
 from pricewatch.operators import charts as CH
 from pricewatch.operators import history as HI
+from pricewatch.operators import insights as IN
 from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.sources.tables import read_table
@@ -67,6 +68,18 @@ def product_history(spark: SparkSession, root: str, vendor_code: int = DEFAULT_P
     return HI.product_history(_t(spark, root, "price_history"), vendor_code)
 
 
+def price_periods(spark: SparkSession, root: str) -> DataFrame:
+    return IN.price_periods(_t(spark, root, "price_history"))
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    return IN.price_index(_t(spark, root, "price_history"))
+
+
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return IN.crawl_coverage(_t(spark, root, "price_history"))
+
+
 # --- alerts ------------------------------------------------------------------
 
 
@@ -98,6 +111,10 @@ def crawl_replay_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.crawl_replay_alerts(*_alert_inputs(spark, root))
 
 
+def watchlist_report(spark: SparkSession, root: str) -> DataFrame:
+    return IN.watchlist_report(_t(spark, root, "subscriptions"), _t(spark, root, "products"), _t(spark, root, "price_history"))
+
+
 # --- catalogue -----------------------------------------------------------------
 
 
@@ -128,6 +145,10 @@ def tracked_link_pages(spark: SparkSession, root: str) -> DataFrame:
     return PG.tracked_link_pages(_t(spark, root, "products"), _t(spark, root, "page_snapshots"))
 
 
+def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
+    return IN.crawl_plan(_t(spark, root, "products"), _t(spark, root, "page_snapshots"))
+
+
 def refresh_history(spark: SparkSession, root: str) -> DataFrame:
     return PG.refresh_history(_t(spark, root, "products"), _t(spark, root, "page_snapshots"))
 
