@@ -162,11 +162,15 @@ def _marked(now: dict, whole: np.ndarray, part: np.ndarray, edge: np.ndarray, wh
 def repeated(entries: DataFrame) -> DataFrame:
     """The ``entries`` with a neighbour in sorted order that is equal (``whole``) or partly so (``part``).
 
-    Each range reports its first and last entry, and these few are compared once more in order.
+    The entries are written first, since sampling the splitters reads them once more. Each
+    range reports its first and last entry, and these few are compared once more in order.
     """
     spark = entries.sparkSession
-    kind = ", ".join(f"`{c}` long" for c in ENTRY) + ", whole boolean, part boolean, edge boolean"
-    folder = fresh_dir(spark, "suffixes")
+    columns = ", ".join(f"`{c}` long" for c in ENTRY)
+    kind = f"{columns}, whole boolean, part boolean, edge boolean"
+    made, folder = fresh_dir(spark, "entries"), fresh_dir(spark, "suffixes")
+    entries.write.parquet(made)
+    entries = spark.read.schema(columns).parquet(made)
     entries.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(_compare, kind).write.parquet(folder)
     marked = spark.read.schema(kind).parquet(folder)
     order = Window.partitionBy(F.lit(0)).orderBy(*ORDER)
