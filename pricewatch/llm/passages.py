@@ -46,6 +46,7 @@ MOST_SENT = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15
 ENTRY = ["row", "at", "n", "shared", "all"]
+COLUMNS = ", ".join(f"`{c}` long" for c in ENTRY)
 ORDER = ["shared", "all", "row", "at"]
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -162,15 +163,11 @@ def _marked(now: dict, whole: np.ndarray, part: np.ndarray, edge: np.ndarray, wh
 def repeated(entries: DataFrame) -> DataFrame:
     """The ``entries`` with a neighbour in sorted order that is equal (``whole``) or partly so (``part``).
 
-    The entries are written first, since sampling the splitters reads them once more. Each
-    range reports its first and last entry, and these few are compared once more in order.
+    Each range reports its first and last entry, and these few are compared once more in order.
     """
     spark = entries.sparkSession
-    columns = ", ".join(f"`{c}` long" for c in ENTRY)
-    kind = f"{columns}, whole boolean, part boolean, edge boolean"
-    made, folder = fresh_dir(spark, "entries"), fresh_dir(spark, "suffixes")
-    entries.write.parquet(made)
-    entries = spark.read.schema(columns).parquet(made)
+    kind = f"{COLUMNS}, whole boolean, part boolean, edge boolean"
+    folder = fresh_dir(spark, "suffixes")
     entries.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(_compare, kind).write.parquet(folder)
     marked = spark.read.schema(kind).parquet(folder)
     order = Window.partitionBy(F.lit(0)).orderBy(*ORDER)
@@ -184,14 +181,19 @@ def repeated(entries: DataFrame) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``(row, at, n)``: runs of ``n`` windows of ``texts(row, text)`` that all start elsewhere too."""
-    found = repeated(texts.mapInArrow(_runs, ", ".join(f"`{c}` long" for c in ENTRY)))
+    """``(row, at, n)``: runs of ``n`` windows of ``texts(row, text)`` that all start elsewhere too.
+
+    The runs of all texts are written first, since sampling the splitters reads them once more.
+    """
+    folder = fresh_dir(texts.sparkSession, "runs")
+    texts.mapInArrow(_runs, COLUMNS).write.parquet(folder)
+    found = repeated(texts.sparkSession.read.schema(COLUMNS).parquet(folder))
     unsure = found.where("part")
     places = unsure.groupBy("row").agg(*(F.collect_list(F.struct("at", "n")).getField(c).alias(c) for c in ("at", "n")))
     if unsure.limit(MOST_SENT + 1).count() <= MOST_SENT:
         places = F.broadcast(places)
     windows = texts.join(places, "row").select("row", "text", "at", "n")
-    single = repeated(windows.mapInArrow(_windows, ", ".join(f"`{c}` long" for c in ENTRY)))
+    single = repeated(windows.mapInArrow(_windows, COLUMNS))
     return found.where("whole").select("row", "at", "n").unionByName(single.where("whole").select("row", "at", "n"))
 
 
