@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 500
+CUT = "spark.sql.leafNodeDefaultParallelism"
 
 
 def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -29,13 +30,26 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
-def checked_broadcast(small: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``most_rows`` rows, else unmarked.
+def row_ids(spark: SparkSession) -> Column:
+    """A number for each row, the same each time that stored rows are read.
 
-    For tables of a few short columns that come from a checkpoint or a small scan, so that
-    counting them is cheap. Beyond the bound the join shuffles instead; results are equal.
+    It follows from how Spark cuts files into tasks, and that from the number of cores at
+    the moment. The cut is therefore fixed for the session, or an executor lost between
+    two scans would give the rows other numbers.
     """
-    return F.broadcast(small) if small.limit(most_rows + 1).count() <= most_rows else small
+    if not spark.conf.get(CUT, None):
+        spark.conf.set(CUT, str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
+def checked_broadcast(small: DataFrame, most_bytes: int = 100_000_000) -> DataFrame:
+    """``small`` marked for broadcast if its rows, as JSON text, take at most ``most_bytes``.
+
+    For tables that come from a checkpoint or a small scan, so that measuring them is
+    cheap. Beyond the bound the join is left to the planner; results are equal.
+    """
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0]
+    return F.broadcast(small) if (size or 0) <= most_bytes else small
 
 
 def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import checked_broadcast, table
+from pricewatch.llm.common import checked_broadcast, nested, table
 from pricewatch.session import shared_dir
 
 WINDOW = 13
@@ -121,9 +121,14 @@ def judge(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id has no contaminated text, unchanged. Rows without an id stay."""
-    bad = judge(docs, benchmark).where("contaminated").select("doc_id").distinct().checkpoint()
-    return docs.join(checked_broadcast(bad), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text is not contaminated, unchanged.
+
+    Texts are told apart by a 64-bit hash, so ids may be missing or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    bad = judge(texts, benchmark).where("contaminated").select(F.col("doc_id").alias("hash")).distinct().checkpoint()
+    hashed = nested(docs).withColumn("hash", F.xxhash64("doc.text"))
+    return hashed.join(checked_broadcast(bad), "hash", "left_anti").select("doc.*")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import per_text, small_batches, table
+from pricewatch.llm.common import per_text, row_ids, small_batches, table
 from pricewatch.session import shared_dir
 
 RAW = ("script", "style", "textarea", "noscript", "template", "iframe", "svg")
@@ -185,7 +185,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         digest = lambda kept, text: (-1 if kept else 1) * (1 + (xxhash.xxh64_intdigest(text) >> 2))
         return [[digest(*b) for b in blocks(t)] for t in texts]
 
-    rows = pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("_row"))
+    rows = pages.select("page_id", "url", "html", row_ids(spark).alias("_row"))
     address = F.coalesce(F.col("url"), F.lit(""))
     host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)

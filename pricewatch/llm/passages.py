@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import arrays, small_batches, table
+from pricewatch.llm.common import arrays, row_ids, small_batches, table
 from pricewatch.session import fresh_dir
 
 LENGTH = 200
@@ -221,7 +221,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``text`` is what stays; a character cut in two at the border of a passage is dropped.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    texts = docs.select("doc_id", row_ids(docs.sparkSession).alias("row"), "text")
     spans = repeated_spans(texts.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
     names = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]

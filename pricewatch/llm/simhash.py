@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import arrays, nested, per_text, small_batches, table
+from pricewatch.llm.common import arrays, nested, per_text, row_ids, small_batches, table
 from pricewatch.llm.components import components
 from pricewatch.session import shared_dir
 
@@ -120,7 +120,7 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> Dat
     small_batches(spark)
     shared_dir(spark)
     prints = per_text(lambda texts: [np.uint64(fingerprint(t, shingle)).astype("int64") for t in texts], "bigint", "text")
-    prints = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), prints.alias("f")).checkpoint()
+    prints = docs.select("doc_id", row_ids(spark).alias("row"), prints.alias("f")).checkpoint()
     nodes = prints.groupBy("f").agg(F.min("doc_id").alias("least"))
     roots = components(near_links(nodes, radius))
     nodes = nodes.join(roots, F.col("f") == F.col("node"), "left").withColumn("root", F.coalesce("root", "f"))
@@ -133,7 +133,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RAD
     """The row of ``docs`` with the smallest id of each group of near-duplicates, unchanged."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = groups(docs, shingle, radius).groupBy("root").agg(F.min(order).getField("row").alias("row"))
-    numbered = nested(docs).withColumn("row", F.monotonically_increasing_id())
+    numbered = nested(docs).withColumn("row", row_ids(docs.sparkSession))
     return numbered.join(first, "row", "left_semi").select("doc.*")
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import table
+from pricewatch.llm.common import row_ids, table
 from pricewatch.session import fresh_dir
 
 #: An archive is read whole by one task, so it holds this many records at most.
@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     compared; the pages go from the table into the archives.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.monotonically_increasing_id().alias("_row"))
+    rows = pages.select("page_id", "url", payload.alias("payload"), row_ids(pages.sparkSession).alias("_row"))
     name = F.concat_ws(":", F.lit("<urn:capture"), F.col("page_id"), F.concat(F.col("_row").cast("string"), F.lit(">")))
     slim = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", "_row", base32_sha1(F.col("payload")).alias("digest"))
     first = slim.groupBy("digest").agg(F.min(F.struct("page_id", "_row")).alias("first"))

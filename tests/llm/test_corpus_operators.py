@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricewatch.llm import contamination, html, mixing, passages, simhash, warc
+from pricewatch.llm.common import checked_broadcast, row_ids
 from pricewatch.llm.components import components
 from tests.llm.conftest import prose
 
@@ -136,6 +137,31 @@ def test_contamination(spark, corpus, nothing):
     assert contamination.without_contaminated(nothing, benchmark).count() == 0
 
 
+def test_contaminated_texts_go_whatever_their_ids(spark):
+    item = prose(500, 30)
+    rows = [(1, item), (1, prose(501, 30)), (None, item), (None, prose(502, 30)), (2, None)]
+    docs, benchmark = (spark.createDataFrame(r, f"{c} long, text string") for r, c in ((rows, "doc_id"), ([(1, item)], "item_id")))
+    kept = contamination.without_contaminated(docs, benchmark).collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if r[1] != item)
+
+
+def test_files_are_cut_alike_on_every_scan(spark):
+    row_ids(spark)
+    fixed = spark.conf.get("spark.sql.leafNodeDefaultParallelism")
+    assert int(fixed) == spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    row_ids(spark)
+    assert spark.conf.get("spark.sql.leafNodeDefaultParallelism") == "3"
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", fixed)
+
+
+def test_only_tables_of_a_checked_size_are_broadcast(spark):
+    rows = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
+    sent = lambda df: "Hint" in df._jdf.queryExecution().logical().toString()
+    assert sent(checked_broadcast(rows)) and not sent(checked_broadcast(rows, most_bytes=50_000))
+    assert checked_broadcast(rows.limit(0)).count() == 0
+
+
 def plain_targets(sizes):
     left, total, target = dict(enumerate(sizes)), float(sum(sizes)), [0.0] * len(sizes)
     weight = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
