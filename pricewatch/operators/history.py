@@ -149,6 +149,13 @@ def _unpack_price(packed: Column) -> Column:
     return (F.pmod(packed, _wide(2**64)) + _wide(-(2**63))).cast("bigint")
 
 
+def daily_prices(history: DataFrame) -> DataFrame:
+    """``(vendor_code, day, price)``: the highest price above 0 at the latest such time of each day."""
+    last = F.max(_pack_time_price(F.col("datetime"), F.col("price")))
+    daily = history.where("price > 0").groupBy(KEY, day_of(F.col("datetime")).alias("day")).agg(last.alias("last"))
+    return daily.select(KEY, "day", _unpack_price(F.col("last")).alias("price"))
+
+
 def previous_distinct_price(counts: DataFrame) -> DataFrame:
     """Attach ``prev_distinct``: the price of the distinct row just before, per product.
 

@@ -105,9 +105,7 @@ def price_index(history: DataFrame) -> DataFrame:
     The product-days of one product are at most one row a day, and the chain of
     the index runs over one row per day.
     """
-    last = F.max(HI._pack_time_price(F.col("datetime"), F.col("price")))
-    daily = history.where("price > 0").groupBy(KEY, HI.day_of(F.col("datetime")).alias("day")).agg(last.alias("last"))
-    daily = daily.select(KEY, "day", HI._unpack_price(F.col("last")).alias("price"))
+    daily = HI.daily_prices(history)
     by_day = Window.partitionBy(KEY).orderBy("day")
     daily = daily.withColumn("before", F.lag("price").over(by_day)).withColumn("before_day", F.lag("day").over(by_day))
     days = daily.select("day").distinct().withColumn("previous", F.lag("day").over(Window.orderBy("day")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import catalogue as CAT
 from pricewatch.operators import charts as CH
+from pricewatch.operators import forecast as FC
 from pricewatch.operators import history as HI
 from pricewatch.operators import insights as IN
 from pricewatch.operators import pages as PG
@@ -76,6 +77,10 @@ def price_index(spark: SparkSession, root: str) -> DataFrame:
     return IN.price_index(_t(spark, root, "price_history"))
 
 
+def drop_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.drop_forecast(_t(spark, root, "price_history"))
+
+
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     return IN.crawl_coverage(_t(spark, root, "price_history"))
 
