@@ -150,6 +150,7 @@ def resolve_requests(
         F.when(good_page, F.col("found.goods_name")).alias("goods_name"),
         "discount_percent",
         good_page.alias("good_page"),
+        "found.fetched_at",
     )
 
 

@@ -16,6 +16,7 @@ from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
+from pricewatch.operators import requests as RQ
 from pricewatch.plans import store as ST
 from pricewatch.session import shared_dir
 from pricewatch.sources.tables import read_table
@@ -144,6 +145,27 @@ def previous_state(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return merge_latest(state.select(*schemas.LATEST_STATE.fieldNames()), since)
 
 
+def alerts_from_state(
+    spark: SparkSession, root: str, products: DataFrame, observations: DataFrame, run_id: str
+) -> DataFrame:
+    """Alerts about fresh drops from the stored latest steps, merged with this run's ``observations`` and stored."""
+    ST.write_run(merge_latest(previous_state(spark, root, run_id), observations), root, "latest_state", run_id)
+    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
+    carried = observations.select("vendor_code", "datetime").distinct()
+    fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
+    return AL.alerts_for_matches(AL.drop_matches(fresh, ST.read_stored(spark, root, "subscriptions")), products)
+
+
+def store_watches(spark: SparkSession, root: str, resolved: DataFrame, run_id: str) -> None:
+    """Append the products and subscriptions of resolved requests that no other run has stored."""
+    products = ST.read_stored(spark, root, "products", exclude_run=run_id)
+    subscriptions = ST.read_stored(spark, root, "subscriptions", exclude_run=run_id)
+    ST.write_run(RQ.new_products(RQ.product_candidates(resolved), products), root, "products", run_id)
+    ST.write_run(
+        RQ.new_subscriptions(RQ.subscription_candidates(resolved), subscriptions), root, "subscriptions", run_id
+    )
+
+
 def run_refresh_cycle(
     spark: SparkSession,
     root: str,
@@ -165,15 +187,11 @@ def run_refresh_cycle(
     """
     shared_dir(spark)
     products = ST.read_stored(spark, root, "products")
-    subscriptions = ST.read_stored(spark, root, "subscriptions")
     observations = ingest_pages(spark, root, products, pages, run_id)
     if incremental and rule == DROP:
-        ST.write_run(merge_latest(previous_state(spark, root, run_id), observations), root, "latest_state", run_id)
-        state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
-        carried = observations.select("vendor_code", "datetime").distinct()
-        fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
-        alerts = AL.alerts_for_matches(AL.drop_matches(fresh, subscriptions), products)
+        alerts = alerts_from_state(spark, root, products, observations, run_id)
     else:
+        subscriptions = ST.read_stored(spark, root, "subscriptions")
         history = ST.read_stored(spark, root, "price_history", exclude_run=run_id)
         alerts = cycle_alerts(history, subscriptions, products, observations, rule)
     publish_digests(spark, root, alerts, run_id, header)

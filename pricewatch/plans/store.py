@@ -7,6 +7,7 @@ Layout under one root folder::
     <root>/subscriptions/run_id=<run>/...
     <root>/observations/run_id=<run>/...   extracted pages behind the history rows
     <root>/rejects/run_id=<run>/...        pages a run could not use, with reasons
+    <root>/alerts/run_id=<run>/...         who hears of what in a run that caught up
     <root>/outbox/run_id=<run>/...         messages a run produced
 
 Every run overwrites its own ``run_id`` folder, so a retried run replaces exactly its
@@ -38,6 +39,7 @@ TABLE_SCHEMAS = {
     **schemas.STORED,
     "observations": schemas.OBSERVATION,
     "rejects": schemas.REJECT,
+    "alerts": schemas.ALERT,
     "outbox": T.StructType([f for f in schemas.OUTBOX.fields if f.name != RUN]),
     "request_outcomes": schemas.REQUEST_OUTCOME,
     "chart_answers": schemas.CHART_ANSWER,
@@ -52,6 +54,7 @@ SORT_KEYS = {
     "products": ["vendor_code", "link"],
     "subscriptions": ["vendor_code", "user_id"],
     "rejects": ["link", "fetched_at"],
+    "alerts": ["user_id"],
     "outbox": ["chat_id"],
     "request_outcomes": ["request_id"],
     "chart_answers": ["request_id"],
@@ -64,6 +67,10 @@ def path_of(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _run_folder(root: str, name: str, run_id: str) -> str:
+    return f"{path_of(root, name)}/{RUN}={quote(run_id, safe='')}"
+
+
 def _with_runs(schema: T.StructType, *more: str) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(c, T.StringType(), True) for c in (*more, RUN)])
 
@@ -95,8 +102,12 @@ def write_run(df: DataFrame, root: str, name: str, run_id: str) -> None:
     """Write ``df`` as run ``run_id`` of table ``name``, replacing that run's earlier rows."""
     schema = TABLE_SCHEMAS[name]
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    folder = f"{path_of(root, name)}/{RUN}={quote(run_id, safe='')}"
-    rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("overwrite").parquet(folder)
+    rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("overwrite").parquet(_run_folder(root, name, run_id))
+
+
+def is_written(spark: SparkSession, root: str, name: str, run_id: str) -> bool:
+    """Whether run ``run_id`` of table ``name`` was written to the end, be it without rows."""
+    return exists(spark, f"{_run_folder(root, name, run_id)}/_SUCCESS")
 
 
 def create_tables(

@@ -95,6 +95,14 @@ REJECT = T.StructType(
     ]
 )
 
+ALERT = T.StructType(
+    [
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("goods_name", T.StringType(), True),
+        T.StructField("link", T.StringType(), True),
+    ]
+)
+
 OUTBOX = T.StructType(
     [
         T.StructField("run_id", T.StringType(), True),
