@@ -39,7 +39,8 @@ def catch_up(
     A crawl knows the watches of requests whose page was fetched before it started. Its
     run id is its start. It stores new products and subscriptions, observations, rejects,
     alerts and, last of all, messages. A crawl whose messages are written is done and is
-    passed over, so a stopped job resumes where it was and a second one adds nothing.
+    passed over, so a stopped job resumes where it was and a second one adds nothing. Pages
+    that land later for such a crawl are not taken up.
     """
     shared_dir(spark)
     resolved = RQ.resolve_requests(requests, pages, domain).checkpoint()
