@@ -2,11 +2,11 @@
 
 Five small transducers read a clause word by word: insults (word stems with
 weights learned from labelled documents), threats, targets, negation and reported
-speech. They run composed, as one automaton whose state remembers which of the
-last three were seen, and every matched insult or threat is emitted with the
-reading its clause gives it. A logistic model over the totals of these readings
-turns them into a score, so a denied or quoted insult can weigh less than one
-thrown at somebody, as far as the labels say so.
+speech. They run composed, as one automaton whose state remembers which of the last
+four were seen. Every matched insult is emitted with the reading its clause gives
+it, and so is a threat at somebody that is neither denied nor quoted. A logistic
+model over the totals of these readings turns them into a score, so a denied or
+quoted insult can weigh less than one thrown at somebody, as far as the labels say so.
 
 Null and empty texts match nothing and get the score of an unmatched text.
 Repeated rows are scored one by one. Without labels of both kinds every score
@@ -44,7 +44,8 @@ MARKS = {
     for w in words.split()
 }
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
-FEATURES = 9
+FEATURES = 10
+THREATENING = frozenset(THREATS.split())
 
 
 def stems(word: str) -> list[str]:
@@ -74,7 +75,8 @@ class Grammar:
         tokens = TOKEN.findall((text or "").lower())
         known, weight = self.cache.get, self.weight
         found = [w if (w := known(t)) is not None else weight(t) for t in tokens]
-        hits = np.flatnonzero(found)
+        threats = THREATENING.intersection(tokens)
+        hits = [i for i, t in enumerate(tokens) if found[i] or t in threats] if threats else np.flatnonzero(found)
         if not len(hits):
             return out
         best: list[float] = []
@@ -97,6 +99,10 @@ class Grammar:
                 if state & flag:
                     out[at] += sum(insult)
             out[0] += sum(insult)
+            out[9] += state & (THREAT | TARGET | NEGATED | REPORTED) == THREAT | TARGET
+        out[9] = np.log1p(out[9])
+        if not best:
+            return out
         best.sort(reverse=True)
         out[:5] = np.log1p(out[:5])
         out[5], out[6] = best[0], best[1] if len(best) > 1 else 0.0
@@ -119,8 +125,8 @@ def _stem_counts(batches):
             found = {s for w in set(TOKEN.findall((text or "").lower())) if w.isalpha() for s in stems(w)}
             counts[y > 0].update(found)
     for y, each in enumerate(counts):
-        yield pd.DataFrame({"stem": list(each), "toxic": np.int64(y) * np.array(list(each.values()), "int64"),
-                            "clean": np.int64(1 - y) * np.array(list(each.values()), "int64")})
+        rows = [(stem, y * n, (1 - y) * n) for stem, n in each.items()]
+        yield pd.DataFrame(rows, columns=["stem", "toxic", "clean"])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 60) -> np.ndarray:

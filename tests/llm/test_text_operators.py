@@ -61,6 +61,15 @@ def test_toxicity_learns_stems_and_is_right_on_texts_it_never_saw(spark):
     assert toxicity.without_toxic(docs, marks).count() == marks.where("toxic = 0").count()
 
 
+def test_toxicity_learns_from_tasks_with_texts_of_one_kind(spark):
+    # Made-up words; each task holds clean texts only, toxic ones only or none.
+    rows = [(i, "you are a grub now" if i < 40 else "mild words for you") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    docs = docs.unionByName(docs.where("doc_id < 0"))
+    marks = docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic"))
+    assert "grub$" in toxicity.learn(docs, marks).weights
+
+
 def test_a_clause_is_read_as_a_whole():
     grammar = toxicity.Grammar({"grub$": 4.0})
     plain, aimed, denied, quoted = (grammar.read(t) for t in ("a grub", "you grub", "never a grub", "Bo wrote: x. she said grub"))
@@ -68,6 +77,14 @@ def test_a_clause_is_read_as_a_whole():
     assert grammar.read(None).sum() == grammar.read("").sum() == 0
 
 
+def test_toxicity_reads_threats_without_insults():
+    # Made-up sentences for the test.
+    read = lambda text: toxicity.Grammar({"grub$": 4.0}).read(text)
+    assert read("I will hurt you. Nice day.")[-1] > 0
+    for harmless in ("I will never hurt you.", "He said: quote, they hurt you said he", "Burn the logs. You rest.", ""):
+        assert not read(harmless)[-1]
+
+
 def test_toxicity_of_odd_texts(corpus, nothing, labels):
     kept = toxicity.without_toxic(corpus, labels)
     assert kept.schema == corpus.schema and kept.count() <= corpus.count()
