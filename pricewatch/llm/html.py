@@ -50,12 +50,54 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidde
 SPACE = re.compile(r"\s+")
 
 
-def _is_aside(name: str, attributes: str) -> bool:
+def _kind(name: str, attributes: str) -> str:
+    """What an element means for its text: an article, an aside, a form or class that may also wrap the page, or nothing."""
+    if name in KEPT:
+        return "article"
     if name in DROPPED:
-        return True
-    if not attributes or name in KEPT or name in ("html", "body"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(ASIDE.search("".join(m)) for m in NAMED.findall(attributes))
+        return "form" if name == "form" else "aside"
+    if not attributes or name in ("html", "body"):
+        return ""
+    if HIDDEN.search(attributes):
+        return "aside"
+    return "class" if any(ASIDE.search("".join(m)) for m in NAMED.findall(attributes)) else ""
+
+
+def _staying(around: list[int], kinds: list[str], sizes: list[int], headings: list[int]) -> list[bool]:
+    """For each region of a page, given the region around it, whether its own text stays.
+
+    The article with the most text is the page's own and stays whatever is around it;
+    other articles, such as comments and teasers, go with the aside they are in. A form or
+    class is a wrapper, and drops nothing, if it holds that article or its heading. So is
+    a form with most of the page's text, and a class with most of it if nothing else stays.
+    """
+    wraps = [kind in ("form", "class") for kind in kinds]
+    own = max((i for i, kind in enumerate(kinds) if kind == "article"), key=sizes.__getitem__, default=0)
+    holds, titles = [False] * len(kinds), [False] * len(kinds)
+    at = own
+    while at:
+        holds[at], at = True, around[at]
+    outer = list(range(len(kinds)))
+    for i, wrap in enumerate(wraps):
+        outer[i] = outer[around[i]] if wrap else i
+    titled = own and own in headings
+    for at in headings:
+        if not own or outer[at] == own or at < own and not titled:
+            while wraps[at] and not titles[at]:
+                titles[at], at = True, around[at]
+    whole = sizes[:]
+    for i in range(len(kinds) - 1, 0, -1):
+        whole[around[i]] += whole[i]
+
+    def stay(most: tuple[str, ...]) -> list[bool]:
+        stays = [True]
+        for i in range(1, len(kinds)):
+            open_ = kinds[i] == "article" or wraps[i] and (holds[i] or titles[i] or kinds[i] in most and 2 * whole[i] > whole[0])
+            stays.append(i == own or bool(open_) and stays[around[i]])
+        return stays
+
+    stays = stay(("form",))
+    return stays if any(n for n, s in zip(sizes, stays) if s) else stay(("form", "class"))
 
 
 def blocks(page: str | None) -> list[tuple[bool, str]]:
@@ -64,22 +106,23 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
     Line breaks end a block. Inside an article, its own header belongs to the text.
     """
     page = page or ""
-    out: list[tuple[bool, str]] = []
+    out: list[tuple[int, bool, str]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, dropped, kept
-    dropped = kept = False
+    open_: list[tuple[str, int, bool]] = []  # name, region and kept around it
+    around, kinds, sizes, headings = [0], ["page"], [0], []
+    region, kept = 0, False
     at = 0
 
     def flush() -> None:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            out.append((kept, text))
+            out.append((region, kept, text))
+            sizes[region] += len(text)
 
     while at < len(page):
         tag = MARKUP.search(page, at)
-        if not dropped:
-            parts.append(page[at:tag.start() if tag else len(page)])
+        parts.append(page[at:tag.start() if tag else len(page)])
         if not tag:
             break
         at = tag.end()
@@ -91,21 +134,27 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
         if tag[1]:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == name:
-                    flush() if dropped != open_[depth][1] else None
-                    _, dropped, kept = open_[depth]
+                    flush() if region != open_[depth][1] else None
+                    _, region, kept = open_[depth]
                     del open_[depth:]
                     break
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
-            away = _is_aside(name, tag[3]) and not (name == "header" and kept)
-            if away and name in INLINE:
+            kind = "" if name == "header" and kept else _kind(name, tag[3])
+            open_.append((name, region, kept))
+            if kind:
                 flush()
-            open_.append((name, dropped, kept))
-            dropped, kept = dropped or away, kept or name in KEPT
+                around.append(region)
+                kinds.append(kind)
+                sizes.append(0)
+                region, kept = len(kinds) - 1, kept or kind == "article"
+            if name == "h1":
+                headings.append(region)
     flush()
-    return out
+    stays = _staying(around, kinds, sizes, headings)
+    return [(kept, text) for region, kept, text in out if stays[region]]
 
 
 def shared_lines(mine: list, other: list) -> set[int]:

@@ -205,6 +205,15 @@ def test_main_text(spark):
         {(1, "T & U\nOne two\nthree"): 1, (2, "Only here"): 1, (3, "And here"): 1, (4, ""): 1, (5, "alone"): 2})
 
 
+def test_wrappers_of_an_article_drop_nothing():
+    text = lambda page: [line for _, line in html.blocks(page)]
+    assert text('<div class="layout has-sidebar"><nav>m</nav><article><h1>T</h1>body</article><div class="sidebar">x</div></div>') == ["T", "body"]
+    assert text('<a>Skip</a><form id="aspnetForm"><nav>m</nav><div>the body of the page</div></form>') == ["Skip", "the body of the page"]
+    assert text('<div class="article-header"><h1>T</h1></div><div>body</div><form>find</form>') == ["T", "body"]
+    assert text('<main><h1>T</h1><div class="has-sidebar"><article>long body</article></div></main>') == ["T", "long body"]
+    assert text('<article>long body<div id="comments"><article>me too</article></div></article><aside><article>more</article></aside>') == ["long body"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rnd = np.random.default_rng(2)
     for _ in range(60):
