@@ -138,6 +138,8 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
                     _, region, kept = open_[depth]
                     del open_[depth:]
                     break
+        elif name == "svg" and tag[3].endswith("/"):
+            continue
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)

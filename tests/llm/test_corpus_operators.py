@@ -214,6 +214,11 @@ def test_wrappers_of_an_article_drop_nothing():
     assert text('<article>long body<div id="comments"><article>me too</article></div></article><aside><article>more</article></aside>') == ["long body"]
 
 
+def test_a_closed_drawing_hides_no_text():
+    page = '<p>a<svg class="icon"/>b</p><p>c<svg><text>x</text></svg></p>d'
+    assert [text for _, text in html.blocks(page)] == ["a", "b", "c", "d"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rnd = np.random.default_rng(2)
     for _ in range(60):
