@@ -16,6 +16,7 @@ copy keeps its blocks, as there is no difference to learn from.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import numpy as np
@@ -48,6 +49,8 @@ MARKUP = re.compile(
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 SPACE = re.compile(r"\s+")
+#: Two pages are aligned by a full table up to so many pairs of lines.
+TABLE_CELLS = 4_000_000
 
 
 def _kind(name: str, attributes: str) -> str:
@@ -159,6 +162,48 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
     return [(kept, text) for region, kept, text in out if stays[region]]
 
 
+def _lengths(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """For each start of ``a``, the longest common subsequence's length with every start of ``b``."""
+    row = np.zeros(len(b) + 1, "int32")
+    yield row
+    for x in a:
+        step = np.maximum(row[1:], np.where(b == x, row[:-1] + 1, 0))
+        row = np.r_[row[:1], np.maximum.accumulate(step)]
+        yield row
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places in ``a`` of a longest common subsequence with ``b``.
+
+    Long inputs are halved where the lengths from both ends add up to the most
+    (Hirschberg), so memory grows with their length and not with its square.
+    """
+    if not len(a) or not len(b):
+        return []
+    if len(a) == 1:
+        return [0] if (b == a[0]).any() else []
+    if len(a) * len(b) > TABLE_CELLS:
+        half = len(a) // 2
+        for ahead in _lengths(a[:half], b):
+            pass
+        for behind in _lengths(a[half:][::-1], b[::-1]):
+            pass
+        cut = int(np.argmax(ahead + behind[::-1]))
+        return _common(a[:half], b[:cut]) + [half + i for i in _common(a[half:], b[cut:])]
+    rows = list(_lengths(a, b))
+    found = []
+    i, j = len(a), len(b)
+    while i and j:
+        if rows[i][j] == rows[i][j - 1]:
+            j -= 1
+        elif rows[i][j] == rows[i - 1][j]:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append(i)
+    return found
+
+
 def shared_lines(mine: list, other: list) -> set[int]:
     """Places in ``mine`` of its longest common subsequence with ``other``."""
     head = 0
@@ -167,26 +212,11 @@ def shared_lines(mine: list, other: list) -> set[int]:
     tail = 0
     while tail < min(len(mine), len(other)) - head and mine[-1 - tail] == other[-1 - tail]:
         tail += 1
-    found = {*range(head), *range(len(mine) - tail, len(mine))}
     common = set(mine[head:len(mine) - tail]) & set(other[head:len(other) - tail])
     a = [i for i in range(head, len(mine) - tail) if mine[i] in common]
-    b = np.array([x for x in other[head:len(other) - tail] if x in common])
-    if not a:
-        return found
-    rows = [np.zeros(len(b) + 1, "int32")]
-    for i in a:
-        step = np.maximum(rows[-1][1:], np.where(b == mine[i], rows[-1][:-1] + 1, 0))
-        rows.append(np.r_[0, np.maximum.accumulate(step)])
-    i, j = len(a), len(b)
-    while i and j:
-        if rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        elif rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            found.add(a[i])
-    return found
+    b = [x for x in other[head:len(other) - tail] if x in common]
+    between = _common(np.array([mine[i] for i in a]), np.array(b))
+    return {*range(head), *range(len(mine) - tail, len(mine)), *(a[i] for i in between)}
 
 
 def neighbours(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -219,6 +220,20 @@ def test_a_closed_drawing_hides_no_text():
     assert [text for _, text in html.blocks(page)] == ["a", "b", "c", "d"]
 
 
+def test_long_tables_are_aligned_in_little_memory(monkeypatch):
+    rnd = np.random.default_rng(3)
+    a, b = (rnd.integers(0, 4, 4000).tolist() for _ in range(2))
+    tracemalloc.start()
+    found = html.shared_lines(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * len(a) * len(b) / 2
+    monkeypatch.setattr(html, "TABLE_CELLS", len(a) * len(b))
+    assert len(found) == len(html.shared_lines(a, b))
+    rest = iter(b)
+    assert all(a[i] in rest for i in sorted(found))
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rnd = np.random.default_rng(2)
     for _ in range(60):
