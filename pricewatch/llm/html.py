@@ -1,27 +1,29 @@
 """Main text of web pages by differencing pages with near addresses.
 
 Each page is parsed into text blocks. Within a host the pages are put in order of
-their path, and each page's blocks are aligned with those of the page before it by
-longest common subsequence: blocks that both have in the same order are the site's
-template and are deleted. Markup settles two cases that differencing cannot: a menu,
-header, footer, sidebar, notice, advert, form, script or comment section goes even if
-no other page repeats it, and the inside of an ``article`` or ``main`` element stays
-even if another page repeats it, since copies of an article share all their lines.
+their path, and each page's blocks are aligned by longest common subsequence with those
+of the nearest page before it that is not one of a run of near copies with it: blocks
+that both have in the same order are the site's template and are deleted. Markup settles
+two cases that differencing cannot: a menu, header, footer, sidebar, notice, advert, form,
+script or comment section goes even if no other page repeats it, unless it is a wrapper
+around the article, and the inside of an ``article`` or ``main`` element stays even if
+another page repeats it.
 
 A null or empty page gives an empty text. Pages without a readable address form one
-host of their own. Repeated rows count as pages; a page whose neighbour is an exact
-copy keeps its blocks, as there is no difference to learn from.
+host of their own.  A host that has nothing but
+near copies keeps its blocks, as there is no difference to learn from.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.common import per_text, row_ids, small_batches, table
@@ -51,6 +53,8 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidde
 SPACE = re.compile(r"\s+")
 #: Two pages are aligned by a full table up to so many pairs of lines.
 TABLE_CELLS = 4_000_000
+#: A line's number has its length, up to this, in the lowest bits.
+LONGEST = (1 << 16) - 1
 
 
 def _kind(name: str, attributes: str) -> str:
@@ -219,70 +223,154 @@ def shared_lines(mine: list, other: list) -> set[int]:
     return {*range(head), *range(len(mine) - tail, len(mine)), *(a[i] for i in between)}
 
 
-def neighbours(pages: DataFrame) -> DataFrame:
-    """Add ``near``: the ``lines`` of the page before in path order within the host, or after for the first.
+def near_copy(mine: np.ndarray, other: np.ndarray) -> bool:
+    """Whether the page with more text has over half of it in lines that the other has too."""
+    mine, other = sorted((np.abs(mine), np.abs(other)), key=lambda x: int((x & LONGEST).sum()))[::-1]
+    size = mine & LONGEST
+    return bool(2 * size[np.isin(mine, other)].sum() > size.sum())
 
-    The rows are ranged over tasks by host and path, so a large host is spread
-    out. Only the first row of each range looks beyond it, to the last row of the
-    range before, of which there are as many as tasks.
+
+def template_lines(mine: np.ndarray, other: np.ndarray | None) -> list[int]:
+    """The places of lines that a page shares with another that is no near copy, and that no article holds."""
+    if other is None or not (mine > 0).any() or near_copy(mine, other):
+        return []
+    return [i for i in sorted(shared_lines(np.abs(mine).tolist(), np.abs(other).tolist())) if mine[i] > 0]
+
+
+def references(pages: Iterable[tuple], before: dict, after: dict) -> Iterator[tuple]:
+    """``(host, key, lines, other)`` for ``pages(host, key, lines)`` in path order.
+
+    ``other`` is the page before the run of near copies that a page is in, or the one
+    after the run if the host begins with it. ``before`` has the last page of a host in
+    earlier ranges and that page's ``other``; ``after`` has what ends a run in later ones.
+    """
+    host = last = far = None
+    waiting: list[tuple] = []
+    for now, key, lines in pages:
+        if now != host:
+            yield from ((*page, after.get(host)) for page in waiting)
+            waiting = []
+            host, (last, far) = now, before.get(now, (None, None))
+        if last is not None and not near_copy(lines, last):
+            far = last
+            yield from ((*page, lines) for page in waiting)
+            waiting = []
+        last = lines
+        if far is None:
+            waiting.append((host, key, lines))
+        else:
+            yield host, key, lines, far
+    yield from ((*page, after.get(host)) for page in waiting)
+
+
+def range_ends(pages: Iterable[tuple]) -> list[tuple]:
+    """``(host, first, last, closes, opens)`` for the first and the last host of a range.
+
+    ``opens`` is the first page that is no near copy of the one before it, and ``closes``
+    the last page that has such a page after it.
+    """
+    ends: list[list] = []
+    for host, _, lines in pages:
+        if not ends or ends[-1][0] != host:
+            ends[1:] = []
+            ends.append([host, lines, lines, None, None])
+            continue
+        end = ends[-1]
+        if not near_copy(lines, end[2]):
+            end[3] = end[2]
+            end[4] = lines if end[4] is None else end[4]
+        end[2] = lines
+    return [tuple(end) for end in ends]
+
+
+def across_ranges(ends: list[tuple]) -> tuple[dict, dict]:
+    """For each range, ``before`` and ``after`` of :func:`references`, from ``(part, *range_ends)`` in order."""
+    before: dict = {}
+    after: dict = {}
+    host = last = far = None
+    for part, now, first, final, closes, _ in ends:
+        if now != host:
+            host, last, far = now, None, None
+        if last is not None:
+            before.setdefault(part, {})[host] = last, far
+            far = far if near_copy(first, last) else last
+        last, far = final, far if closes is None else closes
+    return before, after
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``(_host, _same, away)``: the places of template lines in ``pages(_host, _path, _row, _same, lines)``.
+
+    The rows are ranged over tasks by host and path, so a large host is spread out. What
+    a range needs of the others is a few pages at its ends, and there are as many ranges
+    as tasks.
     """
-    ranged = pages.repartitionByRange("_host", "_path", "_row").withColumn("_part", F.spark_partition_id()).checkpoint()
     order = ["_host", "_path", "_row"]
-    last = ranged.groupBy("_part").agg(F.max(F.struct(*order, "lines")).alias("last"))
-    before = last.withColumn("before", F.lag("last").over(Window.partitionBy(F.lit(0)).orderBy("_part")))
-    in_part = Window.partitionBy("_part", "_host").orderBy("_path", "_row")
-    edge = F.when(F.col("before._host") == F.col("_host"), F.col("before.lines"))
-    return (
-        ranged.join(F.broadcast(before.select("_part", "before")), "_part")
-        .withColumn("near", F.coalesce(F.lag("lines").over(in_part), edge, F.lead("lines").over(in_part)))
-        .drop("before", "_part", *order[:2])
-    )
-
-
-def template_lines(texts: pd.Series, near: pd.Series) -> list[list[int]]:
-    """For each page, the places of lines that it shares with its neighbour and no article holds."""
-    out = []
-    for lines, other in zip(texts, near):
-        mine = [int(x) for x in lines]
-        other = [] if other is None else [int(x) for x in other]
-        both = shared_lines([abs(x) for x in mine], [abs(x) for x in other]) if mine != other else ()
-        out.append([i for i in sorted(both) if mine[i] > 0])
-    return out
+    ranged = pages.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.select("_part", "_host", "_same", "lines").checkpoint()
+
+    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for host, same, lines in zip(batch["_host"], batch["_same"], batch["lines"]):
+                yield host, same, np.frombuffer(lines, "int64")
+
+    def part_of(batches: Iterator[pd.DataFrame]) -> tuple[int, Iterable[pd.DataFrame]]:
+        first = next(batches, None)
+        return (-1, ()) if first is None else (int(first["_part"].iloc[0]), itertools.chain([first], batches))
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, batches = part_of(batches)
+        packed = [(part, i, end[0], *(x if x is None else x.tobytes() for x in end[1:])) for i, end in enumerate(range_ends(rows(batches)))]
+        yield pd.DataFrame(packed, columns=["part", "place", "host", "first", "last", "closes", "opens"])
+
+    kind = "part int, place int, host string, first binary, last binary, closes binary, opens binary"
+    found = sorted(ranged.mapInPandas(ends, kind).collect(), key=lambda r: (r.part, r.place))
+    unpacked = [(r.part, r.host, *(None if x is None else np.frombuffer(x, "int64") for x in r[3:])) for r in found]
+    across = pages.sparkSession.sparkContext.broadcast(across_ranges(unpacked))
+
+    def away(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, batches = part_of(batches)
+        before, after = (side.get(part, {}) for side in across.value)
+        cuts = ((host, same, template_lines(mine, other)) for host, same, mine, other in references(rows(batches), before, after))
+        cuts = (cut for cut in cuts if cut[2])
+        while some := list(itertools.islice(cuts, 1000)):
+            yield pd.DataFrame(some, columns=["_host", "_same", "away"])
+
+    return ranged.mapInPandas(away, "_host string, _same long, away array<int>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
-    Blocks travel as hashes, negative inside an article, so that aligning neighbours
+    Blocks travel as numbers, negative inside an article, so that aligning neighbours
     moves eight bytes a block. The texts are cut where the pages are read.
     """
     spark = pages.sparkSession
     small_batches(spark)
     shared_dir(spark)
 
-    def hashes(texts) -> list[list[int]]:
+    def numbers(texts) -> list[bytes]:
         import xxhash
 
-        digest = lambda kept, text: (-1 if kept else 1) * (1 + (xxhash.xxh64_intdigest(text) >> 2))
-        return [[digest(*b) for b in blocks(t)] for t in texts]
+        def number(kept: bool, text: str) -> int:
+            return (-1 if kept else 1) * (xxhash.xxh64_intdigest(text) >> 18 << 16 | min(len(text), LONGEST))
+
+        return [np.array([number(*b) for b in blocks(t)], "int64").tobytes() for t in texts]
 
     rows = pages.select("page_id", "url", "html", row_ids(spark).alias("_row"))
     address = F.coalesce(F.col("url"), F.lit(""))
     host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    lines = rows.select("_row", host.alias("_host"), path.alias("_path"), per_text(hashes, "array<bigint>", "html").alias("lines"))
-
-    @F.pandas_udf("array<int>")
-    def shared(mine: pd.Series, near: pd.Series) -> pd.Series:
-        return pd.Series(template_lines(mine, near))
+    lines = rows.select("_row", host.alias("_host"), path.alias("_path"), per_text(numbers, "binary", "html").alias("lines"))
+    lines = lines.withColumn("_same", F.col("_row")).checkpoint().where("length(lines) > 0")
 
     @F.pandas_udf("string")
     def cut(html: pd.Series, away: pd.Series) -> pd.Series:
         gone = [set() if a is None else set(a) for a in away]
         return pd.Series(["\n".join(t for i, (_, t) in enumerate(blocks(h)) if i not in g) for h, g in zip(html, gone)])
 
-    template = neighbours(lines).select("_row", shared("lines", "near").alias("away")).where("size(away) > 0")
-    return rows.join(template, "_row", "left").select("page_id", "url", cut("html", "away").alias("text"))
+    template = lines.select("_row", "_host", "_same").join(templates(lines), ["_host", "_same"])
+    return rows.join(template.select("_row", "away"), "_row", "left").select("page_id", "url", cut("html", "away").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -206,6 +206,21 @@ def test_main_text(spark):
         {(1, "T & U\nOne two\nthree"): 1, (2, "Only here"): 1, (3, "And here"): 1, (4, ""): 1, (5, "alone"): 2})
 
 
+def page_texts(spark, pages):
+    """Texts by address of ``pages``, each a list of lines in plain elements."""
+    rows = [(i, url, "".join(f"<div>{line}</div>" for line in lines)) for i, (url, lines) in enumerate(pages)]
+    found = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {r.url: r.text.split("\n") for r in found}
+
+
+def test_near_copies_keep_their_article(spark):
+    story = [prose(50 + i, 12).replace("\n", " ") for i in range(5)]
+    edited = [*story[:4], prose(60, 12).replace("\n", " ")]
+    other = [prose(70 + i, 12).replace("\n", " ") for i in range(5)]
+    pages = {"http://h.example/a": story, "http://h.example/a?page=2": edited, "http://h.example/b": other, "http://h.example/c": edited, "http://h.example/d": story}
+    assert page_texts(spark, [(url, ["Our shop", *lines, "Call us"]) for url, lines in pages.items()]) == pages
+
+
 def test_wrappers_of_an_article_drop_nothing():
     text = lambda page: [line for _, line in html.blocks(page)]
     assert text('<div class="layout has-sidebar"><nav>m</nav><article><h1>T</h1>body</article><div class="sidebar">x</div></div>') == ["T", "body"]
