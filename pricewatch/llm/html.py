@@ -10,7 +10,7 @@ around the article, and the inside of an ``article`` or ``main`` element stays e
 another page repeats it.
 
 A null or empty page gives an empty text. Pages without a readable address form one
-host of their own.  A host that has nothing but
+host of their own. Equal pages of a host give equal texts. A host that has nothing but
 near copies keeps its blocks, as there is no difference to learn from.
 """
 
@@ -343,7 +343,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
     Blocks travel as numbers, negative inside an article, so that aligning neighbours
-    moves eight bytes a block. The texts are cut where the pages are read.
+    moves eight bytes a block. The texts are cut where the pages are read. Equal pages
+    of a host are compared with others once and lose the same lines.
     """
     spark = pages.sparkSession
     small_batches(spark)
@@ -362,14 +363,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     lines = rows.select("_row", host.alias("_host"), path.alias("_path"), per_text(numbers, "binary", "html").alias("lines"))
-    lines = lines.withColumn("_same", F.col("_row")).checkpoint().where("length(lines) > 0")
+    lines = lines.withColumn("_same", F.xxhash64("lines")).checkpoint().where("length(lines) > 0")
 
     @F.pandas_udf("string")
     def cut(html: pd.Series, away: pd.Series) -> pd.Series:
         gone = [set() if a is None else set(a) for a in away]
         return pd.Series(["\n".join(t for i, (_, t) in enumerate(blocks(h)) if i not in g) for h, g in zip(html, gone)])
 
-    template = lines.select("_row", "_host", "_same").join(templates(lines), ["_host", "_same"])
+    one = lines.groupBy("_host", "_same").agg(F.min(F.struct("_path", "_row", "lines")).alias("page"))
+    template = lines.select("_row", "_host", "_same").join(templates(one.select("_host", "_same", "page.*")), ["_host", "_same"])
     return rows.join(template.select("_row", "away"), "_row", "left").select("page_id", "url", cut("html", "away").alias("text"))
 
 

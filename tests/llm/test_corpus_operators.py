@@ -221,6 +221,12 @@ def test_near_copies_keep_their_article(spark):
     assert page_texts(spark, [(url, ["Our shop", *lines, "Call us"]) for url, lines in pages.items()]) == pages
 
 
+def test_equal_pages_lose_the_same_lines(spark):
+    story, other = ([prose(80 + i, 30).replace("\n", " ")] for i in range(2))
+    pages = {f"http://h.example/{i}": other if i == 5 else story for i in range(9)}
+    assert page_texts(spark, [(url, ["Our shop", *lines]) for url, lines in pages.items()]) == pages
+
+
 def test_wrappers_of_an_article_drop_nothing():
     text = lambda page: [line for _, line in html.blocks(page)]
     assert text('<div class="layout has-sidebar"><nav>m</nav><article><h1>T</h1>body</article><div class="sidebar">x</div></div>') == ["T", "body"]
