@@ -295,6 +295,15 @@ def across_ranges(ends: list[tuple]) -> tuple[dict, dict]:
             before.setdefault(part, {})[host] = last, far
             far = far if near_copy(first, last) else last
         last, far = final, far if closes is None else closes
+    host = following = other = None
+    for part, now, first, final, _, opens in reversed(ends):
+        if now != host:
+            host, following, other = now, None, None
+        if following is not None:
+            other = other if near_copy(following, final) else following
+        if other is not None:
+            after.setdefault(part, {})[host] = other
+        following, other = first, other if opens is None else opens
     return before, after
 
 

@@ -227,6 +227,21 @@ def test_equal_pages_lose_the_same_lines(spark):
     assert page_texts(spark, [(url, ["Our shop", *lines]) for url, lines in pages.items()]) == pages
 
 
+def test_pages_find_the_same_neighbour_however_they_are_ranged():
+    rnd = np.random.default_rng(4)
+    for _ in range(200):
+        pages = []
+        for host in "abc":
+            for i in range(rnd.integers(1, 7)):
+                pages.append((host, len(pages), np.array([16, *((rnd.integers(1, 4) * 10 + np.arange(3)) << 16 | 50)])))
+        whole = {key: other for _, key, _, other in html.references(pages, {}, {})}
+        cuts = [0, *sorted(rnd.integers(0, len(pages) + 1, 4)), len(pages)]
+        parts = [pages[a:b] for a, b in itertools.pairwise(cuts)]
+        before, after = html.across_ranges([(i, *end) for i, part in enumerate(parts) for end in html.range_ends(part)])
+        ranged = {key: other for i, part in enumerate(parts) for _, key, _, other in html.references(part, before.get(i, {}), after.get(i, {}))}
+        assert ranged.keys() == whole.keys() and all(ranged[k] is whole[k] for k in whole)
+
+
 def test_wrappers_of_an_article_drop_nothing():
     text = lambda page: [line for _, line in html.blocks(page)]
     assert text('<div class="layout has-sidebar"><nav>m</nav><article><h1>T</h1>body</article><div class="sidebar">x</div></div>') == ["T", "body"]
