@@ -8,6 +8,8 @@ step inside one is a Spark job over all its rows.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from pricewatch.plans import store as ST
 from pricewatch.session import shared_dir
 
 
+def _crawl() -> Column:
+    return F.date_format(F.window("fetched_at", "6 hours", startTime="1 hour")["start"], PG.DATETIME_FORMAT)
+
+
 def crawls_of(pages: DataFrame) -> list[str]:
     """Starts of the crawls (01:00, 07:00, 13:00, 19:00) that ``pages`` were fetched in, in time order."""
-    start = F.window("fetched_at", "6 hours", startTime="1 hour")["start"]
-    return sorted(r[0] for r in pages.select(F.date_format(start, PG.DATETIME_FORMAT)).distinct().collect())
+    return sorted(r[0] for r in pages.select(_crawl()).distinct().collect())
 
 
 def _within(crawl: str) -> Column:
@@ -30,6 +35,24 @@ def _within(crawl: str) -> Column:
     return (F.col("fetched_at") >= start) & (F.col("fetched_at") < start + F.expr("INTERVAL 6 HOURS"))
 
 
+def ingest_late(spark: SparkSession, root: str, pages: DataFrame, done: list[str]) -> None:
+    """Store what ``pages`` of the crawls ``done`` gave, for fetches that no run has stored yet.
+
+    Only links that their crawl knew count. The run's id sorts right after the last of the
+    crawls, so the next one finds the prices among those since the last stored state.
+    """
+    tries = (f"{done[-1]} late {i}" for i in itertools.count(1))
+    run_id = next(run for run in tries if not ST.is_written(spark, root, "rejects", run))
+    crawl_run = F.when(F.col(ST.RUN).rlike(r"^\d{4}-\d\d-\d\d "), F.col(ST.RUN)).otherwise("")
+    known = ST.read_runs(spark, root, "products").groupBy("link").agg(F.min(crawl_run).alias("_since"))
+    late = pages.withColumn("_crawl", _crawl()).where(F.col("_crawl").isin(done)).join(known, "link")
+    late = late.where("_since <= _crawl").select(*pages.columns)
+    for name in ("observations", "rejects"):
+        late = CY.unseen(spark, root, name, late, run_id)
+    if not late.isEmpty():
+        CY.ingest_pages(spark, root, ST.read_stored(spark, root, "products"), late, run_id, missing=False)
+
+
 def catch_up(
     spark: SparkSession, root: str, requests: DataFrame, pages: DataFrame, header: str = AL.DEFAULT_HEADER,
     domain: str = RQ.SHOP_DOMAIN,
@@ -40,12 +63,16 @@ def catch_up(
     run id is its start. It stores new products and subscriptions, observations, rejects,
     alerts and, last of all, messages. A crawl whose messages are written is done and is
     passed over, so a stopped job resumes where it was and a second one adds nothing. Pages
-    that land later for such a crawl are not taken up.
+    that landed later for such a crawl are stored first, without messages.
     """
     shared_dir(spark)
     resolved = RQ.resolve_requests(requests, pages, domain).checkpoint()
-    for crawl in crawls_of(pages):
-        if ST.is_written(spark, root, "outbox", crawl):
+    crawls = crawls_of(pages)
+    done = [crawl for crawl in crawls if ST.is_written(spark, root, "outbox", crawl)]
+    if done:
+        ingest_late(spark, root, pages, done)
+    for crawl in crawls:
+        if crawl in done:
             continue
         CY.store_watches(spark, root, resolved.where(F.col("fetched_at") < F.lit(crawl).cast("timestamp_ntz")), crawl)
         products = ST.read_stored(spark, root, "products")

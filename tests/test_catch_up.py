@@ -54,3 +54,16 @@ def test_each_crawl_alerts_as_scheduled(spark, request, folder, scratch):
     got = [((r.user_id, r.goods_name, r.link), r.run_id) for r in ST.read_runs(spark, scratch, "alerts").collect()]
     assert want and len(got) == len(set(got)) and set(got) == want
     assert {run for *_, run in once["outbox"]} == {run for _, run in want}
+
+
+def test_pages_that_land_late_reach_the_history_once(spark, odd, scratch):
+    history, products, subscriptions, pages, asks = (read_table(spark, odd, n) for n in (*TABLES, "page_snapshots", "watch_requests"))
+    ST.create_tables(spark, scratch, history, products, subscriptions)
+    pages = pages.where(F.col("fetched_at").between(*(F.lit(f"2024-07-30 0{h}:00:00").cast("timestamp_ntz") for h in (1, 6))))
+    catch_up(spark, scratch, asks.limit(0), pages.where("hash(link) % 2 = 0"))
+    early = ST.read_stored(spark, scratch, "observations").count()
+    for _ in range(2):
+        catch_up(spark, scratch, asks.limit(0), pages)
+        want = Counter(map(tuple, PG.refresh_history(products, pages).collect()))
+        assert early < want.total() and Counter(map(tuple, ST.read_stored(spark, scratch, "observations").collect())) == want
+        assert ST.read_stored(spark, scratch, "price_history").count() == history.count() + want.total()
