@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 500
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 CUT = "spark.sql.leafNodeDefaultParallelism"
 
 
@@ -66,6 +68,16 @@ def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     return one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
+def slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in parts of about ``size`` bytes, each but the last ending with white space."""
+    start = 0
+    while start < len(text):
+        space = WHITE_SPACE.search(text, start + size)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
 def per_text(function: Callable[[Iterable], list], kind: str, text: Column | str) -> Column:
     """``function`` of each batch of texts as a column of SQL type ``kind``.
 
