@@ -1,16 +1,15 @@
 """Mixing sources to target weights.
 
-Every document gets a random key from a hash of its id. Within a source the
+Every document gets a random key from a hash of its id and text. Within a source the
 documents are ranged by that key, and prefix sums of their word counts say where
 the source's budget ends: whole passes over the source first, then the documents
 up to the cut, the last of them in part. The sums are taken over 4096 key ranges
-per source and then inside the one range that holds the cut, so no task sees a
-whole source.
+per source, then over the keys of the one range that holds the cut, and among rows
+with the same key over tasks and single rows, so no task sees a whole source.
 
 A null or empty text has no words and none are taken. Documents without a source
-form one source of their own. Rows that repeat an id share its key and are taken or
-left together; if the cut falls on them, each gives the same part. An empty table
-gives an empty result.
+form one source of their own. Rows that repeat an id, or have none, count as documents
+of their own, also if they are equal. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import checked_broadcast, nested, table
+from pricewatch.llm.common import checked_broadcast, nested, row_ids, table
 from pricewatch.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -26,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 SPACES = " \t\n\x0b\f\r"
 SEED = 17
+#: Columns that order the rows of a source.
+PLACE = ("_range", "_key", "_row")
 
 
 def word_count(text: str = "text") -> Column:
@@ -35,11 +36,13 @@ def word_count(text: str = "text") -> Column:
 
 
 def _keys(docs: DataFrame) -> DataFrame:
-    """Add the source as a joinable name, the random key and the key's range."""
-    key = F.xxhash64(F.lit(SEED), F.col("doc_id"))
+    """Add the source as a joinable name, the size, the random key with its range, and the row's number with its task."""
+    key = F.xxhash64(F.lit(SEED), F.col("doc_id"), F.col("text"))
     return (
         docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
         .withColumn("_range", F.shiftrightunsigned(key, 52)).withColumn("_key", key)
+        .withColumn("_row", row_ids(docs.sparkSession)).withColumn("_task", F.shiftright("_row", 33))
+        .withColumn("size", word_count())
     )
 
 
@@ -79,38 +82,33 @@ def budgets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
 
 def cuts(sizes: DataFrame) -> DataFrame:
     """Per source: its budget, and the place in key order where the last pass ends."""
-    sources = budgets(sizes)
-    in_source = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        sizes.groupBy("_source", "_range").agg(F.sum("size").alias("_size"))
-        .withColumn("_before", F.coalesce(F.sum("_size").over(in_source), F.lit(0)))
-        .join(checked_broadcast(sources.select("_source", "_rest")), "_source")
-        .where("_before < _rest AND _rest <= _before + _size")
-        .select("_source", "_range", "_before", "_rest")
-    )
-    in_range = Window.partitionBy("_source", "_range").orderBy("_key", "doc_id")
-    last = (
-        sizes.join(checked_broadcast(ranges), ["_source", "_range"])
-        .withColumn("_upto", F.col("_before") + F.sum("size").over(
-            in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where("_upto - size < _rest AND _rest <= _upto")
-        .groupBy("_source").agg(
-            F.min(F.struct("_range", "_key", "doc_id")).alias("_cut"),
-            F.min(F.col("_rest") - F.col("_upto") + F.col("size")).alias("_part"))
-    )
+    sources = budgets(sizes).checkpoint()
+    place = sources.select("_source", "_rest")
+    rows, known = sizes.select("_source", *PLACE, "_task", "size"), []
+    for level in ("_range", "_key", "_task", "_row"):
+        inside = rows.join(checked_broadcast(place), ["_source", *known])
+        upto = Window.partitionBy("_source").orderBy(level)
+        place = (
+            inside.groupBy("_source", *known, "_rest", level).agg(F.sum("size").alias("_size"))
+            .withColumn("_before", F.sum("_size").over(upto) - F.col("_size"))
+            .where("_before < _rest AND _rest <= _before + _size")
+            .select("_source", *known, level, (F.col("_rest") - F.col("_before")).alias("_rest")).checkpoint()
+        )
+        known.append(level)
+    last = place.select("_source", F.struct(*PLACE).alias("_cut"), F.col("_rest").alias("_part"))
     return sources.join(last, "_source", "left").drop("_rest")
 
 
 def _taken_last(size: Column) -> Column:
     """Words the last, partial pass takes of a document."""
-    place = F.struct("_range", "_key", "doc_id")
+    place = F.struct(*PLACE)
     return F.when(place < F.col("_cut"), size).when(place == F.col("_cut"), F.col("_part")).otherwise(0)
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: its size, its source's size and target, and the words taken of it."""
     shared_dir(docs.sparkSession)
-    sizes = _keys(docs.select("doc_id", "source", word_count().alias("size"))).checkpoint()
+    sizes = _keys(docs.select("doc_id", "source", "text")).drop("text").checkpoint()
     taken = F.col("_passes") * F.col("size") + _taken_last(F.col("size"))
     return sizes.join(checked_broadcast(cuts(sizes).checkpoint()), "_source").select(
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
@@ -122,14 +120,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     ``words_taken`` is the text's word count, or less for the one document per
     source at which the budget ends; its text is left whole. Documents without
     words are in no pass. Only ids, sources and word counts are gathered to find
-    the cuts; the texts stay where they are read. Columns that ``docs`` already has
-    under the two names are replaced.
+    the cuts; the texts stay where they are read. ``docs`` is scanned twice and must come
+    from stored files, so that its rows keep their order. Columns that it already has under
+    the two names are replaced.
     """
     shared_dir(docs.sparkSession)
-    sizes = _keys(docs.select("doc_id", "source", word_count().alias("size"))).checkpoint()
+    sizes = _keys(docs.select("doc_id", "source", "text")).drop("text").checkpoint()
     place = checked_broadcast(cuts(sizes).select("_source", "_passes", "_cut", "_part").checkpoint())
-    rows = nested(docs).select("doc", "doc.doc_id", "doc.source", word_count("doc.text").alias("_size"))
-    found = _keys(rows).join(place, "_source")
+    rows = _keys(nested(docs).select("doc", "doc.doc_id", "doc.source", "doc.text"))
+    found = rows.withColumnRenamed("size", "_size").join(place, "_source")
     passes = F.col("_passes") + F.when(_taken_last(F.col("_size")) > 0, 1).otherwise(0)
     return (
         found.where(F.col("_size") > 0).withColumn("_n", passes).where("_n > 0")

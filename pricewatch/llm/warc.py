@@ -6,7 +6,8 @@ concurrent. Reading parses every archive on its own and joins the three by that
 name into one nested row per capture.
 
 A null page is an empty payload and a null address an empty one. Repeated rows are
-captures of their own. Archives without request or metadata records give nulls there.
+captures of their own, of which one has the payload; a missing page id counts as the largest.
+A page of any length is archived whole. Archives without request or metadata records give nulls there.
 An empty table writes no records and reads back as an empty result.
 """
 
@@ -15,6 +16,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +26,12 @@ from pyspark.sql import functions as F
 from pricewatch.llm.common import row_ids, table
 from pricewatch.session import fresh_dir
 
-#: An archive is read whole by one task, so it holds this many records at most.
+#: A task reads a whole archive, so it holds this many records at most, and a page of over
+#: ``LARGE_PAGE`` bytes has an archive to itself.
 RECORDS_PER_ARCHIVE = 3_000
+LARGE_PAGE = 300_000
+#: Bytes of payload that are read from an archive before they are passed on.
+READ_BYTES = 16_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
     "type string, id string, concurrent_to string, refers_to string, uri string, digest string, "
@@ -48,6 +55,12 @@ def _record(kind: str, headers: list[tuple[str, Column]], block: Column) -> Colu
     return F.concat(*lines, F.lit("Content-Length: "), size, F.lit("\r\n\r\n"), block, F.lit("\r\n\r"))
 
 
+def _name(page_id: str, row: str) -> Column:
+    """The identifier of a capture."""
+    page = F.coalesce(F.col(page_id).cast("string"), F.lit("none"))
+    return F.concat(F.lit("<urn:capture:"), page, F.lit(":"), F.col(row).cast("string"), F.lit(">"))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
     """Write each row of ``pages(page_id, url, html)`` as a capture into archives under ``folder``.
 
@@ -57,11 +70,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), row_ids(pages.sparkSession).alias("_row"))
-    name = F.concat_ws(":", F.lit("<urn:capture"), F.col("page_id"), F.concat(F.col("_row").cast("string"), F.lit(">")))
     slim = rows.where(F.octet_length("payload") >= least_bytes).select("page_id", "_row", base32_sha1(F.col("payload")).alias("digest"))
-    first = slim.groupBy("digest").agg(F.min(F.struct("page_id", "_row")).alias("first"))
-    earlier = F.concat_ws(":", F.lit("<urn:capture"), F.col("first.page_id"), F.concat(F.col("first._row").cast("string"), F.lit(">")))
-    revisits = slim.join(first, "digest").where("page_id <> first.page_id").select("_row", earlier.alias("earlier"))
+    first = slim.groupBy("digest").agg(F.min(F.struct(F.isnull("page_id"), "page_id", "_row")).alias("first"))
+    revisits = slim.join(first, "digest").where("_row <> first._row").select("_row", _name("first.page_id", "first._row").alias("earlier"))
+    name = _name("page_id", "_row")
     uri = F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20]", "%20")
     size = F.octet_length("payload").cast("string")
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit("\r\n\r\n"))
@@ -73,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     main = [("WARC-Record-ID", name), *common, ("WARC-Payload-Digest", digest), http]
     beside = lambda part: [("WARC-Record-ID", F.regexp_replace(name, ">$", f":{part}>")), ("WARC-Concurrent-To", name), *common]
     get = F.concat(F.lit("GET "), F.when(path == "", "/").otherwise(path), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))
-    facts = F.concat(F.lit("pageId: "), F.col("page_id").cast("string"), F.lit("\r\n"))
+    facts = F.concat(F.lit("pageId: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n"))
     revisit = [*main, ("WARC-Refers-To", F.col("earlier")), ("WARC-Profile", F.lit(PROFILE))]
     records = F.array(
         F.when(F.col("earlier").isNull(), _record("response", main, F.concat(answer, F.col("payload"))))
@@ -81,22 +93,27 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         _record("request", [*beside("request"), http], get),
         _record("metadata", [*beside("metadata"), ("Content-Type", F.lit("application/warc-fields"))], facts),
     )
-    (
-        rows.join(revisits, "_row", "left").select(F.explode(records).alias("value")).write
-        .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
-    )
-
-
-def parse_archive(content: bytes) -> list[tuple]:
-    """The records of one archive, in the columns of ``RECORD``; lengths come from the headers."""
-    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
-    found, at = [], 0
-    while (at := data.find(b"WARC/1.", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        head = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        block = data[end + 4:end + 4 + int(head["content-length"])]
-        at = end + 4 + len(block)
+    captured = rows.join(revisits, "_row", "left")
+    large = F.octet_length("payload") > LARGE_PAGE
+    for some, most in ((~large, RECORDS_PER_ARCHIVE), (large, 3)):
+        if most == 3 and rows.where(large).isEmpty():
+            continue
+        captured.where(some).select(F.explode(records).alias("value")).write.mode("append").option(
+            "compression", "gzip").option("maxRecordsPerFile", most).text(folder)
+
+
+def parse_archive(content: bytes) -> Iterator[tuple]:
+    """The records of one archive, in the columns of ``RECORD``, unpacked one after the other."""
+    file = io.BytesIO(content)
+    data = gzip.GzipFile(fileobj=file) if content[:2] == b"\x1f\x8b" else file
+    while line := data.readline():
+        if not line.startswith(b"WARC/1."):
+            continue
+        head = {}
+        while (line := data.readline()).strip():
+            key, _, value = line.decode("utf-8", "replace").partition(":")
+            head[key.lower()] = value.strip()
+        block = data.read(int(head["content-length"]))
         kind, size, payload, digest = head["warc-type"], None, None, head.get("warc-payload-digest")
         if kind in ("response", "revisit"):
             answer, _, body = block.partition(b"\r\n\r\n")
@@ -106,18 +123,28 @@ def parse_archive(content: bytes) -> list[tuple]:
                 digest = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
         elif kind == "metadata":
             payload = block.decode("utf-8", "replace")
-        found.append((kind, head["warc-record-id"], head.get("warc-concurrent-to"), head.get("warc-refers-to"),
-                      head.get("warc-target-uri"), digest and digest.removeprefix("sha1:"), size, payload))
-    return found
+        yield (kind, head["warc-record-id"], head.get("warc-concurrent-to"), head.get("warc-refers-to"),
+               head.get("warc-target-uri"), digest and digest.removeprefix("sha1:"), size, payload)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of every archive under ``folder``."""
+    """One row per record of every archive under ``folder``.
+
+    A task holds packed archives of at most one file partition, and few of their records at a time.
+    """
+    columns = [c.split()[0] for c in RECORD.split(", ")]
 
     def parse(batches):
         for pdf in batches:
             for content in pdf["content"]:
-                yield pd.DataFrame(parse_archive(content), columns=[c.split()[0] for c in RECORD.split(", ")])
+                held, size = [], 0
+                for record in parse_archive(content):
+                    held.append(record)
+                    size += len(record[-1] or "")
+                    if size >= READ_BYTES:
+                        yield pd.DataFrame(held, columns=columns)
+                        held, size = [], 0
+                yield pd.DataFrame(held, columns=columns)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
     return files.select("content").mapInPandas(parse, RECORD)
@@ -146,7 +173,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     facts = F.when(F.col("type") == "metadata", F.col("payload"))
     rows = captures(records.withColumn("payload", facts))
     return rows.select(
-        F.regexp_extract("metadata.payload", r"pageId: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract("metadata.payload", r"pageId: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "response.payload_bytes", F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         F.nullif(F.regexp_extract("response.refers_to", r"^<urn:capture:(-?\d+)", 1), F.lit("")).cast("long").alias("refers_to"),

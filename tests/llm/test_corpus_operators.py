@@ -194,6 +194,18 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.mix(nothing).count() == 0 and mixing.mixed_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_mix_of_rows_that_share_an_id(spark, scratch, doc_id):
+    rows = [(doc_id, "a", "w " * (1 + i % 50 if i % 2 else 20)) for i in range(400)] + [(9, "b", "w " * 30_000), (8, "c", "w " * 9_000)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    mix = mixing.mix(docs).collect()
+    assert len(mix) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in mix)
+    for target in {r.target for r in mix}:
+        assert sum(r.taken for r in mix if r.target == target) == round(target)
+    assert mixing.mixed_documents(docs).agg(F.sum("words_taken")).first()[0] == sum(r.taken for r in mix)
+
+
 def test_main_text(spark):
     body = "<article><h1>T &amp; U</h1><p>One\n <b>two</b><br>three<div class=ad>buy</div></article>"
     site = "<!DOCTYPE html><title>t</title><style>p{}</style><script>x='<p>'</script><nav>menu</nav><div>Our shop</div>@<!-- c --><footer>f</footer>"
@@ -294,10 +306,20 @@ def test_archives_give_back_what_they_store(spark, scratch):
         first = min(i for i, _, p in rows if (p or "") == (page or ""))
         assert record.type == ("response" if first == page_id else "revisit")
         assert record.payload == (page or "" if first == page_id else None)
+        assert (record.refers_to is None) if first == page_id else record.refers_to.startswith(f"<urn:capture:{first}:")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_equal_pages_without_ids_have_one_payload(spark, scratch):
+    rows = [(None, "u", "<p>a"), (2, "u", "<p>a"), (1, "u", "<p>a"), (None, "u", "b"), (None, "u", "b"), (3, None, "c"), (3, None, "c"), (4, "u", "x" * 400_000)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch).collect())
+    assert got == Counter({
+        (1, 4, "response", None): 1, (2, 4, "revisit", 1): 1, (None, 4, "revisit", 1): 1, (None, 1, "response", None): 1,
+        (None, 1, "revisit", None): 1, (3, 1, "response", None): 1, (3, 1, "revisit", 3): 1, (4, 400_000, "response", None): 1})
+
+
 def test_pipeline(spark, corpus, labels, scratch):
     corpus.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{scratch}/documents.parquet")
     labels.write.parquet(f"{scratch}/labels.parquet")
