@@ -47,8 +47,9 @@ def ingest_late(spark: SparkSession, root: str, pages: DataFrame, done: list[str
     known = ST.read_runs(spark, root, "products").groupBy("link").agg(F.min(crawl_run).alias("_since"))
     late = pages.withColumn("_crawl", _crawl()).where(F.col("_crawl").isin(done)).join(known, "link")
     late = late.where("_since <= _crawl").select(*pages.columns)
+    days = CY.days_of(late)
     for name in ("observations", "rejects"):
-        late = CY.unseen(spark, root, name, late, run_id)
+        late = CY.unseen(spark, root, name, late, run_id, days)
     if not late.isEmpty():
         CY.ingest_pages(spark, root, ST.read_stored(spark, root, "products"), late, run_id, missing=False)
 

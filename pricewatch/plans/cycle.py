@@ -8,6 +8,7 @@ as the run's own partition, so rerunning a run id changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from pricewatch.sources.tables import read_table
 DROP = "drop"
 AS_CODED = "as_coded"
 DEFAULT_RUN = "2024-08-01T01:00"
+# Bytes of links and times that may be sent to all tasks to leave out fetches that landed again.
+MOST_SENT = 50_000_000
 
 
 @dataclass
@@ -97,12 +100,32 @@ def cycle_frames(
     return CycleFrames(observations, _rejects(fetches, products, pages), outbox)
 
 
-def unseen(spark: SparkSession, root: str, name: str, rows: DataFrame, run_id: str) -> DataFrame:
-    """``rows`` whose fetch no other run has stored in table ``name`` yet."""
-    stored = ST.read_stored(spark, root, name, exclude_run=run_id).select("link", "fetched_at")
+def days_of(fetches: DataFrame) -> list[date]:
+    """The days on which ``fetches`` happened, from their times alone."""
+    return [row[0] for row in fetches.select(F.to_date("fetched_at")).distinct().collect() if row[0]]
+
+
+def unseen(spark: SparkSession, root: str, name: str, rows: DataFrame, run_id: str, days: list[date]) -> DataFrame:
+    """``rows`` whose fetch no other run has stored in table ``name`` yet; only files of ``days`` are read."""
+    stored = ST.read_stored(spark, root, name, run_id, days).select("link", "fetched_at")
     return rows.join(stored, ["link", "fetched_at"], "left_anti")
 
 
+def unread(spark: SparkSession, root: str, pages: DataFrame, run_id: str, days: list[date]) -> DataFrame:
+    """``pages`` without those of fetches that another run has stored a price of, so that none is parsed again.
+
+    Page texts are never shuffled for this: the fetches that landed again are found by link and
+    time alone and sent to all tasks. If they are too many for that, all pages are parsed, and
+    :func:`unseen` drops the same ones afterwards.
+    """
+    stored = ST.read_stored(spark, root, "observations", run_id, days).select("link", "fetched_at")
+    again = stored.join(pages.select("link", "fetched_at"), ["link", "fetched_at"], "left_semi").distinct().checkpoint()
+    size = again.agg(F.sum(F.length("link") + 40)).first()[0] or 0
+    if not 0 < size <= MOST_SENT:
+        return pages
+    return pages.join(F.broadcast(again), ["link", "fetched_at"], "left_anti")
+
+
 def ingest_pages(
     spark: SparkSession, root: str, products: DataFrame, pages: DataFrame, run_id: str, missing: bool = True
 ) -> DataFrame:
@@ -113,12 +136,14 @@ def ingest_pages(
     fetch that another run has stored is not stored again. The result is read back from
     what was written, so later steps do not parse pages again.
     """
-    fetches = PG.tracked_fetches(products, pages)
-    ST.write_run(unseen(spark, root, "observations", PG.observations_of(fetches), run_id), root, "observations", run_id)
+    days = days_of(pages)
+    fetches = PG.tracked_fetches(products, unread(spark, root, pages, run_id, days))
+    fresh = unseen(spark, root, "observations", PG.observations_of(fetches), run_id, days)
+    ST.write_run(fresh, root, "observations", run_id)
     observations = ST.read_runs(spark, root, "observations").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
     ST.write_run(observations, root, "price_history", run_id)
     rejects = _rejects(fetches, products, pages) if missing else PG.rejects_of(fetches)
-    ST.write_run(unseen(spark, root, "rejects", rejects, run_id), root, "rejects", run_id)
+    ST.write_run(unseen(spark, root, "rejects", rejects, run_id, days), root, "rejects", run_id)
     return observations
 
 
@@ -131,26 +156,39 @@ def publish_digests(
 
 
 def previous_state(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    """Latest steps before ``run_id``: the last earlier state that a run stored, merged with
-    the history of the runs since; with no state, computed from the history without this run.
+    """Latest steps of all that runs other than ``run_id`` have stored, whatever they are called.
 
-    Run ids must sort in run order (for example ``2024-08-01T01:00``).
+    They come from the last stored state, merged with the history of the runs written since. A
+    state does not count if it holds prices of a run that was written again later, or of this one.
+    Without a state they are computed from the history.
     """
-    earlier = [r for r in ST.runs_of(spark, root, "latest_state") if r < run_id]
-    if not earlier:
+    order = ST.written_order(spark, root, "price_history")
+    unmarked = set(ST.runs_of(spark, root, "price_history")) - set(order)
+
+    def counts(state: int) -> bool:
+        again = any(numbers[0] <= state < numbers[-1] for run, numbers in order.items())
+        own = order.get(run_id, [state + 1])[0] <= state
+        return not again and not own and order.get(ST.INITIAL_RUN, [0])[-1] <= state
+
+    states = [run for run in ST.runs_of(spark, root, "latest_state") if counts(int(run))]
+    if not states:
         return HI.latest_steps(ST.read_stored(spark, root, "price_history", exclude_run=run_id))
-    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == earlier[-1])
-    run = F.col(ST.RUN)
-    since = ST.read_runs(spark, root, "price_history").where((run > earlier[-1]) & (run < run_id))
-    return merge_latest(state.select(*schemas.LATEST_STATE.fieldNames()), since)
+    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == states[-1])
+    since = [run for run, numbers in order.items() if numbers[-1] > int(states[-1]) and run != run_id]
+    rows = ST.read_runs(spark, root, "price_history").where(F.col(ST.RUN).isin([*since, *(unmarked - {run_id})]))
+    return merge_latest(state.select(*schemas.LATEST_STATE.fieldNames()), rows)
 
 
 def alerts_from_state(
     spark: SparkSession, root: str, products: DataFrame, observations: DataFrame, run_id: str
 ) -> DataFrame:
-    """Alerts about fresh drops from the stored latest steps, merged with this run's ``observations`` and stored."""
-    ST.write_run(merge_latest(previous_state(spark, root, run_id), observations), root, "latest_state", run_id)
-    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == run_id).drop(ST.RUN)
+    """Alerts about fresh drops from the stored latest steps, merged with this run's ``observations`` and stored.
+
+    A state is stored under the number that the run's history was written as.
+    """
+    number = f"{ST.written_order(spark, root, 'price_history')[run_id][-1]:012d}"
+    ST.write_run(merge_latest(previous_state(spark, root, run_id), observations), root, "latest_state", number)
+    state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == number).drop(ST.RUN)
     carried = observations.select("vendor_code", "datetime").distinct()
     fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
     return AL.alerts_for_matches(AL.drop_matches(fresh, ST.read_stored(spark, root, "subscriptions")), products)

@@ -11,15 +11,22 @@ Layout under one root folder::
     <root>/outbox/run_id=<run>/...         messages a run produced
 
 Every run overwrites its own ``run_id`` folder, so a retried run replaces exactly its
-own rows, even if it now has none, and rows of other runs are never touched. Compaction
-folds many runs into one folder but keeps each row's run; once such a run is retried,
-its own folder counts and its folded rows do not. Readers pass the declared schema and
-drop the run column.
+own rows, even if it now has none, and rows of other runs are never touched. Each write
+ends with a numbered mark under ``<root>/_runs/<table>``, so runs have an order that does not
+depend on their names.
+
+Compaction writes the rows of all runs so far into one folder beside the table,
+``<root>/<table>__folded/<name>``, and then sets a mark that names it under
+``<root>/_current/<table>``. Until that mark is set, readers see the table as it was; from
+then on they take folded runs from there, and runs written since from their own folders.
+Tables of fetches are also parted by day. Readers pass the declared schema and drop the
+columns of run and day.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
+from pricewatch.plans.marks import mark, marks, names_in
 from pricewatch.sources.tables import exists
 
 RUN = "run_id"
 INITIAL_RUN = "initial"
-# The folder of folded runs, and the column that keeps the run of each of its rows.
-COMPACTED = "compacted"
-ORIGIN = "origin_run"
+# Tables whose rows are fetches, and the column by which their files are parted.
+BY_DAY = ("observations", "rejects")
+DAY = "day"
+# The label of a mark that says that no folder of folded runs counts any more.
+UNFOLDED = "none"
 
 TABLE_SCHEMAS = {
     **schemas.STORED,
@@ -71,38 +81,86 @@ def _run_folder(root: str, name: str, run_id: str) -> str:
     return f"{path_of(root, name)}/{RUN}={quote(run_id, safe='')}"
 
 
-def _with_runs(schema: T.StructType, *more: str) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(c, T.StringType(), True) for c in (*more, RUN)])
+def _with_runs(name: str) -> T.StructType:
+    """The table's columns with those by which its files are parted."""
+    parted = [T.StructField(DAY, T.DateType(), True)] if name in BY_DAY else []
+    return T.StructType([*TABLE_SCHEMAS[name].fields, *parted, T.StructField(RUN, T.StringType(), True)])
 
 
-def read_runs(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table with its ``run_id`` column; empty if nothing was written yet."""
-    schema = _with_runs(TABLE_SCHEMAS[name])
-    path = path_of(root, name)
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(_with_runs(TABLE_SCHEMAS[name], ORIGIN)).parquet(path)
-    runs = runs_of(spark, root, name)
-    if COMPACTED not in runs:
-        return rows.select(*schema.fieldNames())
-    own = rows.where(F.col(RUN) != COMPACTED).select(*schema.fieldNames())
-    folded = rows.where(F.col(RUN) == COMPACTED).drop(RUN).withColumnRenamed(ORIGIN, RUN)
-    return own.unionByName(folded.where(~F.col(RUN).isin(runs)))
+def _mark_folder(root: str, kind: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{kind}/{name}"
 
 
-def read_stored(spark: SparkSession, root: str, name: str, exclude_run: str | None = None) -> DataFrame:
+def written_order(spark: SparkSession, root: str, name: str) -> dict[str, list[int]]:
+    """The numbers under which each run of a table was written, more than one if it was retried."""
+    order: dict[str, list[int]] = {}
+    for number, run in marks(spark, _mark_folder(root, "_runs", name)):
+        order.setdefault(run, []).append(number)
+    return order
+
+
+def _folded(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
+    """The current folder of folded runs, and the number up to which it holds what was written."""
+    current = marks(spark, _mark_folder(root, "_current", name))
+    if not current or current[-1][1] == UNFOLDED:
+        return None
+    return f"{path_of(root, name)}__folded/{current[-1][1]}", int(current[-1][1].split("-")[0])
+
+
+def _scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows of a stored table with the columns by which its files are parted."""
+    schema, path = _with_runs(name), path_of(root, name)
+    folded = _folded(spark, root, name)
+    if folded is None:
+        if not exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+    order = written_order(spark, root, name)
+    newer = [run for run in runs_of(spark, root, name) if order.get(run, [folded[1] + 1])[-1] > folded[1]]
+    rows = spark.read.schema(schema).parquet(folded[0])
+    if not newer:
+        return rows
+    own = spark.read.schema(schema).option("basePath", path).parquet(*(_run_folder(root, name, run) for run in newer))
+    return rows.where(~F.col(RUN).isin(newer)).unionByName(own)
+
+
+def read_runs(spark: SparkSession, root: str, name: str, days: list[date] | None = None) -> DataFrame:
+    """A stored table with its ``run_id`` column; empty if nothing was written yet.
+
+    For tables of fetches, ``days`` limits what is read to files of those days.
+    """
+    rows = _scan(spark, root, name)
+    if days is not None:
+        rows = rows.where(F.col(DAY).isin(days))
+    return rows.select(*TABLE_SCHEMAS[name].fieldNames(), RUN)
+
+
+def read_stored(
+    spark: SparkSession, root: str, name: str, exclude_run: str | None = None, days: list[date] | None = None
+) -> DataFrame:
     """A stored table under its declared schema, optionally without one run's rows."""
-    rows = read_runs(spark, root, name)
+    rows = read_runs(spark, root, name, days)
     if exclude_run is not None:
         rows = rows.where(F.col(RUN) != F.lit(exclude_run))
     return rows.select(*TABLE_SCHEMAS[name].fieldNames())
 
 
-def write_run(df: DataFrame, root: str, name: str, run_id: str) -> None:
-    """Write ``df`` as run ``run_id`` of table ``name``, replacing that run's earlier rows."""
-    schema = TABLE_SCHEMAS[name]
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("overwrite").parquet(_run_folder(root, name, run_id))
+def write_run(df: DataFrame, root: str, name: str, run_id: str) -> int:
+    """Write ``df`` as run ``run_id`` of table ``name``, replacing that run's earlier rows.
+
+    Returns the number of this write in the order of all writes to the table.
+    """
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+    rows = _parted(rows, name).write.mode("overwrite")
+    (rows.partitionBy(DAY) if name in BY_DAY else rows).parquet(_run_folder(root, name, run_id))
+    return mark(df.sparkSession, _mark_folder(root, "_runs", name), run_id)
+
+
+def _parted(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` sorted as their files keep them, with their day if files are parted by it."""
+    if name in BY_DAY:
+        return rows.withColumn(DAY, F.to_date("fetched_at")).sortWithinPartitions(DAY, *SORT_KEYS[name])
+    return rows.sortWithinPartitions(*SORT_KEYS[name])
 
 
 def is_written(spark: SparkSession, root: str, name: str, run_id: str) -> bool:
@@ -131,6 +189,9 @@ def create_tables(
         rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("overwrite").partitionBy(RUN).parquet(
             path_of(root, name)
         )
+        if _folded(spark, root, name):
+            mark(spark, _mark_folder(root, "_current", name), UNFOLDED)
+        mark(spark, _mark_folder(root, "_runs", name), INITIAL_RUN)
 
 
 def column_profile(spark: SparkSession, given: dict[str, DataFrame]) -> DataFrame:
@@ -171,59 +232,42 @@ def runs_of(spark: SparkSession, root: str, name: str) -> list[str]:
 
     Spark escapes characters such as ``:`` in folder names; they are unescaped here.
     """
-    path = path_of(root, name)
-    if not exists(spark, path):
-        return []
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    names = names_in(spark, path_of(root, name))
     return sorted(unquote(n[len(RUN) + 1:]) for n in names if n.startswith(RUN + "="))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark._jvm
-    source = jvm.org.apache.hadoop.fs.Path(src)
-    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise RuntimeError(f"could not rename {src} to {dst}")
-
-
 def compact_table(
     spark: SparkSession, root: str, name: str = "price_history", files: int | None = None
-) -> str:
+) -> list[str]:
     """Rewrite a table made of many small appends into ``files`` large sorted files.
 
     ``files`` follows from the table's size unless given. Every row keeps its run.
 
-    The rows are range-partitioned on the sort keys (so one very large product
-    still spreads over several files), written beside the table, and counted.
-    Only when the rewrite is complete and holds the same number of rows is the
-    old folder moved aside (kept, not deleted) and the new one moved in.
-    Returns where the old folder was moved.
+    The rows are range-partitioned on the sort keys, so one very large product
+    still spreads over several files, written beside the table, and counted. Only
+    then does a mark make the new folder current. A stop before that changes
+    nothing, and runs written or retried meanwhile count from their own folders.
+    Returns the folders that no new reader uses; nothing is deleted here.
     """
-    path = path_of(root, name)
-    rows = read_runs(spark, root, name).withColumnRenamed(RUN, ORIGIN)
+    order = written_order(spark, root, name)
+    runs, before = runs_of(spark, root, name), _folded(spark, root, name)
+    for run in runs:
+        if run not in order:  # written by other means than write_run
+            order[run] = [mark(spark, _mark_folder(root, "_runs", name), run)]
+    upto = max((numbers[-1] for numbers in order.values()), default=0)
+    rows = _scan(spark, root, name)
     if files is None:
-        files = max(1, int(_size_of(spark, path) // (128 * 1024 * 1024)) + 1)
-    staged = f"{path}__compacting_{uuid.uuid4().hex[:12]}"
-    keys = SORT_KEYS[name]
-    (
-        rows.repartitionByRange(files, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(RUN, F.lit(COMPACTED))
-        .write.mode("errorifexists")
-        .partitionBy(RUN)
-        .parquet(staged)
-    )
-    expected = read_stored(spark, root, name).count()
-    written = spark.read.schema(_with_runs(TABLE_SCHEMAS[name])).parquet(staged).count()
+        size = _size_of(spark, path_of(root, name)) + (_size_of(spark, before[0]) if before else 0)
+        files = max(1, int(size // (128 * 1024 * 1024)) + 1)
+    folder = f"{upto:012d}-{uuid.uuid4().hex[:12]}"
+    target, keys = f"{path_of(root, name)}__folded/{folder}", SORT_KEYS[name]
+    ranged = rows.repartitionByRange(files, *keys).sortWithinPartitions(*([DAY] if name in BY_DAY else []), *keys)
+    (ranged.write.partitionBy(DAY) if name in BY_DAY else ranged.write).parquet(target)
+    expected, written = rows.count(), spark.read.schema(_with_runs(name)).parquet(target).count()
     if written != expected:
-        raise RuntimeError(f"compaction of {path} wrote {written} rows, expected {expected}")
-    replaced = f"{path}__replaced_{uuid.uuid4().hex[:12]}"
-    _rename(spark, path, replaced)
-    _rename(spark, staged, path)
-    return replaced
+        raise RuntimeError(f"compaction of {name} wrote {written} rows, expected {expected}")
+    mark(spark, _mark_folder(root, "_current", name), folder)
+    return [*(_run_folder(root, name, run) for run in runs if order[run][-1] <= upto), *([before[0]] if before else [])]
 
 
 def _size_of(spark: SparkSession, path: str) -> int:

@@ -101,14 +101,14 @@ def test_compaction_keeps_rows_and_sorts_files(spark, scratch):
         ST.write_run(spark.createDataFrame([(3, 10 * i, f"2024-07-3{i % 2} 0{i}:00:00")], schemas.PRICE_HISTORY),
                      scratch, "price_history", f"run-{i}")
     before = rows(ST.read_stored(spark, scratch, "price_history"))
-    moved = ST.compact_table(spark, scratch, "price_history", files=2)
-    assert os.path.isdir(moved)
+    left = ST.compact_table(spark, scratch, "price_history", files=2)
+    assert len(left) == 6 and all(map(os.path.isdir, left))
     after = ST.read_stored(spark, scratch, "price_history")
     assert rows(after) == before
-    files = [f for _, _, fs in os.walk(ST.path_of(scratch, "price_history")) for f in fs if f.endswith(".parquet")]
+    files = [f for _, _, fs in os.walk(ST.path_of(scratch, "price_history") + "__folded") for f in fs if f.endswith(".parquet")]
     assert len(files) <= 2
     for name in files:
-        part = [os.path.join(d, f) for d, _, fs in os.walk(ST.path_of(scratch, "price_history")) for f in fs if f == name][0]
+        part = [os.path.join(d, f) for d, _, fs in os.walk(ST.path_of(scratch, "price_history") + "__folded") for f in fs if f == name][0]
         keys = [(r.vendor_code, r.datetime) for r in spark.read.parquet(part).collect()]
         assert keys == sorted(keys)
 
@@ -190,12 +190,76 @@ def test_incremental_cycle_matches_full_cycle(spark, scratch):
         sent[incremental] = rows(ST.read_runs(spark, root, "outbox"))
         if incremental:
             history = ST.read_stored(spark, root, "price_history")
-            state = ST.read_runs(spark, root, "latest_state").where(F.col("run_id") == runs[-1][0]).drop("run_id")
+            last = ST.runs_of(spark, root, "latest_state")[-1]
+            state = ST.read_runs(spark, root, "latest_state").where(F.col("run_id") == last).drop("run_id")
             assert rows(state) == rows(HI.latest_steps(history))
     assert sent[True] == sent[False]
     assert sum(sent[True].values()) == 4
 
 
+def test_incremental_runs_count_prices_of_every_earlier_run(spark, scratch):
+    """A stream, full and incremental runs take turns, under names that do not sort in their order."""
+    tables(spark, scratch)
+    products = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS)
+    steps = [("incremental", "2024-b", "900"), ("stream", "", "500"), ("incremental", "2024-a", "700"), ("full", "x", "600"),
+             ("incremental", "0", "500"), ("incremental", "0", "500")]
+    for i, (kind, run_id, price) in enumerate(steps):
+        landed = [(LINK_A, page(price, "Alpha", 1), dt.datetime(2024, 7, 30, 5, min(i, 4)))]
+        landed = spark.createDataFrame(landed, schemas.PAGE_SNAPSHOTS)
+        if kind == "stream":
+            landed.write.parquet(f"{scratch}/in")
+            SI.start_ingest(spark, f"{scratch}/in", products, scratch, f"{scratch}/ckpt").awaitTermination()
+        else:
+            CY.run_refresh_cycle(spark, scratch, landed, run_id, header="H", incremental=kind == "incremental")
+    assert sorted(r.run_id for r in ST.read_runs(spark, scratch, "outbox").collect()) == ["0", "2024-b", "x"]
+
+
+def test_stopped_compaction_changes_nothing_and_runs_meanwhile_survive(spark, scratch, monkeypatch):
+    tables(spark, scratch)
+    price = lambda value: spark.createDataFrame([(1, value, "2024-07-30 04:00:00")], schemas.PRICE_HISTORY)
+    ST.write_run(price(900), scratch, "price_history", "a")
+    before = rows(ST.read_runs(spark, scratch, "price_history"))
+
+    def stopped(spark, folder, label):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ST, "mark", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            ST.compact_table(spark, scratch, "price_history")
+    assert rows(ST.read_runs(spark, scratch, "price_history")) == before
+
+    def meanwhile(spark, folder, label, mark=ST.mark):
+        if "_current" in folder:
+            patch.undo()
+            ST.write_run(price(800), scratch, "price_history", "a")
+            ST.write_run(price(700), scratch, "price_history", "b")
+        return mark(spark, folder, label)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ST, "mark", meanwhile)
+        ST.compact_table(spark, scratch, "price_history")
+    new = {(1, 800, "2024-07-30 04:00:00"): 1, (1, 700, "2024-07-30 04:00:00"): 1}
+    assert rows(ST.read_stored(spark, scratch, "price_history")) == Counter(HISTORY) + Counter(new)
+    tables(spark, scratch)
+    assert rows(ST.read_stored(spark, scratch, "price_history")) == Counter(HISTORY)
+
+
+def test_only_days_of_the_pages_are_read_and_stored_pages_are_not_parsed_again(spark, scratch):
+    pages = tables(spark, scratch)
+    products = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS)
+    CY.ingest_pages(spark, scratch, products, pages, "run-1")
+    old = [(LINK_A, page("1", "Alpha", 1), dt.datetime(2024, 7, 1 + i)) for i in range(3)]
+    CY.ingest_pages(spark, scratch, products, spark.createDataFrame(old, schemas.PAGE_SNAPSHOTS), "run-0")
+    days = CY.days_of(pages)
+    stored = ST.read_stored(spark, scratch, "observations", "run-2", days)
+    assert stored.count() == 2
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    left = CY.unread(spark, scratch, pages, "run-2", days)
+    assert rows(left.select("link", "fetched_at")) == Counter({(LINK_B, at(7)): 1, ("https://shop.example/untracked", at(1)): 1})
+
+
 def test_empty_retry_clears_its_run(spark, scratch):
     tables(spark, scratch)
     new = spark.createDataFrame([(1, 900, "2024-07-30 04:00:00")], schemas.PRICE_HISTORY)
