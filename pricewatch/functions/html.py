@@ -5,10 +5,13 @@ of the first ``div`` with ``itemprop="offers"``. Under the first ``div`` with
 ``value="Description_0"`` sit four nested first-child ``div``s; the innermost
 holds the name element, a whitespace text node and the article-number element.
 
-Each field is located with one regular expression over the page and then
-cleaned with further built-in expressions (tag removal, character-reference
-decoding, Unicode whitespace stripping). Everything stays in the JVM and inside
-whole-stage code generation; no Python runs per page.
+Comments and scripts are emptied first, so markup inside them counts for nothing. The
+price and the start of the name element are located with one regular expression each. An
+element ends at the end tag that brings the depth of elements of its name back to zero:
+where none is nested, a regular expression finds it, otherwise a count over the text split
+at the tags of that name. Texts are then cleaned with further built-in expressions (tag
+removal, character-reference decoding, Unicode whitespace stripping). Everything stays in
+the JVM; no Python runs per page.
 
 The expressions are written as Spark SQL text and turned into one Column each,
 so building them costs one call into the JVM rather than hundreds.
@@ -41,18 +44,18 @@ def _div_with(attribute: str, value: str) -> str:
     return rf"<div(?:[\s/]++{other})*+[\s/]++{attribute}\s*+=\s*+{quoted}{_ATTRIBUTES}"
 
 
+# Comments and scripts: what they hold is no markup. An unclosed one reaches to the end of the page.
+_HIDDEN = r"(?si)<!--.*?(?:-->|\z)|(<(script|style)(?=[\s/>])[^>]*+>).*?(</\2\s*+>|\z)"
+
 # First offers div, then (optionally) the text that opens its first child element.
-PRICE_PATTERN = "(?si)" + _div_with("itemprop", "offers") + rf"(?:{_GAP}<{_PARENT_NAME}{_ATTRIBUTES}([^<]*))?"
-
-# First description div, then (optionally) four nested first-child divs, the
-# innermost div's first child element (name) and second child element (code).
-DESCRIPTION_PATTERN = (
-    "(?si)"
-    + _div_with("value", "Description_0")
-    + rf"(?:(?:{_GAP}{_OPEN_DIV}){{4}}"
-    + rf"{_GAP}<({_PARENT_NAME}){_ATTRIBUTES}(.*?)</\1\s*>"
-    + rf"(?:{_GAP}<({_PARENT_NAME}){_ATTRIBUTES}(.*?)</\3\s*>)?)?"
-)
+PRICE_PATTERN = "(?si)" + _div_with("itemprop", "offers") + rf"(?:{_GAP}<{_PARENT_NAME}{_ATTRIBUTES}(?:<!---->)*+([^<]*))?"
+
+# First description div, then (optionally) four nested first-child divs and all that follows inside the innermost.
+DESCRIPTION_PATTERN = "(?si)" + _div_with("value", "Description_0") + rf"(?:(?:{_GAP}{_OPEN_DIV}){{4}}(.*))?"
+
+# The start tag of the next element, and a whole element that holds no other of its name.
+_START_PATTERN = rf"(?si)^{_GAP}<({_PARENT_NAME}){_ATTRIBUTES}"
+_FLAT_PATTERN = rf"{_START_PATTERN}([^<]*+(?:<(?!/?\1[\s/>])[^<]*+)*+)</\1\s*+>"
 
 # The standard's named character references, as name=code points in hexadecimal UTF-32.
 NAMED_REFERENCES = "|".join(
@@ -102,6 +105,12 @@ def element_text_sql(inner_html: str) -> str:
     return strip_sql(decode_references_sql(f"regexp_replace({inner_html}, {raw('(?s)<!--.*?-->|<[^>]*>')}, '')"))
 
 
+def visible_sql(html: str) -> str:
+    """SQL for the page with its comments and scripts emptied."""
+    emptied = f"regexp_replace({html}, {raw(_HIDDEN)}, '$1<!---->$3')"
+    return f"CASE WHEN {html} RLIKE {raw('(?i)<(?:!--|script|style)')} THEN {emptied} ELSE {html} END"
+
+
 def price_text_sql(html: str) -> str:
     return f"regexp_extract({html}, {raw(PRICE_PATTERN)}, 1)"
 
@@ -112,9 +121,35 @@ def parse_price_sql(raw_text: str) -> str:
     return f"CASE WHEN {compact} RLIKE {raw(DIGITS_PATTERN)} THEN try_cast({compact} AS BIGINT) END"
 
 
-def description_block_sql(html: str) -> str:
-    return f"regexp_extract({html}, {raw(DESCRIPTION_PATTERN)}, 0)"
-
-
-def description_field_sql(block: str, group: int) -> str:
-    return f"regexp_extract({block}, {raw(DESCRIPTION_PATTERN)}, {group})"
+def description_sql(html: str) -> str:
+    """SQL for what follows the start of the div that holds name and article number."""
+    return f"regexp_extract({html}, {raw(DESCRIPTION_PATTERN)}, 1)"
+
+
+def flat_element_sql(text: str) -> str:
+    """SQL for the element that ``text`` begins with, if it holds no other of its name; else an empty text."""
+    return f"regexp_extract({text}, {raw(_FLAT_PATTERN)}, 0)"
+
+
+def element_sql(text: str, flat: str) -> str:
+    """SQL for the element that ``text`` begins with, as a struct of its ``inner`` markup and what comes ``after`` it.
+
+    ``flat`` is the column of :func:`flat_element_sql`. NULL if there is no element or it has no end.
+    """
+    start = f"regexp_extract({text}, {raw(_START_PATTERN)}, 0)"
+    tag = f"'\\\\Q', regexp_extract({text}, {raw(_START_PATTERN)}, 1), '\\\\E[\\\\s/>]'"
+    parts = f"split(substring({text}, length({start}) + 1), concat('(?i)(?=</?', {tag}, ')'))"
+    depth = f"CASE WHEN p RLIKE concat('(?i)^</', {tag}) THEN -1 WHEN p RLIKE concat('(?i)^<', {tag}) THEN 1 ELSE 0 END"
+    # Every part but the first begins with a tag of the element's name.
+    counted = (
+        "aggregate(parts, named_struct('depth', 1, 'seen', 0, 'end', 0), (s, p) -> named_struct("
+        f"'depth', s.depth + {depth}, 'seen', s.seen + 1, "
+        f"'end', CASE WHEN s.end = 0 AND s.depth + {depth} = 0 THEN s.seen + 1 ELSE s.end END))"
+    )
+    ended = (
+        "named_struct('inner', array_join(slice(parts, 1, end - 1), ''), "
+        f"'after', regexp_replace(array_join(slice(parts, end, size(parts)), ''), {raw('^</[^>]*+>')}, ''))"
+    )
+    nested = f"transform(transform(array({parts}), parts -> named_struct('parts', parts, 'end', {counted}.end)), e -> CASE WHEN e.end > 0 THEN {ended.replace('parts', 'e.parts').replace('end -', 'e.end -').replace(', end,', ', e.end,')} END)[0]"
+    whole = f"named_struct('inner', regexp_extract({flat}, {raw(_FLAT_PATTERN)}, 2), 'after', substring({text}, length({flat}) + 1))"
+    return f"CASE WHEN {flat} != '' THEN {whole} WHEN {start} != '' THEN {nested} END"

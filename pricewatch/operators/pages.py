@@ -32,29 +32,24 @@ def extract_products(pages: DataFrame, shift: str = CLOCK_SHIFT, keep: tuple[str
     """Parse every page into article number, name, price and observation time.
 
     One output row per input row. Failed pages carry ``reject_reason`` and NULL
-    fields; good pages have ``reject_reason`` NULL. The page is scanned twice by
-    regular expressions (price, description block); the name and code are then
-    read from the small description block, and the page text is dropped.
+    fields; good pages have ``reject_reason`` NULL. Each column is read from the one
+    before it in a step of its own, so that no text is searched twice, and the page text
+    is dropped on the way.
     """
-    located = pages.select(
-        "link",
-        "fetched_at",
-        *keep,
-        F.expr("html IS NULL OR html = ''").alias("missing"),
-        F.expr(H.parse_price_sql(H.price_text_sql("html"))).alias("price"),
-        F.expr(H.description_block_sql("html")).alias("block"),
-    )
-    fields = located.select(
-        "link",
-        "fetched_at",
-        *keep,
-        "missing",
-        "price",
-        F.expr(f"{H.description_field_sql('block', 1)} != ''").alias("name_found"),
-        F.expr(H.element_text_sql(H.description_field_sql("block", 2))).alias("name"),
-        F.expr(f"{H.description_field_sql('block', 3)} != ''").alias("code_found"),
-        F.expr(H.element_text_sql(H.description_field_sql("block", 4))).alias("code_text"),
-    )
+    given = ["link", "fetched_at", *keep]
+    rows = pages.select(*given, F.expr("html IS NULL OR html = ''").alias("missing"), F.expr(H.visible_sql("html")).alias("page"))
+    rows = rows.select(
+        *given, "missing", F.expr(H.parse_price_sql(H.price_text_sql("page"))).alias("price"),
+        F.expr(H.description_sql("page")).alias("rest"))
+    rows = rows.withColumn("flat", F.expr(H.flat_element_sql("rest")))
+    rows = rows.select(*given, "missing", "price", F.expr(H.element_sql("rest", "flat")).alias("named"))
+    rows = rows.select(*given, "missing", "price", F.col("named.inner").alias("named"), F.col("named.after").alias("rest"))
+    rows = rows.withColumn("flat", F.expr(H.flat_element_sql("rest")))
+    rows = rows.withColumn("coded", F.expr(H.element_sql("rest", "flat"))["inner"])
+    fields = rows.select(
+        *given, "missing", "price", F.expr("named IS NOT NULL").alias("name_found"),
+        F.expr(H.element_text_sql("named")).alias("name"), F.expr("coded IS NOT NULL").alias("code_found"),
+        F.expr(H.element_text_sql("coded")).alias("code_text"))
     code = F.expr(f"CASE WHEN code_found AND code_text RLIKE {H.raw(DIGITS_PATTERN)} THEN try_cast(code_text AS BIGINT) END")
     reason = F.expr(
         f"CASE WHEN missing THEN '{NO_PAGE}' WHEN price IS NULL THEN '{BAD_PRICE}' "

@@ -43,6 +43,14 @@ EDGE_PAGES = [
     ("value-in-other-attribute", "<div title='itemprop=\"offers\"'><b>9</b></div>" + page("5", "Name", "8"), (None, 8, "Name", 5)),
     ("named-references", page("5", "&laquo;Caf&eacute;&raquo; &mdash; &NotEqualTilde; &unknown;", "8"), (None, 8, "«Café» — ≂̸ &unknown;", 5)),
     ("long-references", page("5", "&#000000000065;&#x0000000042;", "8"), (None, 8, "AB", 5)),
+    ("offer-in-comment", '<!-- <div itemprop="offers"><div>1</div></div> -->' + page("990", "Name", "8"), (None, 8, "Name", 990)),
+    ("offer-in-script", "<script>x = '<div itemprop=\"offers\"><div>1</div></div>'</script>" + page("990", "Name", "8"), (None, 8, "Name", 990)),
+    ("comment-in-price", page("<!-- was 7 -->5<!-- 6 -->0", "Name", "8"), (None, 8, "Name", 5)),
+    ("nested-div-in-name", page("5", "<div>New</div> <div class=x>Na<div>me</div></div>", "8"), (None, 8, "New Name", 5)),
+    ("nested-spans", page("5", "A", "8").replace("<div>A</div> <div>8</div>", "<SPAN>A <span>B</span></span> <span><span> 8</span></SPAN>"), (None, 8, "A B", 5)),
+    ("other-tag-alike", page("5", "A", "8").replace("<div>A</div>", "<b>A<br><bdi>B</bdi></b>"), (None, 8, "AB", 5)),
+    ("commented-end-tag", page("5", "A<!-- </div> -->B", "8"), (None, 8, "AB", 5)),
+    ("one-element", page("5", "<div>A</div>", "8").replace(" <div>8</div>", ""), ("bad_code", None, None, None)),
     ("not-found", "<html><body><h1>404</h1></body></html>", ("bad_price", None, None, None)),
     ("empty", "", ("no_page", None, None, None)),
     ("missing", None, ("no_page", None, None, None)),
