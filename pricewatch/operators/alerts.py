@@ -27,9 +27,8 @@ ALERT_COLUMNS = ["user_id", "goods_name", "link"]
 # "Good news from your watch list." / "These products are cheaper now:".
 DEFAULT_HEADER = "Хорошие новости по вашему списку\\.\nЭти товары подешевели:"
 
-# Each product's subscribers meet its catalogue rows in so many groups, so that the
-# alerts of a product followed by very many users are made by as many tasks.
-GROUPS = 16
+# Users times catalogue rows that one task is meant to pair for one product.
+PAIRS_PER_TASK = 1_000_000
 BULLET = "\n•"
 PARSE_MODE = "MarkdownV2"
 
@@ -63,15 +62,37 @@ def _thresholds(subscriptions: DataFrame) -> DataFrame:
     return set_.groupBy("user_id", KEY).agg(F.min("discount_percent").alias("discount_percent"))
 
 
-def alerts_for_matches(matches: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+def crowded_products(subscriptions: DataFrame, products: DataFrame, pairs: int = PAIRS_PER_TASK) -> DataFrame:
+    """Products whose followers and catalogue rows make more than ``pairs`` pairs, with the ``groups`` to split them into.
+
+    Both sides are counted with repeats, so this is an upper bound; it takes no look at prices.
+    """
+    count = F.count(F.lit(1)).cast("double")
+    followers = subscriptions.where(F.col("discount_percent").isNotNull()).groupBy(KEY).agg(count.alias("followers"))
+    rows = products.groupBy(KEY).agg(count.alias("rows"))
+    return followers.join(rows, KEY).where(F.col("followers") * F.col("rows") > pairs).select(
+        KEY, F.ceil(F.least(F.col("followers") * F.col("rows") / pairs, "followers")).cast("int").alias("groups"))
+
+
+def alerts_for_matches(
+    matches: DataFrame, products: DataFrame, subscriptions: DataFrame, *more: str, pairs: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Pair each matched ``(user_id, vendor_code)`` with every catalogue row of the product.
 
-    Columns of ``matches`` named in ``more`` come first in the result.
+    The few products with very many pairs are split: their users fall into groups, each of
+    which meets its own copy of the product's rows. All other rows meet as they are, and
+    without such products nothing is grouped. Columns of ``matches`` named in ``more`` come
+    first in the result.
     """
-    group = F.coalesce(F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)), F.lit(0)).cast("int")
-    pairs = matches.select(*more, "user_id", KEY, group.alias("group"))
-    items = _catalogue(products).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
-    return pairs.join(items, [KEY, "group"]).select(*more, *ALERT_COLUMNS).dropDuplicates()
+    users, items, keys = matches.select(*more, "user_id", KEY), _catalogue(products), [KEY]
+    crowded = crowded_products(subscriptions, products, pairs)
+    if not crowded.isEmpty():
+        groups = F.coalesce("groups", F.lit(1))
+        group = F.coalesce(F.pmod(F.xxhash64("user_id"), groups), F.lit(0)).cast("int")
+        users = users.join(crowded, KEY, "left").withColumn("group", group)
+        items = items.join(crowded, KEY, "left").withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1))).drop("groups")
+        keys.append("group")
+    return users.join(items, keys).select(*more, *ALERT_COLUMNS).dropDuplicates()
 
 
 def drop_matches(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -86,7 +107,7 @@ def drop_matches(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def price_drop_alerts(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
     """Users to alert, by the documented rule, about each product and link that dropped."""
-    return alerts_for_matches(drop_matches(hist.latest_steps(history), subscriptions), products)
+    return alerts_for_matches(drop_matches(hist.latest_steps(history), subscriptions), products, subscriptions)
 
 
 def alert_fanout(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
@@ -113,7 +134,7 @@ def coded_matches(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def alerts_as_coded(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
     """User alerts under the legacy rule (fires on rises)."""
-    return alerts_for_matches(coded_matches(hist.latest_price_change(history), subscriptions), products)
+    return alerts_for_matches(coded_matches(hist.latest_price_change(history), subscriptions), products, subscriptions)
 
 
 def alert_rule_diff(history: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
@@ -213,7 +234,7 @@ def crawl_replay_alerts(history: DataFrame, subscriptions: DataFrame, products:
     matches = steps.join(_thresholds(subscriptions), KEY).where(
         drop_rule(F.col("prev_price"), F.col("price"), F.col("discount_percent"))
     )
-    return alerts_for_matches(matches, products, "crawl_start")
+    return alerts_for_matches(matches, products, subscriptions, "crawl_start")
 
 
 PRICE_DROP_ALERTS_SQL = """

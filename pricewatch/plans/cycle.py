@@ -63,7 +63,7 @@ def cycle_alerts(
 ) -> DataFrame:
     """Alerts a cycle sends: fresh drops (``drop``), or every coded match (``as_coded``)."""
     if rule == DROP:
-        return AL.alerts_for_matches(AL.drop_matches(fresh_steps(history, observations), subscriptions), products)
+        return AL.alerts_for_matches(AL.drop_matches(fresh_steps(history, observations), subscriptions), products, subscriptions)
     if rule == AS_CODED:
         combined = history.select("vendor_code", "price", "datetime").unionByName(
             observations.select("vendor_code", "price", "datetime")
@@ -191,7 +191,8 @@ def alerts_from_state(
     state = ST.read_runs(spark, root, "latest_state").where(F.col(ST.RUN) == number).drop(ST.RUN)
     carried = observations.select("vendor_code", "datetime").distinct()
     fresh = state.join(carried, ["vendor_code", "datetime"], "left_semi")
-    return AL.alerts_for_matches(AL.drop_matches(fresh, ST.read_stored(spark, root, "subscriptions")), products)
+    subscriptions = ST.read_stored(spark, root, "subscriptions")
+    return AL.alerts_for_matches(AL.drop_matches(fresh, subscriptions), products, subscriptions)
 
 
 def store_watches(spark: SparkSession, root: str, resolved: DataFrame, run_id: str) -> None:

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from pricewatch.operators import alerts as AL
+from pricewatch.operators import history as HI
 from pricewatch.plans import reports as R
+from pricewatch.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -25,9 +28,17 @@ def test_newest_timestamps_are_limited_before_any_shuffle(spark, sf001, job):
     assert partial and not any("Exchange" in line for line in lines[max(partial):])
 
 
-def test_alerts_of_a_popular_product_are_made_in_groups(spark, sf001):
-    text = plan(R.price_drop_alerts(spark, sf001))
-    assert re.search(r"Join \[vendor_code#\d+L?, group#\d+\]", text)
+def test_only_popular_products_are_split_into_groups(spark, sf001):
+    history, subscriptions, products = (read_table(spark, sf001, n) for n in ("price_history", "subscriptions", "products"))
+    matches = AL.drop_matches(HI.latest_steps(history), subscriptions).checkpoint()
+    whole = AL.alerts_for_matches(matches, products, subscriptions)
+    assert not re.search(r"Join \[vendor_code#\d+L?, group#\d+\]", plan(whole))
+    split = AL.alerts_for_matches(matches, products, subscriptions, pairs=50)
+    assert re.search(r"Join \[vendor_code#\d+L?, group#\d+\]", plan(split))
+    assert sorted(split.collect()) == sorted(whole.collect())
+    crowded = AL.crowded_products(subscriptions, products, 50)
+    assert max(r.groups for r in crowded.collect()) > 16
+    assert crowded.count() < products.select("vendor_code").distinct().count() / 10
 
 
 def test_extraction_runs_without_python(spark, sf001):
