@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -45,16 +47,15 @@ ASIDE = re.compile(
     r"share|sharing|social|widget|toolbar|contentinfo|complementary|search)(?![a-z])",
     re.I,
 )
+#: A comment, a declaration or a tag. A tag without an end ends before the next ``<``, so no text is searched twice.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|(?=<))""", re.S
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 SPACE = re.compile(r"\s+")
-#: Two pages are aligned by a full table up to so many pairs of lines.
-TABLE_CELLS = 4_000_000
-#: A line's number has its length, up to this, in the lowest bits.
-LONGEST = (1 << 16) - 1
+#: The lowest bits of a line's number hold its length; no text is longer than this.
+LENGTH = (1 << 31) - 1
 
 
 def _kind(name: str, attributes: str) -> str:
@@ -116,6 +117,7 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
     out: list[tuple[int, bool, str]] = []
     parts: list[str] = []
     open_: list[tuple[str, int, bool]] = []  # name, region and kept around it
+    names: Counter[str] = Counter()  # how often each name is in open_
     around, kinds, sizes, headings = [0], ["page"], [0], []
     region, kept = 0, False
     at = 0
@@ -139,12 +141,14 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
         if name not in INLINE:
             flush()
         if tag[1]:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == name:
-                    flush() if region != open_[depth][1] else None
-                    _, region, kept = open_[depth]
-                    del open_[depth:]
-                    break
+            if names[name]:
+                closed = ""
+                while closed != name:
+                    closed, outside, kept_outside = open_.pop()
+                    names[closed] -= 1
+                if region != outside:
+                    flush()
+                region, kept = outside, kept_outside
         elif name == "svg" and tag[3].endswith("/"):
             continue
         elif name in RAW:
@@ -153,6 +157,7 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
         elif name not in VOID and not tag[3].endswith("/"):
             kind = "" if name == "header" and kept else _kind(name, tag[3])
             open_.append((name, region, kept))
+            names[name] += 1
             if kind:
                 flush()
                 around.append(region)
@@ -166,9 +171,11 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
     return [(kept, text) for region, kept, text in out if stays[region]]
 
 
-def _lengths(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
-    """For each start of ``a``, the longest common subsequence's length with every start of ``b``."""
-    row = np.zeros(len(b) + 1, "int32")
+def _lengths(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> Iterator[np.ndarray]:
+    """For each start of ``a``, the longest common subsequence's length with every start of ``b``.
+
+    ``row`` has these lengths for what comes before ``a``.
+    """
     yield row
     for x in a:
         step = np.maximum(row[1:], np.where(b == x, row[:-1] + 1, 0))
@@ -176,35 +183,33 @@ def _lengths(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
         yield row
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> list[int]:
-    """Places in ``a`` of a longest common subsequence with ``b``.
+def _common(a: np.ndarray, b: np.ndarray, step: int = 0) -> list[int]:
+    """Places in ``a`` of a longest common subsequence with ``b``, last one first.
 
-    Long inputs are halved where the lengths from both ends add up to the most
-    (Hirschberg), so memory grows with their length and not with its square.
+    They are read off the table of lengths from its end. Only every ``step``-th row is
+    kept, and the rows between are computed again when they are reached, so memory grows
+    with the root of the table's size times a row, and the result is that of the full table.
     """
-    if not len(a) or not len(b):
-        return []
-    if len(a) == 1:
-        return [0] if (b == a[0]).any() else []
-    if len(a) * len(b) > TABLE_CELLS:
-        half = len(a) // 2
-        for ahead in _lengths(a[:half], b):
-            pass
-        for behind in _lengths(a[half:][::-1], b[::-1]):
-            pass
-        cut = int(np.argmax(ahead + behind[::-1]))
-        return _common(a[:half], b[:cut]) + [half + i for i in _common(a[half:], b[cut:])]
-    rows = list(_lengths(a, b))
+    step = step or max(64, isqrt(len(a)))
+    row = np.zeros(len(b) + 1, "int32")
+    kept = [row]
+    if len(a) > step:
+        kept = [row for i, row in enumerate(_lengths(a, b, row)) if i % step == 0 and i < len(a)]
     found = []
     i, j = len(a), len(b)
-    while i and j:
-        if rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        elif rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            found.append(i)
+    for part in range(len(kept) - 1, -1, -1):
+        start = part * step
+        rows = list(_lengths(a[start:i], b, kept[part]))
+        while i > start and j:
+            if rows[i - start][j] == rows[i - start][j - 1]:
+                j -= 1
+            elif rows[i - start][j] == rows[i - start - 1][j]:
+                i -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append(i)
+        if not j:
+            break
     return found
 
 
@@ -225,8 +230,8 @@ def shared_lines(mine: list, other: list) -> set[int]:
 
 def near_copy(mine: np.ndarray, other: np.ndarray) -> bool:
     """Whether the page with more text has over half of it in lines that the other has too."""
-    mine, other = sorted((np.abs(mine), np.abs(other)), key=lambda x: int((x & LONGEST).sum()))[::-1]
-    size = mine & LONGEST
+    mine, other = sorted((np.abs(mine), np.abs(other)), key=lambda x: int((x & LENGTH).sum()))[::-1]
+    size = mine & LENGTH
     return bool(2 * size[np.isin(mine, other)].sum() > size.sum())
 
 
@@ -363,7 +368,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         import xxhash
 
         def number(kept: bool, text: str) -> int:
-            return (-1 if kept else 1) * (xxhash.xxh64_intdigest(text) >> 18 << 16 | min(len(text), LONGEST))
+            return (-1 if kept else 1) * (xxhash.xxh32_intdigest(text) << 31 | len(text))
 
         return [np.array([number(*b) for b in blocks(t)], "int64").tobytes() for t in texts]
 

@@ -13,7 +13,7 @@ row repeats its findings. A missing source counts as an owner of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.common import checked_broadcast, table
@@ -33,14 +33,14 @@ KINDS = [p[0] for p in PATTERNS]
 STATED = 3
 #: A value in more documents than this does not look live even with one owner.
 FEW_DOCUMENTS = 20
-SPAN = "struct<start: int, kind: int, end: int, value: bigint>"
+MATCH = "struct<kind: int, gap: int, size: int, value: bigint>"
 
 
-def candidates(text: Column, kind: int) -> Column:
-    """All matches of one pattern as structs of start, kind, end (code points) and value hash.
+def matches(text: Column, kind: int) -> Column:
+    """All matches of one pattern in order, each with its length, the length of text before it and its value's hash.
 
-    Splitting a text at the matches and extracting them give the lengths between and
-    of the matches, whose running sum is where each one starts.
+    Splitting a text at the matches gives what lies between them. A match that is too
+    short to count has no hash.
     """
     _, pattern, group, least, test = PATTERNS[kind]
     regex = F.lit(pattern)
@@ -49,33 +49,35 @@ def candidates(text: Column, kind: int) -> Column:
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("size"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
     )
-
-    def add(a: Column, x: Column) -> Column:
-        start = a["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(x["value"]).alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.array_append(a["found"], span))
-                        .otherwise(a["found"]).alias("found"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(text.rlike(test), found).otherwise(none)
+    value = lambda x: F.when(F.length(x["value"]) >= least, F.xxhash64(x["value"]))
+    found = F.transform(
+        F.filter(pairs, lambda x: x["size"].isNotNull()),
+        lambda x: F.struct(F.lit(kind).alias("kind"), x["gap"].alias("gap"), x["size"].alias("size"), value(x).alias("value")),
+    )
+    return F.when(text.rlike(test), found).otherwise(F.array().cast(f"array<{MATCH}>"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``found``, its candidates by start and kind with their owners and documents."""
+    """Per row of ``docs``: ``found``, its candidates by start and kind with their owners and documents.
+
+    Where a match ends is a running sum over the matches of its text, so the work grows
+    with their number and not with its square.
+    """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = F.concat(*(candidates(text, k) for k in range(len(PATTERNS))))
+    found = F.concat(*(matches(text, k) for k in range(len(PATTERNS))))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), F.col("source").alias("owner"),
                        found.alias("found")).checkpoint()
-    each = rows.select("_row", "doc_id", "owner", F.explode_outer("found").alias("x"))
-    each = each.select("_row", "doc_id", "owner", "x.*")
+    each = rows.select("_row", "doc_id", "owner", F.posexplode_outer("found").alias("place", "x"))
+    each = each.select("_row", "doc_id", "owner", "place", "x.*").repartition("_row")
+    upto = Window.partitionBy("_row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    each = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto).cast("int"))
+    each = each.withColumn("start", F.col("end") - F.col("size"))
     by_owner = each.where("value IS NOT NULL").groupBy("value", "owner").agg(F.count_distinct("_row").alias("n"))
     shared = by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_documents"))
     shared = shared.where("n_documents > 1").checkpoint()
     known = each.join(checked_broadcast(shared), "value", "left").fillna(1, ["n_owners", "n_documents"])
-    span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end", "n_owners", "n_documents"))
+    span = F.when(F.col("value").isNotNull(), F.struct("start", "kind", "end", "n_owners", "n_documents"))
     return known.groupBy("_row", "doc_id").agg(F.array_sort(F.collect_list(span)).alias("found")).drop("_row")
 
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import re
+import time
 import tracemalloc
 from collections import Counter
 
@@ -268,7 +269,18 @@ def test_a_closed_drawing_hides_no_text():
     assert [text for _, text in html.blocks(page)] == ["a", "b", "c", "d"]
 
 
-def test_long_tables_are_aligned_in_little_memory(monkeypatch):
+def test_tags_without_an_end():
+    assert [text for _, text in html.blocks('<div class="x" <p>a</p>b <i>c</i> 1 < 2')] == ["a", "b c 1 < 2"]
+    for piece in ("<a ", "<a", "<div>", "</p><div>", '<a "', "<a '\""):
+        times = []
+        for n in (20_000, 80_000):
+            begun = time.process_time()
+            html.blocks(piece * n)
+            times.append(time.process_time() - begun)
+        assert times[1] < 10 * times[0] + 0.1, piece
+
+
+def test_long_tables_are_aligned_in_little_memory():
     rnd = np.random.default_rng(3)
     a, b = (rnd.integers(0, 4, 4000).tolist() for _ in range(2))
     tracemalloc.start()
@@ -276,8 +288,8 @@ def test_long_tables_are_aligned_in_little_memory(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 4 * len(a) * len(b) / 2
-    monkeypatch.setattr(html, "TABLE_CELLS", len(a) * len(b))
-    assert len(found) == len(html.shared_lines(a, b))
+    x, y = np.array(a[:300]), np.array(b[:300])
+    assert len({tuple(html._common(x, y, step)) for step in (1, 7, 64, 299, 300, 301)}) == 1
     rest = iter(b)
     assert all(a[i] in rest for i in sorted(found))
 

@@ -167,3 +167,10 @@ def test_secrets_tell_copied_from_live(spark):
     assert [x.n_owners for x in got[2]] == [2, 1] and got[3] == []
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made-up credentials, every second one too short to count.
+    one = "é token=abcdef token=abc "
+    docs = spark.createDataFrame([(1, "a", one * 40_000)], "doc_id long, source string, text string")
+    found = secrets.find_secrets(docs).selectExpr("size(found) AS n", "found[39999] AS last", "found[1].start AS second").first()
+    assert found.n == 40_000 and found.second == len(one) + 2
+    assert (found.last.start, found.last.end) == (39_999 * len(one) + 2, 39_999 * len(one) + 14)
