@@ -222,7 +222,7 @@ def crawl_steps(history: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(KEY, "crawl_start").orderBy(F.col("datetime").desc())
     newest = stepped.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") == 1)
     return newest.select(
-        KEY, "crawl_start", "price", F.col("prev_distinct").alias("prev_price")
+        KEY, "crawl_start", "datetime", "price", F.col("prev_distinct").alias("prev_price")
     ).where(F.col("crawl_start").isNotNull())
 
 

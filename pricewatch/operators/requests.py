@@ -25,6 +25,9 @@ BAD_DISCOUNT = "bad_discount"
 # The threshold reply that opts out of alerts while still tracking the product.
 OPT_OUT = "-"
 
+# Minutes of one link's requests and fetches that one task puts in order.
+SPAN_MINUTES = 10
+
 
 def _link(domain: str) -> tuple[Column, Column]:
     """The shop link in ``link_text`` (NULL unless fine) and the status of finding it."""
@@ -75,49 +78,55 @@ def parse_watch_requests(requests: DataFrame, domain: str = SHOP_DOMAIN) -> Data
     return parsed.withColumn("status", status)
 
 
+def _span(at: Column) -> Column:
+    """The stretch of ``SPAN_MINUTES`` that a time falls in, as a number that grows with time."""
+    return F.floor(F.unix_seconds(at.cast("timestamp")) / (60 * SPAN_MINUTES))
+
+
 def next_fetch(asks: DataFrame, fetches: DataFrame) -> DataFrame:
     """As-of join: for each ask ``(request_id, link, received_at)`` the first fetch of
     exactly that link at or after ``received_at``.
 
-    Within one link and day, asks and fetches are unioned and ordered by time,
-    fetches before asks at equal times, and each ask takes the nearest fetch that
-    follows it (a newest-first running ``last``, one linear pass). An ask with no
-    later fetch that day takes the first fetch of the next day that has one, from
-    a one-row-per-link-and-day summary. No window spans a link's whole timeline,
-    and no ask is paired with every fetch of its link.
+    A link's time line is cut into short spans. Within one, asks and fetches are unioned
+    and ordered by time, fetches before asks at equal times, and each ask takes the
+    nearest fetch that follows it (a newest-first running ``last``, one linear pass). An
+    ask with no later fetch in its span takes the first fetch of the next span that has
+    one, from a summary of one row per link and span. So a link with most of a day's
+    pages is spread over many tasks, and no ask is paired with every fetch of its link.
     """
     page = F.struct("fetched_at", "vendor_code", "goods_name", "price", "reject_reason")
     fetch_rows = fetches.select(
         "link",
         F.col("fetched_at").alias("at"),
-        F.to_date("fetched_at").alias("day"),
+        _span(F.col("fetched_at")).alias("span"),
         F.lit(1).alias("kind"),
         F.lit(None).cast("bigint").alias("request_id"),
         page.alias("page"),
     )
+    no_page = F.lit(None).cast(fetch_rows.schema["page"].dataType).alias("page")
     ask_rows = asks.select(
         "link",
         F.col("received_at").alias("at"),
-        F.to_date("received_at").alias("day"),
+        _span(F.col("received_at")).alias("span"),
         F.lit(0).alias("kind"),
         "request_id",
-        F.lit(None).cast(fetch_rows.schema["page"].dataType).alias("page"),
+        no_page,
     )
-    in_day = Window.partitionBy("link", "day").orderBy(F.col("at").desc(), F.col("kind").desc()).rowsBetween(
+    in_span = Window.partitionBy("link", "span").orderBy(F.col("at").desc(), F.col("kind").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    scanned = fetch_rows.unionByName(ask_rows).withColumn("same_day", F.last("page", ignorenulls=True).over(in_day))
-    answered = scanned.where(F.col("kind") == 0).select("request_id", "link", "day", "same_day")
-    days = (
-        fetch_rows.select("link", "day", "page")
-        .unionByName(answered.select("link", "day", F.lit(None).cast(fetch_rows.schema["page"].dataType).alias("page")))
-        .groupBy("link", "day")
+    scanned = fetch_rows.unionByName(ask_rows).withColumn("same_span", F.last("page", ignorenulls=True).over(in_span))
+    answered = scanned.where(F.col("kind") == 0).select("request_id", "link", "span", "same_span")
+    spans = (
+        fetch_rows.select("link", "span", "page")
+        .unionByName(answered.select("link", "span", no_page))
+        .groupBy("link", "span")
         .agg(F.min("page").alias("first"))
     )
-    later_days = Window.partitionBy("link").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("link", "day", F.last("first", ignorenulls=True).over(later_days).alias("next_day"))
-    return answered.join(carried, ["link", "day"], "left").select(
-        "request_id", F.coalesce("same_day", "next_day").alias("found")
+    later = Window.partitionBy("link").orderBy(F.col("span").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("link", "span", F.last("first", ignorenulls=True).over(later).alias("next_span"))
+    return answered.join(carried, ["link", "span"], "left").select(
+        "request_id", F.coalesce("same_span", "next_span").alias("found")
     )
 
 

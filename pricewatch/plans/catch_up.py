@@ -14,12 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import alerts as AL
+from pricewatch.operators.history import KEY
 from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.plans import cycle as CY
 from pricewatch.plans import store as ST
+from pricewatch.plans.marks import mark, marks
 from pricewatch.session import shared_dir
 
+LATE = " late "
+IS_CRAWL = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+
+
+def _crawl_of_run() -> Column:
+    """The start of the crawl whose run a row is of, or of the one that the run came late for."""
+    return F.substring(ST.RUN, 1, 19)
+
 
 def _crawl() -> Column:
     return F.date_format(F.window("fetched_at", "6 hours", startTime="1 hour")["start"], PG.DATETIME_FORMAT)
@@ -41,9 +51,9 @@ def ingest_late(spark: SparkSession, root: str, pages: DataFrame, done: list[str
     Only links that their crawl knew count. The run's id sorts right after the last of the
     crawls, so the next one finds the prices among those since the last stored state.
     """
-    tries = (f"{done[-1]} late {i}" for i in itertools.count(1))
+    tries = (f"{done[-1]}{LATE}{i}" for i in itertools.count(1))
     run_id = next(run for run in tries if not ST.is_written(spark, root, "rejects", run))
-    crawl_run = F.when(F.col(ST.RUN).rlike(r"^\d{4}-\d\d-\d\d "), F.col(ST.RUN)).otherwise("")
+    crawl_run = F.when(F.col(ST.RUN).rlike(IS_CRAWL), F.col(ST.RUN)).otherwise("")
     known = ST.read_runs(spark, root, "products").groupBy("link").agg(F.min(crawl_run).alias("_since"))
     late = pages.withColumn("_crawl", _crawl()).where(F.col("_crawl").isin(done)).join(known, "link")
     late = late.where("_since <= _crawl").select(*pages.columns)
@@ -54,6 +64,50 @@ def ingest_late(spark: SparkSession, root: str, pages: DataFrame, done: list[str
         CY.ingest_pages(spark, root, ST.read_stored(spark, root, "products"), late, run_id, missing=False)
 
 
+def _known(spark: SparkSession, root: str, name: str, crawl: str) -> DataFrame:
+    """Rows of a stored table that ``crawl`` knew when it ran."""
+    return ST.read_runs(spark, root, name).where(~F.col(ST.RUN).rlike(IS_CRAWL) | (_crawl_of_run() <= crawl)).drop(ST.RUN)
+
+
+def crawl_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts sent by crawls, ``run_id`` being the start of the crawl whose prices they are about."""
+    return ST.read_runs(spark, root, "alerts").withColumn(ST.RUN, _crawl_of_run())
+
+
+def alert_late(spark: SparkSession, root: str, header: str = AL.DEFAULT_HEADER) -> None:
+    """Send what finished crawls would have sent, had they seen the pages that landed late for them.
+
+    Only steps of products with late prices, from the first of these on, are worked out
+    again, for all crawls at once. What the record of alerts holds for a crawl is not sent
+    again. A mark says which late prices are dealt with, so a stopped job takes them up again.
+    """
+    folder = f"{root.rstrip('/')}/_runs/late_alerts"
+    told = marks(spark, folder)
+    open_ = sorted(set(run for run in ST.written_order(spark, root, "observations") if LATE in run) - {run for _, run in told})
+    if not open_:
+        return
+    seen = ST.read_runs(spark, root, "observations")
+    late = seen.where(F.col(ST.RUN).isin(open_)).groupBy(KEY).agg(F.min("datetime").alias("since")).checkpoint()
+    steps = AL.crawl_steps(ST.read_stored(spark, root, "price_history").join(late, KEY, "left_semi"))
+    steps = steps.join(late, KEY).where("datetime >= since AND price < prev_price")
+    steps = steps.join(seen.select(KEY, "datetime"), [KEY, "datetime"], "left_semi")
+    start = F.col("crawl_start").cast("timestamp_ntz") - F.expr(PG.CLOCK_SHIFT)
+    steps = steps.withColumn("crawl", F.date_format(start, PG.DATETIME_FORMAT)).checkpoint()
+    number = max((n for n, _ in told), default=0) + 1
+    for crawl in sorted(row[0] for row in steps.select("crawl").distinct().collect()):
+        if not ST.is_written(spark, root, "outbox", crawl):
+            continue
+        products, subscriptions = (_known(spark, root, name, crawl) for name in ("products", "subscriptions"))
+        matches = AL.drop_matches(steps.where(F.col("crawl") == crawl), subscriptions)
+        run_id = f"{crawl}{LATE}{number}"
+        sent = ST.read_runs(spark, root, "alerts").where((_crawl_of_run() == crawl) & (F.col(ST.RUN) != run_id)).drop(ST.RUN)
+        missed = AL.alerts_for_matches(matches, products, subscriptions).exceptAll(sent.distinct()).checkpoint()
+        ST.write_run(missed, root, "alerts", run_id)
+        CY.publish_digests(spark, root, missed, run_id, header)
+    for run in open_:
+        mark(spark, folder, run)
+
+
 def catch_up(
     spark: SparkSession, root: str, requests: DataFrame, pages: DataFrame, header: str = AL.DEFAULT_HEADER,
     domain: str = RQ.SHOP_DOMAIN,
@@ -64,7 +118,7 @@ def catch_up(
     run id is its start. It stores new products and subscriptions, observations, rejects,
     alerts and, last of all, messages. A crawl whose messages are written is done and is
     passed over, so a stopped job resumes where it was and a second one adds nothing. Pages
-    that landed later for such a crawl are stored first, without messages.
+    that landed later for such a crawl are stored first, and users hear of drops that only they show.
     """
     shared_dir(spark)
     resolved = RQ.resolve_requests(requests, pages, domain).checkpoint()
@@ -72,6 +126,7 @@ def catch_up(
     done = [crawl for crawl in crawls if ST.is_written(spark, root, "outbox", crawl)]
     if done:
         ingest_late(spark, root, pages, done)
+        alert_late(spark, root, header)
     for crawl in crawls:
         if crawl in done:
             continue

@@ -8,12 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.plans import store as ST
-from pricewatch.plans.catch_up import catch_up
+from pricewatch.plans.catch_up import catch_up, crawl_alerts
 from pricewatch.sources.tables import read_table
+from tests.test_pages import page
 
 TABLES = ("price_history", "products", "subscriptions")
 
@@ -67,3 +69,21 @@ def test_pages_that_land_late_reach_the_history_once(spark, odd, scratch):
         want = Counter(map(tuple, PG.refresh_history(products, pages).collect()))
         assert early < want.total() and Counter(map(tuple, ST.read_stored(spark, scratch, "observations").collect())) == want
         assert ST.read_stored(spark, scratch, "price_history").count() == history.count() + want.total()
+
+
+def test_a_page_that_lands_late_still_alerts_once(spark, scratch):
+    day = "2024-07-29 10:00:00"
+    history = spark.createDataFrame([(1, 100, day), (2, 100, day), (3, 100, day)], schemas.PRICE_HISTORY)
+    products = spark.createDataFrame([(f"l{i}", i, f"N{i}") for i in (1, 2, 3)], schemas.PRODUCTS)
+    subscriptions = spark.createDataFrame([(10, 1, 5), (10, 2, 5), (11, 2, 50), (12, 3, 5)], schemas.SUBSCRIPTIONS)
+    ST.create_tables(spark, scratch, history, products, subscriptions)
+    landed = [("l1", page("50", "N1", "1"), dt.datetime(2024, 7, 30, 1, 5)), ("l3", page("90", "N3", "3"), dt.datetime(2024, 7, 30, 7, 5))]
+    late = [("l2", page("80", "N2", "2"), dt.datetime(2024, 7, 30, 1, 9)), ("l3", page("100", "N3", "3"), dt.datetime(2024, 7, 30, 1, 9))]
+    asks = spark.createDataFrame([], schemas.WATCH_REQUESTS)
+    sent = {("2024-07-30 01:00:00", 10, "N1"): 1, ("2024-07-30 07:00:00", 12, "N3"): 1}
+    for pages in (landed, landed + late, late):
+        catch_up(spark, scratch, asks, spark.createDataFrame(pages, schemas.PAGE_SNAPSHOTS))
+        got = crawl_alerts(spark, scratch).select("run_id", "user_id", "goods_name").collect()
+        assert Counter(map(tuple, got)) == sent
+        assert ST.read_stored(spark, scratch, "outbox").count() == len(sent)
+        sent = sent | {("2024-07-30 01:00:00", 10, "N2"): 1}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
@@ -136,3 +137,18 @@ def test_page_lookup_crosses_days(spark):
         PG.extract_products(pages),
     ).collect()}
     assert found[1].price == 300 and found[2].price == 200 and found[3] is None
+
+
+def test_page_lookup_spreads_one_busy_link(spark):
+    start, rnd = dt.datetime(2024, 7, 30), random.Random(1)
+    fetched, asked = ([start + dt.timedelta(seconds=rnd.randrange(86_400)) for _ in range(n)] for n in (300, 500))
+    fetches = spark.createDataFrame([("a", t, 1, "N", i, None) for i, t in enumerate(fetched)],
+                                    "link string, fetched_at timestamp_ntz, vendor_code long, goods_name string, price long, reject_reason string")
+    asks = spark.createDataFrame(list(enumerate(["a"] * 500)), "request_id long, link string").join(
+        spark.createDataFrame(list(enumerate(asked)), "request_id long, received_at timestamp_ntz"), "request_id")
+    found = RQ.next_fetch(asks, fetches)
+    got = {r.request_id: r.found and r.found.fetched_at for r in found.collect()}
+    assert got == {i: min((f for f in fetched if f >= t), default=None) for i, t in enumerate(asked)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "same_span" in line]
+    assert windows and all("span#" in line.rsplit("[", 2)[-2] for line in windows)

@@ -17,6 +17,7 @@ from pricewatch.plans import cycle as CY
 from pricewatch.plans import store as ST
 from pricewatch.streaming import ingest as SI
 from pricewatch.streaming import requests as SR
+from pricewatch.streaming import state as SS
 
 # Made-up catalogue, subscriptions, history and pages for these tests.
 LINK_A = "https://shop.example/1-a"
@@ -309,3 +310,19 @@ def test_mixed_incremental_and_full_runs_send_what_full_runs_send(spark, scratch
             CY.run_refresh_cycle(spark, root, landed, f"2024-07-30T{6 * i + 1:02}:00", incremental=incremental)
         sent.append(rows(ST.read_runs(spark, root, "outbox")))
     assert sent[0] == sent[1] and sum(sent[0].values()) == 2
+
+
+def test_stream_state_rewrites_only_touched_buckets(spark, scratch):
+    day = "2024-07-{:02d} 10:00:00".format
+    history = spark.createDataFrame([(i, 100 + i, day(1)) for i in range(50)], schemas.PRICE_HISTORY)
+    seen = lambda *new: spark.createDataFrame(list(new), schemas.PRICE_HISTORY)
+    SS.first_state(spark, scratch, "b0", HI.latest_steps(history), seen((7, 90, day(2))), buckets=16)
+    merged = SS.next_state(spark, scratch, "b0", "b1", seen((7, 80, day(3)), (99, 5, day(3))))
+    assert {r.vendor_code: (r.price, r.prev_price) for r in merged.collect()}.items() >= {7: (80, 90), 99: (5, None)}.items()
+    first, second = (SS.places_of(spark, scratch, run) for run in ("b0", "b1"))
+    changed = {b for b in range(16) if first[b] != second[b]}
+    assert 1 <= len(changed) <= 2 and {second[b] for b in changed} == {"b1"}
+    assert SS.next_state(spark, scratch, "b1", "b2", seen()).count() == 0
+    assert SS.places_of(spark, scratch, "b2") == second
+    with pytest.raises(RuntimeError):
+        SS.places_of(spark, scratch, "b9")
