@@ -18,6 +18,7 @@ from pricewatch.operators import charts as CH
 from pricewatch.operators import forecast as FC
 from pricewatch.operators import history as HI
 from pricewatch.operators import insights as IN
+from pricewatch.operators import offers as OF
 from pricewatch.operators import pages as PG
 from pricewatch.operators import requests as RQ
 from pricewatch.sources.tables import read_table
@@ -150,6 +151,14 @@ def tracked_link_pages(spark: SparkSession, root: str) -> DataFrame:
     return PG.tracked_link_pages(_t(spark, root, "products"), _t(spark, root, "page_snapshots"))
 
 
+def back_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    return OF.back_in_stock(_t(spark, root, "products"), _t(spark, root, "subscriptions"), _t(spark, root, "page_snapshots"))
+
+
+def real_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return OF.real_discounts(_t(spark, root, "price_history"))
+
+
 def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
     return IN.crawl_plan(_t(spark, root, "products"), _t(spark, root, "page_snapshots"))
 
