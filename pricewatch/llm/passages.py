@@ -13,7 +13,7 @@ entry is compared with those next to it, across range borders too:
 - only the shared bytes are the same: its windows are sorted one by one, the same way;
 - neither: none of its windows is repeated.
 
-Hashes have 64 bits and runs are compared by two of them. Ordering by the whole key
+Hashes have 64 bits; runs and single windows are compared by two of them. Ordering by the whole key
 spreads even a passage that stands in a third of all texts over many tasks.
 
 Null, empty and short texts lose nothing by themselves. Repeated rows are texts of
@@ -58,19 +58,25 @@ def _mix(h: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random odd number for each byte, and the powers of the base and of its inverse."""
+def _signs(seed: int) -> np.ndarray:
+    """A random odd number for each byte."""
+    return np.random.default_rng(seed).integers(0, 1 << 63, 256, "uint64") * np.uint64(2) + np.uint64(1)
+
+
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base and of its inverse."""
     powers = []
     for b in (BASE, pow(BASE, -1, 1 << 64)):
         p = np.full(CHUNK + LENGTH, b, "uint64")
         p[0] = 1
         powers.append(np.multiply.accumulate(p))
-    return np.random.default_rng(7).integers(0, 1 << 63, 256, "uint64") * np.uint64(2) + np.uint64(1), *powers
+    return tuple(powers)
 
 
-def _hasher(data: bytes):
-    """A function giving the hashes of ``data[start:end]`` for arrays of starts and ends."""
-    signs, powers, inverse = _tables()
+def _hasher(data: bytes, seed: int = 7):
+    """A function giving the hashes of ``data[start:end]`` for arrays of starts and ends; each ``seed`` has its own."""
+    signs, (powers, inverse) = _signs(seed), _powers()
     sums = np.zeros(len(data) + 1, "uint64")
     np.cumsum(signs[np.frombuffer(data, "uint8")] * powers[:len(data)], out=sums[1:])
     return lambda start, end: (sums[end] - sums[start]) * inverse[start]
@@ -126,10 +132,9 @@ def _windows(batches):
                 here = at // CHUNK * CHUNK == begin
                 starts = np.unique(np.repeat(at[here] - begin, n[here]) + np.arange(n[here].sum())
                                    - np.repeat(np.cumsum(n[here]) - n[here], n[here]))
-                hashed = _hasher(data[begin:begin + CHUNK + LENGTH - 1])
-                keys = _mix(hashed(starts, starts + LENGTH)).view("int64")
-                one = np.ones(len(starts), "int64")
-                yield _entries([one * row, starts + begin, one, keys, 0 * one])
+                part, one = data[begin:begin + CHUNK + LENGTH - 1], np.ones(len(starts), "int64")
+                keys = [_mix(_hasher(part, seed)(starts, starts + LENGTH)).view("int64") for seed in (7, 8)]
+                yield _entries([one * row, starts + begin, one, *keys])
 
 
 def _compare(batches):

@@ -103,7 +103,7 @@ class Rule:
 def _grow(x: np.ndarray, y: np.ndarray) -> Rule:
     """Add the condition with the best information gain until no accepted row is covered."""
     names, rule, inside = list(RATIOS), Rule(()), np.ones(len(y), bool)
-    while len(rule.conditions) < 4:
+    while True:
         p, n = y[inside].sum(), (~y[inside]).sum()
         if p == 0 or n == 0:
             break
@@ -138,12 +138,12 @@ def _prune(rule: Rule, x: np.ndarray, y: np.ndarray) -> tuple[Rule, float]:
     return best, worth(best) if options else -1.0
 
 
-def learn_rules(x: np.ndarray, bad: np.ndarray, most: int = 12) -> list[Rule]:
-    """Sequential covering of the ``bad`` rows of ``x`` (columns as ``RATIOS``)."""
+def learn_rules(x: np.ndarray, bad: np.ndarray) -> list[Rule]:
+    """Sequential covering of the ``bad`` rows of ``x`` (columns as ``RATIOS``), until a pruned rule is worth nothing."""
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
     third = np.arange(len(bad)) % 3 == 2
-    while len(rules) < most and bad[left].sum() >= 5:
+    while bad[left].sum() >= 5:
         grow, check = left & ~third, left & third
         rule, worth = _prune(_grow(x[grow], bad[grow]), x[check], bad[check])
         if not rule.conditions or worth <= 0:

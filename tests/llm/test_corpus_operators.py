@@ -92,7 +92,7 @@ def plain_repeats(texts):
 @pytest.mark.parametrize("chunk", [1 << 20, 700])
 def test_repeated_passages(spark, corpus, monkeypatch, chunk):
     monkeypatch.setattr(passages, "CHUNK", chunk)
-    passages._tables.cache_clear()
+    passages._powers.cache_clear()
     docs = corpus.where("text IS NULL OR length(text) < 20000")
     if chunk == 700:  # the tasks run elsewhere with the usual size, so only the runs themselves are compared
         data = prose(1, 900).encode()
@@ -102,7 +102,7 @@ def test_repeated_passages(spark, corpus, monkeypatch, chunk):
     else:
         got = Counter((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passages.without_repeats(docs).collect())
         assert got == plain_repeats([r.text for r in docs.collect()])
-    passages._tables.cache_clear()
+    passages._powers.cache_clear()
 
 
 def test_repeats_in_one_text_and_none_at_all(spark, nothing):
