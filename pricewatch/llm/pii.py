@@ -93,7 +93,7 @@ def _shapes(text: str, cache: dict[bytes, str]) -> list[str]:
     words = text.encode("utf-8", "replace").translate(_CLASS).split()
     if len(cache) > 100_000:
         cache.clear()
-    for w in set(words) - cache.keys():
+    for w in set(words).difference(cache):
         cache[w] = word_shape(w)
     return [cache[w] for w in words]
 

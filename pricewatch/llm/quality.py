@@ -162,10 +162,11 @@ def accepted(rules: list[Rule]) -> Column:
 
 
 def learn_from(stats: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> list[Rule]:
-    """Learn the list from the statistics of at most ``most`` rows labelled in ``quality``."""
+    """Learn the list from the statistics of at most ``most`` rows labelled in ``quality``, one for each id."""
     chosen = labelled_sample(labels, "quality", most)
     ratios = stats.select("doc_id", *(F.expr(e).cast("double").alias(n) for n, e in RATIOS.items()))
-    rows = ratios.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), *RATIOS).toPandas()
+    one = ratios.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "y").agg(F.min(F.struct(*RATIOS)).alias("x"))
+    rows = one.orderBy(F.xxhash64("doc_id")).select("y", "x.*").toPandas()
     return learn_rules(rows[list(RATIOS)].to_numpy(float), rows["y"].to_numpy() == 0)
 
 

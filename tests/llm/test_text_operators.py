@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.llm import pii, quality, secrets, toxicity
@@ -85,6 +86,42 @@ def test_toxicity_reads_threats_without_insults():
         assert not read(harmless)[-1]
 
 
+@pytest.mark.parametrize("text, threat", [
+    # Made-up sentences for the test.
+    ("I will hurt you.", True), ("I am killing you", True), ("Don't move or I will shoot you", True),
+    ("Ich werde dich schlagen!", True), ("Ich schlage dich", True), ("Te voy a matar", True), ("Je vais te frapper", True),
+    ("I won't hurt you.", False), ("I don’t want to hurt you.", False), ("You burn the logs", False),
+    ("Ich werde dich nicht schlagen", False), ("Ich schlage dich nicht", False), ("Je ne te frappe pas", False),
+    ("He said: I will hurt you", False), ("“I will hurt you. Now!” it read", False),
+])
+def test_threats_depend_on_the_order_of_words(text, threat):
+    assert (toxicity.Grammar({}).read(text)[-1] > 0) == threat
+
+
+def test_reported_speech_crosses_a_colon():
+    read = toxicity.Grammar({"grub$": 4.0}).read
+    assert read("He said: you are a grub")[3] > 0 and read('"You grub", it read')[3] > 0
+    assert not read("You are a grub, he said")[3] and not read("He said so. You are a grub")[3]
+    assert read("You are not a grub")[2] > 0 and not read("You grub are not here")[2]
+    assert read("What a grub you are")[1] > 0 and not read("A grub. You rest")[1]
+
+
+def test_stems_that_chance_explains_are_left_out(spark):
+    rows = [("grub", 20, 0), ("grin", 2, 0), ("the", 100, 900), *((f"w{i}", 0, 1) for i in range(500))]
+    assert toxicity.telling_stems(spark.createDataFrame(rows, "stem string, p long, n long"), 100, 900).keys() == {"grub"}
+
+
+def test_an_id_with_many_rows_is_one_training_text(spark, monkeypatch):
+    # Made-up texts; one id is stored 300 times.
+    rows = [(i, "you are a grub now" if i % 2 else "mild words for you") for i in range(60)] + [(1, "you are a grub now")] * 300
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = []
+    fit = toxicity.fit_logistic
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda x, y: sizes.append(len(y)) or fit(x, y))
+    toxicity.learn(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))
+    assert 0 < sizes[0] <= 60
+
+
 def test_toxicity_of_odd_texts(corpus, nothing, labels):
     kept = toxicity.without_toxic(corpus, labels)
     assert kept.schema == corpus.schema and kept.count() <= corpus.count()
