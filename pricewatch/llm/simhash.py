@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import arrays, nested, per_text, row_ids, small_batches, table
+from pricewatch.llm.common import arrays, checked_broadcast, nested, per_text, row_ids, small_batches, table
 from pricewatch.llm.components import components
 from pricewatch.session import shared_dir
 
@@ -130,11 +130,16 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The row of ``docs`` with the smallest id of each group of near-duplicates, unchanged."""
+    """The row of ``docs`` with the smallest id of each group of near-duplicates, unchanged.
+
+    The rows that go are sent to the texts, so no text is shuffled unless they are too many for that.
+    """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = groups(docs, shingle, radius).groupBy("root").agg(F.min(order).getField("row").alias("row"))
+    found = groups(docs, shingle, radius)
+    first = found.groupBy("root").agg(F.min(order).getField("row").alias("first"))
+    gone = found.join(first, "root").where("row <> first").select("row").checkpoint()
     numbered = nested(docs).withColumn("row", row_ids(docs.sparkSession))
-    return numbered.join(first, "row", "left_semi").select("doc.*")
+    return numbered.join(checked_broadcast(gone), "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
