@@ -135,14 +135,19 @@ def _seconds_of_day(datetime: Column) -> Column:
     return hours * 3600 + minutes * 60 + seconds
 
 
-def _pack_time_price(datetime: Column, price: Column) -> Column:
-    """(time of day, price) as one DECIMAL(38,0) whose order is (time, price) order.
+def _pack_seconds_price(seconds: Column, price: Column) -> Column:
+    """(seconds, price) as one DECIMAL(38,0) whose order is (seconds, price) order.
 
     A maximum over a decimal runs as a hash aggregation; over a struct or a
     string it would need a sort.
     """
     offset = price.cast(_WIDE) - _wide(-(2**63))
-    return (_seconds_of_day(datetime).cast(_WIDE) * _wide(2**64) + offset).cast(_WIDE)
+    return (seconds.cast(_WIDE) * _wide(2**64) + offset).cast(_WIDE)
+
+
+def _pack_time_price(datetime: Column, price: Column) -> Column:
+    """The same for a time of day."""
+    return _pack_seconds_price(_seconds_of_day(datetime), price)
 
 
 def _unpack_price(packed: Column) -> Column:
@@ -156,6 +161,17 @@ def daily_prices(history: DataFrame) -> DataFrame:
     return daily.select(KEY, "day", _unpack_price(F.col("last")).alias("price"))
 
 
+def last_prices(history: DataFrame, span: Column, begins: int) -> DataFrame:
+    """``(vendor_code, span, price)``: the highest price at the latest time of each ``span``.
+
+    A span lasts a day at most and may pass midnight, but not ``begins`` o'clock. Rows without one are left out.
+    """
+    since = F.pmod(_seconds_of_day(F.col("datetime")) - 3600 * begins, F.lit(86400))
+    last = F.max(_pack_seconds_price(since, F.col("price")))
+    spans = history.groupBy(KEY, span.alias("span")).agg(last.alias("last")).where("span IS NOT NULL")
+    return spans.select(KEY, "span", _unpack_price(F.col("last")).alias("price"))
+
+
 def previous_distinct_price(counts: DataFrame) -> DataFrame:
     """Attach ``prev_distinct``: the price of the distinct row just before, per product.
 

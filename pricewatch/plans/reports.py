@@ -16,11 +16,14 @@ from pricewatch.operators import alerts as AL
 from pricewatch.operators import catalogue as CAT
 from pricewatch.operators import charts as CH
 from pricewatch.operators import forecast as FC
+from pricewatch.operators import gradual as GR
 from pricewatch.operators import history as HI
 from pricewatch.operators import insights as IN
 from pricewatch.operators import offers as OF
 from pricewatch.operators import pages as PG
+from pricewatch.operators import priority as PR
 from pricewatch.operators import requests as RQ
+from pricewatch.operators import suggestions as SG
 from pricewatch.sources.tables import read_table
 
 # Product followed by the most users; the default for a single-product history.
@@ -82,6 +85,10 @@ def drop_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.drop_forecast(_t(spark, root, "price_history"))
 
 
+def crawl_priority(spark: SparkSession, root: str) -> DataFrame:
+    return PR.crawl_priority(_t(spark, root, "price_history"))
+
+
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     return IN.crawl_coverage(_t(spark, root, "price_history"))
 
@@ -117,6 +124,14 @@ def crawl_replay_alerts(spark: SparkSession, root: str) -> DataFrame:
     return AL.crawl_replay_alerts(*_alert_inputs(spark, root))
 
 
+def gradual_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return GR.gradual_drop_alerts(_t(spark, root, "price_history"), _t(spark, root, "subscriptions"))
+
+
+def also_followed(spark: SparkSession, root: str) -> DataFrame:
+    return SG.also_followed(_t(spark, root, "subscriptions"), _t(spark, root, "products"))
+
+
 def watchlist_report(spark: SparkSession, root: str) -> DataFrame:
     return IN.watchlist_report(_t(spark, root, "subscriptions"), _t(spark, root, "products"), _t(spark, root, "price_history"))
 
