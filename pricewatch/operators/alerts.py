@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.html import raw
 from pricewatch.functions.text import MARKDOWN_LINK_SPECIALS, MARKDOWN_TEXT_SPECIALS
 from pricewatch.operators import history as hist
+from pricewatch.session import shared_dir
 
 KEY = "vendor_code"
 ALERT_COLUMNS = ["user_id", "goods_name", "link"]
@@ -57,9 +58,20 @@ def _catalogue(products: DataFrame) -> DataFrame:
 
 
 def _thresholds(subscriptions: DataFrame) -> DataFrame:
-    """The lowest threshold of each user and product: both rules hold for it if for any."""
+    """The lowest threshold of each user and product: both rules hold for it if for any.
+
+    They are as many as the subscriptions, so joins merge them and send none through the driver.
+    """
     set_ = subscriptions.where(F.col("discount_percent").isNotNull())
-    return set_.groupBy("user_id", KEY).agg(F.min("discount_percent").alias("discount_percent"))
+    return set_.groupBy("user_id", KEY).agg(F.min("discount_percent").alias("discount_percent")).hint("merge")
+
+
+def _split(users: DataFrame, items: DataFrame, pairs: int) -> DataFrame:
+    """Products whose rows of ``users`` and ``items`` make more than ``pairs`` pairs, with the ``groups`` to split them into."""
+    count = F.count(F.lit(1)).cast("double")
+    both = users.groupBy(KEY).agg(count.alias("users")).join(items.groupBy(KEY).agg(count.alias("rows")), KEY)
+    return both.where(F.col("users") * F.col("rows") > pairs).select(
+        KEY, F.ceil(F.least(F.col("users") * F.col("rows") / pairs, "users")).cast("int").alias("groups"))
 
 
 def crowded_products(subscriptions: DataFrame, products: DataFrame, pairs: int = PAIRS_PER_TASK) -> DataFrame:
@@ -67,11 +79,7 @@ def crowded_products(subscriptions: DataFrame, products: DataFrame, pairs: int =
 
     Both sides are counted with repeats, so this is an upper bound; it takes no look at prices.
     """
-    count = F.count(F.lit(1)).cast("double")
-    followers = subscriptions.where(F.col("discount_percent").isNotNull()).groupBy(KEY).agg(count.alias("followers"))
-    rows = products.groupBy(KEY).agg(count.alias("rows"))
-    return followers.join(rows, KEY).where(F.col("followers") * F.col("rows") > pairs).select(
-        KEY, F.ceil(F.least(F.col("followers") * F.col("rows") / pairs, "followers")).cast("int").alias("groups"))
+    return _split(subscriptions.where(F.col("discount_percent").isNotNull()), products, pairs)
 
 
 def alerts_for_matches(
@@ -79,20 +87,24 @@ def alerts_for_matches(
 ) -> DataFrame:
     """Pair each matched ``(user_id, vendor_code)`` with every catalogue row of the product.
 
-    The few products with very many pairs are split: their users fall into groups, each of
-    which meets its own copy of the product's rows. All other rows meet as they are, and
-    without such products nothing is grouped. Columns of ``matches`` named in ``more`` come
-    first in the result.
+    A product with very many pairs is split: its matches fall into groups, each of which
+    meets its own copy of the product's rows. Only matched products are copied, and in no
+    more groups than their matches need, so there are always fewer copies than results.
+    Where no product could have so many pairs, nothing is counted or grouped. Columns of
+    ``matches`` named in ``more`` come first in the result. The catalogue is merged and never
+    broadcast: packed files make it look far smaller than its rows are in memory.
     """
     users, items, keys = matches.select(*more, "user_id", KEY), _catalogue(products), [KEY]
-    crowded = crowded_products(subscriptions, products, pairs)
-    if not crowded.isEmpty():
+    if not crowded_products(subscriptions, products, pairs).isEmpty():
+        shared_dir(products.sparkSession)
+        users = users.checkpoint()
+        crowded = _split(users, items, pairs)
         groups = F.coalesce("groups", F.lit(1))
-        group = F.coalesce(F.pmod(F.xxhash64("user_id"), groups), F.lit(0)).cast("int")
-        users = users.join(crowded, KEY, "left").withColumn("group", group)
+        group = F.coalesce(F.pmod(F.xxhash64(*more, "user_id"), groups), F.lit(0)).cast("int")
+        users = users.join(crowded, KEY, "left").withColumn("group", group).drop("groups")
         items = items.join(crowded, KEY, "left").withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1))).drop("groups")
         keys.append("group")
-    return users.join(items, keys).select(*more, *ALERT_COLUMNS).dropDuplicates()
+    return users.join(items.hint("merge"), keys).select(*more, *ALERT_COLUMNS).dropDuplicates()
 
 
 def drop_matches(steps: DataFrame, subscriptions: DataFrame) -> DataFrame:

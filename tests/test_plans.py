@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import history as HI
 from pricewatch.plans import reports as R
@@ -41,6 +42,27 @@ def test_only_popular_products_are_split_into_groups(spark, sf001):
     assert crowded.count() < products.select("vendor_code").distinct().count() / 10
 
 
+def rows_made(node, kind: str) -> int:
+    """Rows that nodes of one kind gave in a plan that has run."""
+    inner = [getattr(node, step)() for name, step in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan"))
+             if name in node.getClass().getSimpleName()]
+    children = inner or [node.children().apply(i) for i in range(node.children().size())]
+    own = node.metrics().apply("numOutputRows").value() if node.nodeName() == kind else 0
+    return own + sum(rows_made(child, kind) for child in children)
+
+
+def test_a_popular_product_that_alerts_nobody_is_not_copied(spark):
+    popular = 40
+    subscriptions = spark.createDataFrame([(u, 1, 5) for u in range(popular)] + [(0, 2, 5)], schemas.SUBSCRIPTIONS)
+    products = spark.createDataFrame(
+        [(f"https://shop.example/1?{i}", 1, "One") for i in range(popular)] + [("https://shop.example/2", 2, "Two")],
+        schemas.PRODUCTS)
+    matches = spark.createDataFrame([(0, 2)], "user_id bigint, vendor_code bigint")
+    alerts = AL.alerts_for_matches(matches, products, subscriptions, pairs=50)
+    assert [tuple(row) for row in alerts.collect()] == [(0, "Two", "https://shop.example/2")]
+    assert rows_made(alerts._jdf.queryExecution().executedPlan(), "Generate") <= popular + 1
+
+
 def test_extraction_runs_without_python(spark, sf001):
     text = plan(R.extract_products(spark, sf001))
     assert "Python" not in text and "Exchange" not in text
