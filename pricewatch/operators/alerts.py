@@ -222,6 +222,22 @@ def crawl_start(datetime: Column) -> Column:
     )
 
 
+def crawl_number(datetime: Column) -> Column:
+    """The crawl window holding ``datetime``, counted from 1970; four a day, from 04:00 on.
+
+    A number is cheaper to group and to shuffle than the window's start as text.
+    """
+    hour = F.least(F.substring(datetime, 12, 2).try_cast("int"), F.lit(23))
+    day = F.unix_date(F.substring(datetime, 1, 10).try_cast("date"))
+    return F.when(hour.isNotNull(), day * 4 + F.floor((hour - 4) / 6).cast("int"))
+
+
+def crawl_text(number: Column) -> Column:
+    """The start of a numbered crawl as text."""
+    hour = F.lpad((F.pmod(number, F.lit(4)) * 6 + 4).cast("string"), 2, "0")
+    return F.concat(F.date_from_unix_date(F.floor(number / 4).cast("int")).cast("string"), F.lit(" "), hour, F.lit(":00:00"))
+
+
 def crawl_steps(history: DataFrame) -> DataFrame:
     """Per product and crawl window: the newest price in the window and the one before it.
 

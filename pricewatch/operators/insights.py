@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
-from pricewatch.operators.alerts import crawl_start
+from pricewatch.operators.alerts import crawl_number, crawl_text
 
 KEY = HI.KEY
 
@@ -63,24 +63,23 @@ def crawl_coverage(history: DataFrame) -> DataFrame:
     """Per past crawl, also those that never ran: products due, seen, appeared and vanished.
 
     A product is due from the crawl it appears in to the one it vanishes in, so running
-    sums over the crawls (a few a day) give the number due.
+    sums over the crawls (a few a day) give the number due. Crawls are numbers until the
+    end, and each stands for the ones without rows that follow it.
     """
-    seen = history.select(KEY, crawl_start(F.col("datetime")).alias("crawl_start")).where("crawl_start IS NOT NULL").distinct()
-    ends = seen.groupBy(KEY).agg(F.min("crawl_start").alias("first"), F.max("crawl_start").alias("last"))
-    counts = [
-        seen.groupBy("crawl_start").agg(F.count("*").alias("seen")),
-        ends.groupBy(F.col("first").alias("crawl_start")).agg(F.count("*").alias("appeared")),
-        ends.groupBy(F.col("last").alias("crawl_start")).agg(F.count("*").alias("vanished")),
-    ]
-    span = seen.agg(F.min("crawl_start").alias("a"), F.max("crawl_start").alias("b")).where("a IS NOT NULL")
-    crawls = span.selectExpr("explode(sequence(CAST(a AS TIMESTAMP_NTZ), CAST(b AS TIMESTAMP_NTZ), INTERVAL 6 HOURS)) AS t")
-    crawls = crawls.select(F.date_format("t", PG.DATETIME_FORMAT).alias("crawl_start"))
-    for part in counts:
-        crawls = crawls.join(part, "crawl_start", "left")
-    crawls = crawls.fillna(0)
-    upto = Window.orderBy("crawl_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    due = F.sum("appeared").over(upto) - F.sum("vanished").over(upto) + F.col("vanished")
-    return crawls.select("crawl_start", due.alias("due"), "seen", "appeared", "vanished")
+    seen = history.select(KEY, crawl_number(F.col("datetime")).alias("n")).where("n IS NOT NULL").distinct()
+    ends = seen.groupBy(KEY).agg(F.min("n").alias("first"), F.max("n").alias("last"))
+    ends = ends.selectExpr("stack(2, first, 1L, 0L, last, 0L, 1L) AS (n, appeared, vanished)")
+    counts = seen.groupBy("n").agg(F.count("*").alias("seen")).unionByName(ends, allowMissingColumns=True)
+    counts = counts.groupBy("n").agg(*(F.sum(name).alias(name) for name in ("seen", "appeared", "vanished"))).fillna(0)
+    in_order = Window.orderBy("n")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = counts.withColumn("left", F.sum("appeared").over(upto) - F.sum("vanished").over(upto))
+    until = F.coalesce(F.lead("n").over(in_order) - 1, "n")
+    crawls = left.withColumn("until", until).withColumn("crawl", F.explode(F.sequence("n", "until")))
+    seen, appeared, vanished = (F.when(F.col("crawl") == F.col("n"), F.col(c)).otherwise(0) for c in ("seen", "appeared", "vanished"))
+    return crawls.select(
+        crawl_text(F.col("crawl")).alias("crawl_start"), (F.col("left") + vanished).alias("due"),
+        seen.alias("seen"), appeared.alias("appeared"), vanished.alias("vanished"))
 
 
 def crawl_plan(products: DataFrame, pages: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ def test_only_popular_products_are_split_into_groups(spark, sf001):
     assert crowded.count() < products.select("vendor_code").distinct().count() / 10
 
 
+def test_crawls_are_grouped_by_number(spark, sf001):
+    assert "SortAggregate" not in plan(R.crawl_coverage(spark, sf001))
+
+
 def rows_made(node, kind: str) -> int:
     """Rows that nodes of one kind gave in a plan that has run."""
     inner = [getattr(node, step)() for name, step in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan"))
