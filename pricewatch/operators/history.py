@@ -57,6 +57,15 @@ def one_price_per_time(history: DataFrame) -> DataFrame:
     return history.groupBy(KEY, "datetime").agg(F.max("price").alias("price"))
 
 
+def points_by_day(history: DataFrame) -> DataFrame:
+    """:func:`one_price_per_time` with each point's ``day``, every product-day in one task.
+
+    Steps within a product-day then need no further shuffle of the points.
+    """
+    rows = history.select(KEY, "datetime", "price", day_of(F.col("datetime")).alias("day")).repartition(KEY, "day")
+    return rows.groupBy(KEY, "day", "datetime").agg(F.max("price").alias("price"))
+
+
 def newest_times(rows: DataFrame, depth: int = 2) -> DataFrame:
     """Rows at each product's ``depth`` newest distinct timestamps, ``step`` 1 = newest.
 

@@ -19,25 +19,21 @@ KEY = HI.KEY
 def price_periods(history: DataFrame) -> DataFrame:
     """One row per product and unbroken period at one price.
 
-    A point starts a period if the price before it differs. Points are numbered per
-    product from counts within each day and per-day totals, and the numbers of two
-    neighbouring starts tell how many points lie between them.
+    Each product-day is first cut into its runs of one price, where the points were dealt
+    to. Only these runs, often one a day, are then put in order per product and merged over
+    days; running sums of their points tell how many lie between two starts.
     """
-    points = HI.one_price_per_time(history).withColumn("rows", F.lit(1))
-    stepped = HI.previous_distinct_price(points)
-    in_day = Window.partitionBy(KEY, "day").orderBy("datetime")
-    starts = stepped.withColumn("at", F.row_number().over(in_day)).where(~F.col("prev_distinct").eqNullSafe(F.col("price")))
-    by_day = Window.partitionBy(KEY).orderBy("day")
-    totals = points.groupBy(KEY, HI.day_of(F.col("datetime")).alias("day")).agg(F.count("*").alias("n"))
-    totals = totals.withColumn("upto", F.sum("n").over(by_day)).withColumn("all", F.sum("n").over(Window.partitionBy(KEY)))
+    day, in_day = Window.partitionBy(KEY, "day"), Window.partitionBy(KEY, "day").orderBy("datetime")
+    runs = HI.points_by_day(history).withColumn("at", F.row_number().over(in_day)).withColumn("n", F.count("*").over(day))
+    runs = runs.withColumn("before", F.lag("price").over(in_day)).where("at = 1 OR NOT before <=> price")
+    runs = runs.withColumn("points", F.coalesce(F.lead("at").over(in_day), F.col("n") + 1) - F.col("at"))
     by_time = Window.partitionBy(KEY).orderBy("datetime")
-    number = F.col("upto") - F.col("n") + F.col("at")
-    return (
-        starts.join(totals, [KEY, "day"]).withColumn("number", number)
-        .withColumn("next", F.coalesce(F.lead("number").over(by_time), F.col("all") + 1))
-        .select(KEY, F.col("datetime").alias("valid_from"), F.lead("datetime").over(by_time).alias("valid_to"), "price",
-                (F.col("next") - F.col("number")).alias("observations"))
-    )
+    runs = runs.select(KEY, "datetime", "price", "points").withColumn("before", F.lag("price").over(by_time))
+    runs = runs.withColumn("upto", F.sum("points").over(by_time)).withColumn("all", F.sum("points").over(Window.partitionBy(KEY)))
+    starts = runs.where("NOT before <=> price").withColumn("earlier", F.col("upto") - F.col("points"))
+    return starts.select(
+        KEY, F.col("datetime").alias("valid_from"), F.lead("datetime").over(by_time).alias("valid_to"), "price",
+        (F.coalesce(F.lead("earlier").over(by_time), "all") - F.col("earlier")).alias("observations"))
 
 
 def watchlist_report(subscriptions: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:

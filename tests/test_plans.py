@@ -46,6 +46,11 @@ def test_crawls_are_grouped_by_number(spark, sf001):
     assert "SortAggregate" not in plan(R.crawl_coverage(spark, sf001))
 
 
+def test_periods_read_and_shuffle_the_history_once(spark, sf001):
+    text = plan(R.price_periods(spark, sf001))
+    assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 2
+
+
 def rows_made(node, kind: str) -> int:
     """Rows that nodes of one kind gave in a plan that has run."""
     inner = [getattr(node, step)() for name, step in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan"))
