@@ -189,12 +189,13 @@ def previous_distinct_price(counts: DataFrame) -> DataFrame:
     product's previous day with data, from a one-row-per-day summary that is a
     hash aggregation (combined map-side) followed by a window over days.
     """
-    rows = counts.withColumn("day", day_of(F.col("datetime")))
+    if "day" not in counts.columns:
+        counts = counts.withColumn("day", day_of(F.col("datetime")))
     in_day = Window.partitionBy(KEY, "day").orderBy("datetime", "price")
-    rows = rows.withColumn("prev_in_day", F.lag("price").over(in_day)).withColumn(
+    rows = counts.withColumn("prev_in_day", F.lag("price").over(in_day)).withColumn(
         "first_in_day", F.row_number().over(in_day) == 1
     )
-    last_of_day = counts.groupBy(KEY, day_of(F.col("datetime")).alias("day")).agg(
+    last_of_day = counts.groupBy(KEY, "day").agg(
         F.max(_pack_time_price(F.col("datetime"), F.col("price"))).alias("last")
     )
     by_day = Window.partitionBy(KEY).orderBy("day")

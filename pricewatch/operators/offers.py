@@ -26,7 +26,7 @@ def real_discounts(history: DataFrame, days: int = 30) -> DataFrame:
     begins, from the drop's time of day on. ``saving_percent`` is 0 or negative where the
     drop only undid a recent rise. Prices of 0 don't count.
     """
-    points = HI.one_price_per_time(history.where("price > 0")).withColumn("rows", F.lit(1))
+    points = HI.points_by_day(history.where("price > 0"))
     in_day = Window.partitionBy(KEY, "day").orderBy("datetime").rowsBetween(Window.unboundedPreceding, -1)
     drops = HI.previous_distinct_price(points).withColumn("today", F.min("price").over(in_day)).where("price < prev_distinct")
     begin = F.date_format(F.col("datetime").try_cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS"), PG.DATETIME_FORMAT)
@@ -39,7 +39,7 @@ def real_discounts(history: DataFrame, days: int = 30) -> DataFrame:
     marks = marks.withColumn("first_day", F.min("price").over(from_there)).where("drop IS NOT NULL")
     number = F.unix_date(F.to_date("day"))
     between = Window.partitionBy(KEY).orderBy("number").rangeBetween(1 - days, -1)
-    daily = points.groupBy(KEY, HI.day_of(F.col("datetime")).alias("day")).agg(F.min("price").alias("price"))
+    daily = points.groupBy(KEY, "day").agg(F.min("price").alias("price"))
     daily = daily.withColumn("number", number).select(KEY, "day", F.min("price").over(between).alias("between"))
     found = marks.select(KEY, "drop.*", "first_day", HI.day_of(F.col("drop.datetime")).alias("day")).join(daily, [KEY, "day"])
     lowest = F.least("prev_price", "today", "between", "first_day")

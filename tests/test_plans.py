@@ -51,6 +51,11 @@ def test_periods_read_and_shuffle_the_history_once(spark, sf001):
     assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 2
 
 
+def test_discounts_deal_points_by_product_and_day(spark, sf001):
+    text = plan(R.real_discounts(spark, sf001))
+    assert not re.search(r"Exchange hashpartitioning\(vendor_code#\d+L?, datetime#", text)
+
+
 def rows_made(node, kind: str) -> int:
     """Rows that nodes of one kind gave in a plan that has run."""
     inner = [getattr(node, step)() for name, step in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan"))
