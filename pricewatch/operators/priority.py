@@ -6,11 +6,11 @@ share of the crawls that saw them go first. Everything runs over one row per pro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators import history as HI
-from pricewatch.operators.alerts import crawl_start
+from pricewatch.operators.alerts import crawl_number, crawl_text
 from pricewatch.session import shared_dir
 
 KEY = HI.KEY
@@ -22,18 +22,6 @@ PRIOR = 10
 GROUPS = 1024
 
 
-def crawl_number(start: Column) -> Column:
-    """Crawls counted from 1970; four a day, from 04:00 on."""
-    hour = F.substring(start, 12, 2).cast("int")
-    return (F.unix_date(F.to_date(F.substring(start, 1, 10))) * 4 + F.floor((hour - 4) / 6)).cast("int")
-
-
-def crawl_text(number: Column) -> Column:
-    """The start of a numbered crawl as text."""
-    hour = F.lpad((F.pmod(number, F.lit(4)) * 6 + 4).cast("string"), 2, "0")
-    return F.concat(F.date_from_unix_date(F.floor(number / 4).cast("int")).cast("string"), F.lit(" "), hour, F.lit(":00:00"))
-
-
 def crawl_priority(history: DataFrame, span: int = SPAN) -> DataFrame:
     """For the next crawl and ``span`` past ones: which products to fetch, and whose price had changed.
 
@@ -42,8 +30,8 @@ def crawl_priority(history: DataFrame, span: int = SPAN) -> DataFrame:
     ``changed`` is NULL where the crawl did not see the product.
     """
     shared_dir(history.sparkSession)
-    prices = HI.last_prices(history, crawl_start(F.col("datetime")), begins=4)
-    prices = prices.select(KEY, crawl_number(F.col("span")).alias("n"), "price").checkpoint()
+    prices = HI.last_prices(history, crawl_number(F.col("datetime")), begins=4)
+    prices = prices.select(KEY, F.col("span").alias("n"), "price").checkpoint()
     newest = prices.agg(F.max("n")).first()[0] or 0
     by_crawl = Window.partitionBy(KEY).orderBy("n")
     before = by_crawl.rowsBetween(Window.unboundedPreceding, -1)

@@ -85,6 +85,8 @@ def test_crawl_windows(spark):
     got = [r.s for r in df.select(AL.crawl_start(F.col("datetime")).alias("s")).collect()]
     assert got == ["2024-01-31 22:00:00", "2024-02-01 04:00:00", "2024-02-01 04:00:00", "2024-02-01 22:00:00",
                    "2024-02-29 22:00:00"]
+    numbered = df.select(AL.crawl_text(AL.crawl_number(F.col("datetime"))).alias("s"))
+    assert [r.s for r in numbered.collect()] == got
 
 
 histories = st.lists(

@@ -10,6 +10,7 @@ from pricewatch import schemas
 from pricewatch.operators import gradual as GR
 from pricewatch.operators import priority as PR
 from pricewatch.operators import suggestions as SG
+from pricewatch.operators.alerts import crawl_start
 from pricewatch.plans import reports as R
 from pricewatch.sources.tables import read_table
 from tests.test_oracle_sql import duck_rows, spark_rows
@@ -78,7 +79,7 @@ def test_a_drop_is_measured_from_the_one_before(spark):
 def test_half_of_the_products_show_most_price_changes(spark, request, folder):
     history = read_table(spark, request.getfixturevalue(folder), "price_history")
     crawls: dict = defaultdict(dict)
-    numbered = history.select("vendor_code", "price", "datetime", PR.crawl_number(PR.crawl_start(history.datetime)).alias("n"))
+    numbered = history.select("vendor_code", "price", "datetime", PR.crawl_number(crawl_start(history.datetime)).alias("n"))
     numbers = {r.datetime: r.n for r in numbered.collect()}
     for code, times in plain_points(history.select("vendor_code", "price", "datetime").collect()).items():
         for time in sorted(times):
