@@ -23,6 +23,9 @@ BAD_CODE = "bad_code"
 CLOCK_SHIFT = "INTERVAL 3 HOURS"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Bytes of page text that one task is meant to hold when pages are compared.
+TEXT_PER_TASK = 16_000_000
+
 
 def observation_time(fetched_at: Column, shift: str = CLOCK_SHIFT) -> Column:
     return F.date_format(fetched_at + F.expr(shift), DATETIME_FORMAT)
@@ -111,19 +114,18 @@ def tracked_links(products: DataFrame) -> DataFrame:
     return products.select("link").where(F.col("link").isNotNull()).distinct()
 
 
-def tracked_link_pages(products: DataFrame, pages: DataFrame) -> DataFrame:
+def tracked_link_pages(products: DataFrame, pages: DataFrame, per_task: int = TEXT_PER_TASK) -> DataFrame:
     """Every tracked link with each distinct ``(fetched_at, html)`` it landed; NULLs if none.
 
-    Pages are filtered to tracked links and both sides meet on ``link``, so the
-    de-duplication reuses the join's partitioning instead of shuffling again.
+    Page texts are shuffled once, by link, into as many tasks as their length asks for:
+    shuffled texts are packed, so Spark alone would judge them far too small. Only the
+    links are kept to join them, so no task sorts its pages.
     """
-    links = tracked_links(products)
-    landed = (
-        pages.select("link", "fetched_at", "html")
-        .join(links, "link", "left_semi")
-        .distinct()
-    )
-    return links.join(landed, "link", "left").select("link", "fetched_at", "html")
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    tasks = size // per_task + 1
+    links = products.select("link").where(F.col("link").isNotNull()).repartition(tasks, "link").distinct()
+    landed = pages.select("link", "fetched_at", "html").repartition(tasks, "link")
+    return landed.join(links.hint("shuffle_hash"), "link", "right").select("link", "fetched_at", "html").distinct()
 
 
 def tracked_fetches(products: DataFrame, pages: DataFrame, shift: str = CLOCK_SHIFT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -121,3 +122,13 @@ def test_tracked_link_pages_keeps_links_without_pages(spark):
     )
     got = sorted(tuple(r) for r in PG.tracked_link_pages(products, pages).collect())
     assert got == [("https://shop.example/a", T0, "<p>"), ("https://shop.example/b", None, None)]
+
+
+def test_tracked_link_pages_are_dealt_by_the_length_of_their_text(spark):
+    """Texts of one repeated letter, made up for the test, pack to almost nothing."""
+    products = spark.createDataFrame([(f"l{i}", i, "n") for i in range(20)], schemas.PRODUCTS)
+    rows = [(f"l{i}", "x" * 1000, T0) for i in range(20)] * 2
+    paired = PG.tracked_link_pages(products, spark.createDataFrame(rows, schemas.PAGE_SNAPSHOTS), per_task=4000)
+    text = paired._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(link#\d+, 11\)", text) and "Sort" not in text
+    assert sorted(tuple(r) for r in paired.collect()) == sorted((link, at, html) for link, html, at in set(rows))
