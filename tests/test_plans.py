@@ -9,6 +9,8 @@ import pytest
 from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import history as HI
+from pricewatch.operators import pages as PG
+from pricewatch.plans import cycle as CY
 from pricewatch.plans import reports as R
 from pricewatch.sources.tables import read_table
 
@@ -121,3 +123,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<vendor_code:bigint,price:bigint,datetime:string>" in text
     text = plan(R.product_by_link(spark, sf001))
     assert re.search(r"ReadSchema: struct<link:string,vendor_code:bigint,goods_name:string>", text)
+
+
+def test_tracked_links_and_new_prices_are_merged_and_never_broadcast(spark, sf001):
+    history, products, pages = (read_table(spark, sf001, n) for n in ("price_history", "products", "page_snapshots"))
+    for joined in (
+        pages.select("link", "fetched_at").join(PG.tracked_links(products), "link", "left_semi"),
+        CY.fresh_steps(history, history),
+    ):
+        assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
