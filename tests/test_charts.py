@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pricewatch import schemas
 from pricewatch.operators import charts as CH
 from pricewatch.plans import cycle as CY
@@ -27,6 +29,20 @@ def test_price_series_of_each_status(spark):
                    3: ("no_history", 2, "B", None), 4: ("no_url", None, None, None), 5: series}
 
 
+def test_requests_for_one_long_series_are_split_over_tasks(spark):
+    # Made-up chat messages: 40 for one product, one for another, one without a link.
+    texts = ["https://shop.example/1"] * 40 + ["https://shop.example/2", "no link"]
+    asks = spark.createDataFrame([(i, 7, text, T0) for i, text in enumerate(texts)], schemas.CHART_REQUESTS)
+    products = spark.createDataFrame([("https://shop.example/1", 1, "A"), ("https://shop.example/2", 2, "B")], schemas.PRODUCTS)
+    times = [f"2024-01-{day:02} 00:00:00" for day in range(1, 11)]
+    history = spark.createDataFrame([(code, code, time) for code in (1, 2) for time in times], schemas.PRICE_HISTORY)
+    rows = CH.price_series(asks, products, history, most=50).withColumn("task", F.spark_partition_id()).collect()
+    got = {r.request_id: (r.status, r.points and [tuple(p) for p in r.points]) for r in rows}
+    assert len(rows) == len(texts) and got == {
+        i: ("no_url", None) if i == 41 else ("ok", [(time, 1 + i // 40) for time in times]) for i in range(42)}
+    assert len({r.task for r in rows if r.vendor_code == 1}) > 3
+
+
 def _folder(spark, scratch):
     tables = {
         "price_history": ([(1, 50, "2024-07-29 10:00:00"), (2, 80, "2024-07-28 10:00:00"), (2, 90, "2024-07-29 10:00:00")], schemas.PRICE_HISTORY),
