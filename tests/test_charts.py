@@ -36,11 +36,13 @@ def test_requests_for_one_long_series_are_split_over_tasks(spark):
     products = spark.createDataFrame([("https://shop.example/1", 1, "A"), ("https://shop.example/2", 2, "B")], schemas.PRODUCTS)
     times = [f"2024-01-{day:02} 00:00:00" for day in range(1, 11)]
     history = spark.createDataFrame([(code, code, time) for code in (1, 2) for time in times], schemas.PRICE_HISTORY)
-    rows = CH.price_series(asks, products, history, most=50).withColumn("task", F.spark_partition_id()).collect()
-    got = {r.request_id: (r.status, r.points and [tuple(p) for p in r.points]) for r in rows}
-    assert len(rows) == len(texts) and got == {
-        i: ("no_url", None) if i == 41 else ("ok", [(time, 1 + i // 40) for time in times]) for i in range(42)}
-    assert len({r.task for r in rows if r.vendor_code == 1}) > 3
+    stored = [part.withColumn("run_id", F.lit("r1")).localCheckpoint() for part in CH.chart_answers(asks, products, history)]
+    for series in (CH.price_series(asks, products, history, most=50), CH.series_from_answers(*stored, most=50)):
+        rows = series.withColumn("task", F.spark_partition_id()).collect()
+        got = {r.request_id: (r.status, r.points and [tuple(p) for p in r.points]) for r in rows}
+        assert len(rows) == len(texts) and got == {
+            i: ("no_url", None) if i == 41 else ("ok", [(time, 1 + i // 40) for time in times]) for i in range(42)}
+        assert len({r.task for r in rows if r.vendor_code == 1}) > 3
 
 
 def _folder(spark, scratch):
