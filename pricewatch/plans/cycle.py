@@ -111,9 +111,12 @@ def days_of(fetches: DataFrame) -> list[date]:
 
 
 def unseen(spark: SparkSession, root: str, name: str, rows: DataFrame, run_id: str, days: list[date]) -> DataFrame:
-    """``rows`` whose fetch no other run has stored in table ``name`` yet; only files of ``days`` are read."""
+    """``rows`` whose fetch no other run has stored in table ``name`` yet; only files of ``days`` are read.
+
+    Stored fetches are merged, never sent to all tasks: packed files make them look far smaller than they are.
+    """
     stored = ST.read_stored(spark, root, name, run_id, days).select("link", "fetched_at")
-    return rows.join(stored, ["link", "fetched_at"], "left_anti")
+    return rows.join(stored.hint("merge"), ["link", "fetched_at"], "left_anti")
 
 
 def unread(spark: SparkSession, root: str, pages: DataFrame, run_id: str, days: list[date]) -> DataFrame:
@@ -124,7 +127,8 @@ def unread(spark: SparkSession, root: str, pages: DataFrame, run_id: str, days:
     :func:`unseen` drops the same ones afterwards.
     """
     stored = ST.read_stored(spark, root, "observations", run_id, days).select("link", "fetched_at")
-    again = stored.join(pages.select("link", "fetched_at"), ["link", "fetched_at"], "left_semi").distinct().checkpoint()
+    landed = pages.select("link", "fetched_at").hint("merge")
+    again = stored.join(landed, ["link", "fetched_at"], "left_semi").distinct().checkpoint()
     size = again.agg(F.sum(F.length("link") + 40)).first()[0] or 0
     if not 0 < size <= MOST_SENT:
         return pages

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -12,6 +13,7 @@ from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
 from pricewatch.plans import cycle as CY
 from pricewatch.plans import reports as R
+from pricewatch.plans import store as ST
 from pricewatch.sources.tables import read_table
 
 
@@ -132,3 +134,12 @@ def test_tracked_links_and_new_prices_are_merged_and_never_broadcast(spark, sf00
         CY.fresh_steps(history, history),
     ):
         assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
+
+
+def test_stored_fetches_are_merged_and_never_broadcast(spark, scratch):
+    fetch = ("https://shop.example/1", datetime(2024, 7, 30, 1), 1, 90, "2024-07-30 04:00:00")
+    rows = spark.createDataFrame([fetch], schemas.OBSERVATION)
+    ST.write_run(rows, scratch, "observations", "first")
+    left = CY.unseen(spark, scratch, "observations", rows, "second", CY.days_of(rows))
+    assert "SortMergeJoin" in plan(left) and "Broadcast" not in plan(left)
+    assert left.isEmpty()
