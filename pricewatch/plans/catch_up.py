@@ -45,23 +45,33 @@ def _within(crawl: str) -> Column:
     return (F.col("fetched_at") >= start) & (F.col("fetched_at") < start + F.expr("INTERVAL 6 HOURS"))
 
 
+def late_fetches(spark: SparkSession, root: str, pages: DataFrame, done: list[str], run_id: str) -> DataFrame:
+    """Link and time of fetches of the crawls ``done`` that no run but ``run_id`` has stored, for links their crawl knew."""
+    crawl_run = F.when(F.col(ST.RUN).rlike(IS_CRAWL), F.col(ST.RUN)).otherwise("")
+    known = ST.read_runs(spark, root, "products").groupBy("link").agg(F.min(crawl_run).alias("_since"))
+    late = pages.select("link", "fetched_at", _crawl().alias("_crawl")).where(F.col("_crawl").isin(done))
+    late = late.join(known.hint("merge"), "link").where("_since <= _crawl").select("link", "fetched_at").distinct()
+    days = CY.days_of(late)
+    for name in ("observations", "rejects"):
+        late = CY.unseen(spark, root, name, late, run_id, days)
+    return late
+
+
 def ingest_late(spark: SparkSession, root: str, pages: DataFrame, done: list[str]) -> None:
     """Store what ``pages`` of the crawls ``done`` gave, for fetches that no run has stored yet.
 
     Only links that their crawl knew count. The run's id sorts right after the last of the
-    crawls, so the next one finds the prices among those since the last stored state.
+    crawls, so the next one finds the prices among those since the last stored state. The
+    fetches are found by link and time alone, and page texts are shuffled only if they are many.
     """
     tries = (f"{done[-1]}{LATE}{i}" for i in itertools.count(1))
     run_id = next(run for run in tries if not ST.is_written(spark, root, "rejects", run))
-    crawl_run = F.when(F.col(ST.RUN).rlike(IS_CRAWL), F.col(ST.RUN)).otherwise("")
-    known = ST.read_runs(spark, root, "products").groupBy("link").agg(F.min(crawl_run).alias("_since"))
-    late = pages.withColumn("_crawl", _crawl()).where(F.col("_crawl").isin(done)).join(known, "link")
-    late = late.where("_since <= _crawl").select(*pages.columns)
-    days = CY.days_of(late)
-    for name in ("observations", "rejects"):
-        late = CY.unseen(spark, root, name, late, run_id, days)
-    if not late.isEmpty():
-        CY.ingest_pages(spark, root, ST.read_stored(spark, root, "products"), late, run_id, missing=False)
+    late = late_fetches(spark, root, pages, done, run_id).checkpoint()
+    if late.isEmpty():
+        return
+    late = late.hint("broadcast" if CY.size_of(late) <= CY.MOST_SENT else "merge")
+    waiting = pages.join(late, ["link", "fetched_at"], "left_semi")
+    CY.ingest_pages(spark, root, ST.read_stored(spark, root, "products"), waiting, run_id, missing=False)
 
 
 def _known(spark: SparkSession, root: str, name: str, crawl: str) -> DataFrame:

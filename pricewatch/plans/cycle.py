@@ -25,7 +25,7 @@ from pricewatch.sources.tables import read_table
 DROP = "drop"
 AS_CODED = "as_coded"
 DEFAULT_RUN = "2024-08-01T01:00"
-# Bytes of links and times that may be sent to all tasks to leave out fetches that landed again.
+# Bytes of links and times that may be sent to all tasks to pick or leave out pages by their fetches.
 MOST_SENT = 50_000_000
 
 
@@ -119,6 +119,11 @@ def unseen(spark: SparkSession, root: str, name: str, rows: DataFrame, run_id: s
     return rows.join(stored.hint("merge"), ["link", "fetched_at"], "left_anti")
 
 
+def size_of(fetches: DataFrame) -> int:
+    """About how many bytes the links and times of ``fetches`` take in memory."""
+    return fetches.agg(F.sum(F.length("link") + 40)).first()[0] or 0
+
+
 def unread(spark: SparkSession, root: str, pages: DataFrame, run_id: str, days: list[date]) -> DataFrame:
     """``pages`` without those of fetches that another run has stored a price of, so that none is parsed again.
 
@@ -129,8 +134,7 @@ def unread(spark: SparkSession, root: str, pages: DataFrame, run_id: str, days:
     stored = ST.read_stored(spark, root, "observations", run_id, days).select("link", "fetched_at")
     landed = pages.select("link", "fetched_at").hint("merge")
     again = stored.join(landed, ["link", "fetched_at"], "left_semi").distinct().checkpoint()
-    size = again.agg(F.sum(F.length("link") + 40)).first()[0] or 0
-    if not 0 < size <= MOST_SENT:
+    if not 0 < size_of(again) <= MOST_SENT:
         return pages
     return pages.join(F.broadcast(again), ["link", "fetched_at"], "left_anti")
 

@@ -11,6 +11,7 @@ from pricewatch import schemas
 from pricewatch.operators import alerts as AL
 from pricewatch.operators import history as HI
 from pricewatch.operators import pages as PG
+from pricewatch.plans import catch_up as CU
 from pricewatch.plans import cycle as CY
 from pricewatch.plans import reports as R
 from pricewatch.plans import store as ST
@@ -143,3 +144,15 @@ def test_stored_fetches_are_merged_and_never_broadcast(spark, scratch):
     left = CY.unseen(spark, scratch, "observations", rows, "second", CY.days_of(rows))
     assert "SortMergeJoin" in plan(left) and "Broadcast" not in plan(left)
     assert left.isEmpty()
+
+
+def test_late_fetches_are_found_without_page_texts_or_broadcasts(spark, scratch):
+    link, crawl = "https://shop.example/1", "2024-07-30 01:00:00"
+    ST.create_tables(spark, scratch, None, spark.createDataFrame([(link, 1, "One")], schemas.PRODUCTS), None)
+    pages = [(link, datetime(2024, 7, 30, 1), "a"), (link, datetime(2024, 7, 30, 2), "b"), ("other", datetime(2024, 7, 30, 2), "c")]
+    spark.createDataFrame(pages, "link string, fetched_at timestamp_ntz, html string").write.parquet(f"{scratch}/pages")
+    stored = spark.createDataFrame([(*pages[0][:2], 1, 90, "2024-07-30 04:00:00")], schemas.OBSERVATION)
+    ST.write_run(stored, scratch, "observations", crawl)
+    late = CU.late_fetches(spark, scratch, spark.read.parquet(f"{scratch}/pages"), [crawl], f"{crawl} late 1")
+    assert "html" not in plan(late) and "Broadcast" not in plan(late)
+    assert [tuple(row) for row in late.collect()] == [pages[1][:2]]
